@@ -45,8 +45,8 @@ def parse_board_date(dt) -> Column:
     Anything else, including spaces or an impossible day, gives NULL.
     """
     t = _col(dt)
-    return (F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM")))
-            .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd"))))
+    return (F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM"))
+            .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd")))
 
 
 def requested_month(dt, today) -> Column:

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.functions.measures import BPP, ZURICH, remainder_clamped, remainder_signed
 from tallyboard.functions.text import short_label
-from tallyboard.operators import ingest, monthly, roster as roster_ops
+from tallyboard.operators import boards, ingest, monthly, series
+from tallyboard.operators import roster as roster_ops
 from tallyboard.operators.ordering import number_rows
 from tallyboard.session import run_folder
 from tallyboard.sources import store
@@ -121,3 +123,168 @@ def monthly_team_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select("month", "team_code", "pos", "rank_all", "associate_id",
                          short_label("first_name", "last_name").alias("label"),
                          "category", "mtd", "personal_total")
+
+
+# ---------------------------------------------------------------- boards
+
+def _latest_month(df: DataFrame) -> DataFrame:
+    """Rows of the latest month in ``df`` (a one-row aggregate joined back)."""
+    latest = df.agg(F.max("month").alias("month"))
+    return df.join(F.broadcast(latest), "month", "left_semi")
+
+
+def _board_context(spark: SparkSession, tables_dir: str, kinds=None, perf: DataFrame | None = None):
+    perf = _performance(spark, tables_dir) if perf is None else perf
+    status = boards.status_rows(perf)
+    reqs = boards.normalize_requests(read_requests(spark, tables_dir))
+    if kinds is not None:
+        reqs = reqs.filter(F.col("board").isin(list(kinds)))
+    return status, boards.resolve_requests(reqs, status)
+
+
+def normalize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return boards.normalize_requests(read_requests(spark, tables_dir)).select(
+        "request_id", "board", "today", "team_code", "status_mode",
+        "requested_month", "fallback_month", "is_live")
+
+
+def request_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, resolved = _board_context(spark, tables_dir)
+    return boards.request_fallback(resolved)
+
+
+def empty_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, resolved = _board_context(spark, tables_dir)
+    return boards.empty_boards(resolved)
+
+
+def board_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    status, resolved = _board_context(spark, tables_dir)
+    return boards.board_headers(resolved, boards.requested_boards(resolved, status))
+
+
+def _stored_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the performance snapshot and read it back from the store."""
+    from tallyboard.plans import snapshots
+    folder = run_folder(spark, "snapshots")
+    snapshots.build_all(spark, _clean(spark, tables_dir), read_roster(spark, tables_dir),
+                        read_teams(spark, tables_dir), folder, kinds=("performance",))
+    return snapshots.read_performance(spark, folder)
+
+
+def _team_rows(spark: SparkSession, tables_dir: str, kind: str, perf: DataFrame | None = None) -> DataFrame:
+    status, resolved = _board_context(spark, tables_dir, kinds=[kind], perf=perf)
+    return boards.rows_for_requests(resolved, boards.requested_boards(resolved, status))
+
+
+def _team_board_rows(spark: SparkSession, tables_dir: str, perf: DataFrame | None = None) -> DataFrame:
+    rows = _team_rows(spark, tables_dir, "team", perf)
+    return boards.team_board(rows, series.board_slots(read_slot_map(spark, tables_dir), series.TEAM))
+
+
+def team_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team board request served from the stored performance snapshot."""
+    return _team_board_rows(spark, tables_dir, _stored_performance(spark, tables_dir))
+
+
+def bpp_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return boards.product_board(_team_rows(spark, tables_dir, "bpp"), BPP)
+
+
+def zurich_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return boards.product_board(_team_rows(spark, tables_dir, "zurich"), ZURICH)
+
+
+def status_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return boards.status_rows(_performance(spark, tables_dir)).select(
+        "month", "team_code", "status_mode", "associate_id", "category", "board_rank", "mtd")
+
+
+def board_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return boards.board_positions(_performance(spark, tables_dir)).select(
+        "month", "team_code", "status_mode", "pos", "associate_id", "category", "board_rank")
+
+
+def label_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return boards.label_runs(boards.board_positions(_performance(spark, tables_dir)))
+
+
+def all_team_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every board of every month, team and mode, with labels and slots, stored by month."""
+    placed = boards.board_positions(_performance(spark, tables_dir))
+    slots = series.board_slots(read_slot_map(spark, tables_dir), series.TEAM)
+    out = (placed.join(F.broadcast(slots), "category", "left")
+           .select("month", "team_code", "status_mode", "pos", "associate_id",
+                   short_label("first_name", "last_name").alias("label"),
+                   "category", "mtd", "slot"))
+    folder = run_folder(spark, "boards")
+    out.write.mode("overwrite").partitionBy("month").parquet(f"{folder}/team")
+    return spark.read.parquet(f"{folder}/team").select(
+        "month", "team_code", "status_mode", "pos", "associate_id", "label", "category", "mtd", "slot")
+
+
+def all_product_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BPP and Zurich boards of every month and team, for modes all and new."""
+    perf = _performance(spark, tables_dir)
+    placed = boards.board_positions(perf)
+    rows = placed.filter(F.col("status_mode").isin(boards.ALL, boards.NEW)
+                         & F.col("category").isin(BPP, ZURICH))
+    without = (F.when(F.col("category") == BPP, remainder_clamped("personal_total", "mtd"))
+               .otherwise(remainder_signed("personal_total", "mtd")))
+    return rows.select("month", "team_code", "status_mode", F.col("category").alias("product"), "pos",
+                       "associate_id", short_label("first_name", "last_name").alias("label"),
+                       F.col("mtd").alias("with_product"), without.alias("without_product"))
+
+
+# ---------------------------------------------------------------- series
+
+def charted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.charted_rows(_performance(spark, tables_dir), read_slot_map(spark, tables_dir))
+
+
+def make_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The make board of the latest month with sales."""
+    perf = _latest_month(_performance(spark, tables_dir))
+    return series.make_board(perf, read_slot_map(spark, tables_dir))
+
+
+def series_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.series_points(_team_board_rows(spark, tables_dir))
+
+
+def series_legend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.series_legend(_team_board_rows(spark, tables_dir))
+
+
+def stacked_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _team_rows(spark, tables_dir, "team")
+    slots = series.board_slots(read_slot_map(spark, tables_dir), series.TEAM)
+    rows = rows.join(F.broadcast(slots), "category", "left")
+    return series.stacked_totals(rows).select("request_id", "associate_id", "stacked",
+                                              "personal_total", "gap")
+
+
+def export_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart-ready JSON series of every requested board and every month's make board."""
+    perf = _performance(spark, tables_dir)
+    slot_map = read_slot_map(spark, tables_dir)
+    status, resolved = _board_context(spark, tables_dir, perf=perf)
+    placed = boards.requested_boards(resolved, status)
+    rows = boards.rows_for_requests(resolved, placed)
+    team_req = resolved.filter(F.col("board") == "team")
+    team_rows = boards.team_board(rows.filter(F.col("board") == "team"),
+                                  series.board_slots(slot_map, series.TEAM))
+    parts = [series.team_series(team_rows, team_req)]
+    for product, kind in ((BPP, "bpp"), (ZURICH, "zurich")):
+        prows = boards.product_board(rows.filter(F.col("board") == kind), product)
+        parts.append(series.product_series(prows, resolved.filter(F.col("board") == kind),
+                                           product, kind))
+    parts.append(series.make_series(series.make_board(perf, slot_map)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    folder = run_folder(spark, "series")
+    out.write.mode("overwrite").partitionBy("month").json(folder)
+    schema = "board string, request_id bigint, slot int, legend string, points string, month date"
+    return spark.read.schema(schema).json(folder).select(
+        "board", "request_id", "month", "slot", "legend", "points")

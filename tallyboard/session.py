@@ -30,7 +30,8 @@ def build_session(master: str | None = None, app_name: str = "tallyboard",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    conf = {"spark.ui.enabled": "false", **RECOMMENDED_CONF, **(extra or {})}
+    conf = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false",
+            **RECOMMENDED_CONF, **(extra or {})}
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
