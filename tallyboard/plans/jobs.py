@@ -8,14 +8,18 @@ series) write it to a fresh run folder inside the shared folder named by
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.functions.dates import days_in_month, month_key, month_label
 from tallyboard.functions.measures import BPP, ZURICH, remainder_clamped, remainder_signed
 from tallyboard.functions.text import short_label
-from tallyboard.operators import boards, ingest, monthly, series
+from tallyboard.operators import boards, daily, ingest, monthly, series
 from tallyboard.operators import roster as roster_ops
 from tallyboard.operators.ordering import number_rows
+from tallyboard.plans import snapshots
 from tallyboard.session import run_folder
 from tallyboard.sources import store
 from tallyboard.sources.tables import (
@@ -94,7 +98,6 @@ def roster_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly performance relation, written by month with a manifest entry per month."""
-    from tallyboard.plans import snapshots
     folder = run_folder(spark, "snapshots")
     snapshots.build_all(spark, _clean(spark, tables_dir), read_roster(spark, tables_dir),
                         read_teams(spark, tables_dir), folder, kinds=("performance",))
@@ -103,7 +106,6 @@ def build_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly day-by-day calendar, written by month with a manifest entry per month."""
-    from tallyboard.plans import snapshots
     folder = run_folder(spark, "snapshots")
     snapshots.build_all(spark, _clean(spark, tables_dir), read_roster(spark, tables_dir),
                         read_teams(spark, tables_dir), folder, kinds=("calendar",))
@@ -165,7 +167,6 @@ def board_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stored_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the performance snapshot and read it back from the store."""
-    from tallyboard.plans import snapshots
     folder = run_folder(spark, "snapshots")
     snapshots.build_all(spark, _clean(spark, tables_dir), read_roster(spark, tables_dir),
                         read_teams(spark, tables_dir), folder, kinds=("performance",))
@@ -288,3 +289,90 @@ def export_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = "board string, request_id bigint, slot int, legend string, points string, month date"
     return spark.read.schema(schema).json(folder).select(
         "board", "request_id", "month", "slot", "legend", "points")
+
+
+# ---------------------------------------------------------------- calendar
+
+def _calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.build_calendar(_clean(spark, tables_dir), read_roster(spark, tables_dir))
+
+
+def calendar_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.calendar_cells(_calendar(spark, tables_dir))
+
+
+def calendar_top_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.calendar_top_rows(_calendar(spark, tables_dir))
+
+
+def all_calendar_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar boards of every month and scope, stored by month."""
+    out = daily.all_calendar_boards(_calendar(spark, tables_dir))
+    folder = run_folder(spark, "boards")
+    out.write.mode("overwrite").partitionBy("month").parquet(f"{folder}/calendar")
+    return spark.read.parquet(f"{folder}/calendar").select(
+        "month", "scope", "pos", "is_top", "location", "associate_id", "category", "mtd",
+        "days_in_month")
+
+
+def calendar_board(spark: SparkSession, tables_dir: str, location: str = "") -> DataFrame:
+    """The calendar board of the latest month with sales, for all stores or one store."""
+    return daily.calendar_board(_latest_month(_calendar(spark, tables_dir)), location)
+
+
+def report_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    months = _clean(spark, tables_dir).select("month").distinct()
+    return months.select("month", days_in_month("month").cast("int").alias("days_in_month"),
+                         month_label("month").alias("month_label"),
+                         month_key("month").alias("month_key"))
+
+
+# ---------------------------------------------------------------- snapshots
+
+def _latest(df: DataFrame, column: str):
+    return df.agg(F.max(column)).first()[0]
+
+
+def month_snapshot(spark: SparkSession, tables_dir: str, date: dt.date | None = None) -> DataFrame:
+    """Stored performance rows of the month holding ``date`` (default: the latest sale date).
+
+    Only that month's partition of the snapshot is read.
+    """
+    clean = _clean(spark, tables_dir)
+    if date is None:
+        date = _latest(clean, "sale_date")
+    folder = run_folder(spark, "snapshots")
+    snapshots.build_all(spark, clean, read_roster(spark, tables_dir), read_teams(spark, tables_dir),
+                        folder, kinds=("performance",))
+    return snapshots.read_performance(spark, folder, [date.replace(day=1)])
+
+
+def refresh_snapshots(spark: SparkSession, tables_dir: str,
+                      months: list[dt.date] | None = None) -> DataFrame:
+    """Refresh chosen months of a store seeded with the months before them (default: the last three)."""
+    clean = _clean(spark, tables_dir)
+    if months is None:
+        months = [r["month"] for r in clean.select("month").distinct()
+                  .orderBy(F.col("month").desc()).limit(3).collect()]
+    folder = run_folder(spark, "snapshots")
+    return snapshots.refresh_chosen_months(spark, clean, read_roster(spark, tables_dir),
+                                           read_teams(spark, tables_dir), folder, months)
+
+
+def _now(spark: SparkSession, tables_dir: str) -> dt.datetime:
+    """Default clock for freshness checks: the newest build in the build log."""
+    return _latest(read_build_log(spark, tables_dir), "built_at")
+
+
+def stale_months(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    now = _now(spark, tables_dir) if now is None else now
+    return snapshots.stale_months(_clean(spark, tables_dir), read_build_log(spark, tables_dir), now)
+
+
+def refresh_stale_snapshots(spark: SparkSession, tables_dir: str,
+                            now: dt.datetime | None = None) -> DataFrame:
+    now = _now(spark, tables_dir) if now is None else now
+    folder = run_folder(spark, "snapshots")
+    return snapshots.refresh_stale(spark, _clean(spark, tables_dir), read_roster(spark, tables_dir),
+                                   read_teams(spark, tables_dir), read_build_log(spark, tables_dir),
+                                   folder, now)

@@ -117,3 +117,76 @@ def read_calendar(spark: SparkSession, folder: str, months: Sequence[dt.date] |
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_manifest(spark, f"{folder}/manifest")
+
+
+def stored_counts(spark: SparkSession, folder: str, kinds: Iterable[str] = KINDS) -> DataFrame:
+    """Rows stored per (kind, month)."""
+    parts = []
+    for kind in kinds:
+        reader = read_performance if kind == "performance" else read_calendar
+        if store.table_exists(spark, f"{folder}/{kind}"):
+            parts.append(reader(spark, folder).groupBy("month")
+                         .agg(F.count(F.lit(1)).alias("row_count"))
+                         .withColumn("kind", F.lit(kind)))
+    if not parts:
+        return spark.createDataFrame([], "kind string, month date, row_count bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("kind", "month", "row_count")
+
+
+def refresh_chosen_months(spark: SparkSession, clean: DataFrame, roster: DataFrame, teams: DataFrame,
+                          folder: str, months: Sequence[dt.date]) -> DataFrame:
+    """Seed a store with the months before the earliest chosen one, then refresh the chosen months.
+
+    Returns one row per kind and stored month with its row count and whether
+    it was rebuilt.
+    """
+    months = sorted(set(months))
+    earlier = clean.filter(F.col("sale_date") < F.lit(months[0]))
+    build_all(spark, earlier, roster, teams, folder)
+    refresh(spark, clean, roster, teams, folder, months)
+    chosen = spark.createDataFrame([(m,) for m in months], "month date").withColumn("rebuilt", F.lit(True))
+    return (stored_counts(spark, folder).join(F.broadcast(chosen), "month", "left")
+            .select("kind", "month", "row_count",
+                    F.coalesce("rebuilt", F.lit(False)).alias("rebuilt")))
+
+
+def wanted_months(clean: DataFrame) -> DataFrame:
+    """Every (kind, month) that should have a snapshot: months holding clean sales."""
+    months = clean.select("month").distinct()
+    return months.withColumn("kind", F.explode(F.array(*[F.lit(k) for k in KINDS])))
+
+
+def stale_months(clean: DataFrame, build_log: DataFrame, now: dt.datetime,
+                 fresh_minutes: int = FRESH_MINUTES) -> DataFrame:
+    """Wanted (kind, month) never built, or last built ``fresh_minutes`` or more before ``now``.
+
+    Builds after ``now`` are ignored; reading a snapshot does not extend its life.
+    """
+    at = F.lit(now).cast("timestamp")
+    last = (build_log.filter(F.col("built_at") <= at)
+            .groupBy("kind", "month").agg(F.max("built_at").alias("last_built_at")))
+    cutoff = at - F.expr(f"INTERVAL {int(fresh_minutes)} MINUTES")
+    return (wanted_months(clean).join(last, ["kind", "month"], "left")
+            .filter(F.col("last_built_at").isNull() | (F.col("last_built_at") <= cutoff))
+            .select("kind", "month", "last_built_at"))
+
+
+def refresh_stale(spark: SparkSession, clean: DataFrame, roster: DataFrame, teams: DataFrame,
+                  build_log: DataFrame, folder: str, now: dt.datetime) -> DataFrame:
+    """Rebuild exactly the stale (kind, month) snapshots and return the extended build log.
+
+    The stale list has at most one row per kind and month, so it is brought
+    to the driver to drive the partition overwrites.
+    """
+    stale = stale_months(clean, build_log, now).select("kind", "month").collect()
+    by_kind: dict[str, list[dt.date]] = {}
+    for row in stale:
+        by_kind.setdefault(row["kind"], []).append(row["month"])
+    for kind, months in by_kind.items():
+        refresh(spark, clean, roster, teams, folder, months, kinds=(kind,), built_at=now)
+    new_entries = read_log(spark, folder).filter(F.col("built_at") == F.lit(now).cast("timestamp"))
+    return (build_log.select("month", "kind", "built_at", "row_count")
+            .unionByName(new_entries.select("month", "kind", "built_at", "row_count")))
