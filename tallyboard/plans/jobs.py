@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.dates import days_in_month, month_key, month_label
 from tallyboard.functions.measures import BPP, ZURICH, remainder_clamped, remainder_signed
 from tallyboard.functions.text import short_label
-from tallyboard.operators import boards, daily, ingest, monthly, series
+from tallyboard.operators import boards, daily, ingest, insights, monthly, series
 from tallyboard.operators import roster as roster_ops
 from tallyboard.operators.ordering import number_rows
 from tallyboard.plans import snapshots
@@ -376,3 +376,74 @@ def refresh_stale_snapshots(spark: SparkSession, tables_dir: str,
     return snapshots.refresh_stale(spark, _clean(spark, tables_dir), read_roster(spark, tables_dir),
                                    read_teams(spark, tables_dir), read_build_log(spark, tables_dir),
                                    folder, now)
+
+
+# ---------------------------------------------------------------- reports
+
+def idle_associates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.idle_associates(_clean(spark, tables_dir), read_roster(spark, tables_dir))
+
+
+def units_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.units_rollup(_clean(spark, tables_dir))
+
+
+def associate_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.associate_streaks(_clean(spark, tables_dir))
+
+
+def running_mtd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.running_mtd(_clean(spark, tables_dir))
+
+
+def top_sellers_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.top_sellers_by_location(_clean(spark, tables_dir))
+
+
+def year_over_year_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.year_over_year_units(_clean(spark, tables_dir), read_roster(spark, tables_dir))
+
+
+def team_unit_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.team_unit_percentiles(_clean(spark, tables_dir), read_roster(spark, tables_dir))
+
+
+def approx_active_associates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.approx_active_associates(_clean(spark, tables_dir))
+
+
+def team_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.team_monthly_summary(_clean(spark, tables_dir), read_roster(spark, tables_dir),
+                                         read_teams(spark, tables_dir))
+
+
+def product_attach_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.product_attach_rates(_clean(spark, tables_dir), read_roster(spark, tables_dir))
+
+
+def board_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.board_demand(read_requests(spark, tables_dir))
+
+
+def associate_career(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.associate_career(_clean(spark, tables_dir), read_roster(spark, tables_dir))
+
+
+def tenure_ramp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.tenure_ramp(_clean(spark, tables_dir), read_roster(spark, tables_dir))
+
+
+def late_deals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.late_deals_report(_clean(spark, tables_dir))
+
+
+def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.rank_movement(_clean(spark, tables_dir), read_roster(spark, tables_dir))
+
+
+def make_mix_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.make_mix_by_location(_clean(spark, tables_dir))
+
+
+def split_deal_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.split_deal_check(_clean(spark, tables_dir))
