@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.dates import days_in_month, month_key, month_label
 from tallyboard.functions.measures import BPP, ZURICH, remainder_clamped, remainder_signed
 from tallyboard.functions.text import short_label
-from tallyboard.operators import boards, daily, ingest, insights, monthly, series
+from tallyboard.operators import boards, daily, forecast, graph, ingest, insights, monthly, series
 from tallyboard.operators import roster as roster_ops
 from tallyboard.operators.ordering import number_rows
 from tallyboard.plans import deal_store, snapshots
@@ -511,3 +511,12 @@ def stream_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _schema(ddl: str):
     from pyspark.sql.types import _parse_datatype_string
     return _parse_datatype_string(ddl)
+
+
+def split_deal_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.split_deal_groups(_clean(spark, tables_dir))
+
+
+def forecast_month_end_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end credit forecasts for the last twelve months, learned from the months before."""
+    return forecast.forecast_month_end(_clean(spark, tables_dir))
