@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.measures import BPP, ZURICH, sale_category, units
-from tallyboard.operators.ordering import competition_rank, null_safe_join
+from tallyboard.operators.ordering import null_safe_join, value_ranks
 from tallyboard.operators.roster import roster_teams, team_names
 from tallyboard.schemas import PERFORMANCE_COLUMNS
 
@@ -62,14 +62,24 @@ def personal_totals(clean: DataFrame) -> DataFrame:
 
 
 def rank_totals(totals: DataFrame, roster: DataFrame) -> DataFrame:
-    """Attach the roster team and the three competition ranks within (month, team)."""
-    teams = roster_teams(roster).select("associate_id", "team_code", "first_name", "last_name")
-    with_team = totals.join(teams, "associate_id", "left")
+    """Attach the roster team, names and the three competition ranks within (month, team).
+
+    The three rank tables are computed from the same per-associate rows and
+    joined back to them; the rows themselves are materialised first so the
+    upstream aggregation runs once.
+    """
+    people = roster_teams(roster).select("associate_id", "team_code", "first_name", "last_name")
+    with_team = totals.join(people, "associate_id", "left").checkpoint(eager=True)
     group = ["month", "team_code"]
-    ranked = competition_rank(with_team, group, "personal_total", "rank_all")
-    ranked = competition_rank(ranked, group, "new_total", "rank_new", positive_only=True)
-    ranked = competition_rank(ranked, group, "used_total", "rank_used", positive_only=True)
-    return ranked
+    out = with_team
+    for value, rank, positive in (("personal_total", "rank_all", False),
+                                  ("new_total", "rank_new", True),
+                                  ("used_total", "rank_used", True)):
+        ranks = value_ranks(with_team, group, value, rank, positive)
+        out = null_safe_join(out, ranks, group + [value], "left")
+        if positive:
+            out = out.withColumn(rank, F.coalesce(F.col(rank), F.lit(0)))
+    return out
 
 
 def team_ranks(clean: DataFrame, roster: DataFrame) -> DataFrame:
@@ -87,7 +97,7 @@ def build_performance(clean: DataFrame, roster: DataFrame, teams: DataFrame) ->
     rows. Every row carries the associate's vehicle total, names, team and
     the three ranks within (month, team).
     """
-    facts = category_facts(clean)
+    facts = category_facts(clean).checkpoint(eager=True)
     totals = totals_from_facts(facts)
     vehicles = facts.select("month", "associate_id", "category", units("mtd").alias("mtd"))
     addons = (totals.select("month", "associate_id",

@@ -32,20 +32,31 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])
 
 
+def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                rank_col: str, positive_only: bool = False) -> DataFrame:
+    """Competition rank of every distinct value of ``value_col`` within its group.
+
+    Equal values share a rank and the next rank skips (1, 2, 2, 4): a
+    value's rank is one plus the number of members with a larger value.
+    The window runs over distinct values, not members. With
+    ``positive_only`` only values above 0 are ranked.
+    """
+    eligible = df.filter(F.col(value_col) > 0) if positive_only else df.filter(F.col(value_col).isNotNull())
+    counts = eligible.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    ahead = Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(*group_cols, value_col,
+                         (F.coalesce(F.sum("_n").over(ahead), F.lit(0)) + 1).cast("int").alias(rank_col))
+
+
 def competition_rank(df: DataFrame, group_cols: Sequence[str], value_col: str,
                      rank_col: str, positive_only: bool = False) -> DataFrame:
     """Add ``rank_col``: rank by ``value_col`` descending within the group.
 
-    Equal values share a rank and the next rank skips (1, 2, 2, 4). With
-    ``positive_only`` only values above 0 are ranked and the others get 0.
     Rows must be one per ranked member (for example one per associate).
+    With ``positive_only`` members whose value is not above 0 get rank 0.
     """
-    eligible = df.filter(F.col(value_col) > 0) if positive_only else df.filter(F.col(value_col).isNotNull())
-    counts = eligible.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    ahead = Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(*group_cols, value_col,
-                          (F.coalesce(F.sum("_n").over(ahead), F.lit(0)) + 1).cast("int").alias(rank_col))
+    ranks = value_ranks(df, group_cols, value_col, rank_col, positive_only)
     out = null_safe_join(df, ranks, list(group_cols) + [value_col], "left")
     if positive_only:
         out = out.withColumn(rank_col, F.coalesce(F.col(rank_col), F.lit(0)))
