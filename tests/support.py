@@ -73,3 +73,15 @@ def assert_same_rows(df, expected: list[tuple]) -> None:
         extra = sorted(gs - ws, key=repr)[:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
                              f"missing {missing}; unexpected {extra}")
+
+
+def composed_sql(final_file: str, relations: list[str], defs: dict[str, str]) -> str:
+    """The SQL of ``final_file`` with the relations it reads inlined as CTEs, in order."""
+    ctes = ",\n".join(f"{name} AS (\n{sql_file(defs[name])}\n)" for name in relations)
+    final = sql_file(final_file)
+    if not ctes:
+        return final
+    body = "\n".join(line for line in final.splitlines() if not line.startswith("--"))
+    if body.lstrip().upper().startswith("WITH "):
+        return f"WITH {ctes},\n{body.lstrip()[5:]}"
+    return f"WITH {ctes}\n{body}"
