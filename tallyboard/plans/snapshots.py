@@ -47,8 +47,8 @@ def compute(kind: str, clean: DataFrame, roster: DataFrame, teams: DataFrame) ->
 
 
 def _write_kind(spark: SparkSession, kind: str, rows: DataFrame, folder: str,
-                built_at: dt.datetime | None, months: Sequence[dt.date] | None) -> None:
-    """Write one kind's rows and its manifest entries.
+                built_at: dt.datetime | None, months: Sequence[dt.date] | None) -> DataFrame:
+    """Write one kind's rows and its manifest entries; returns the entries.
 
     The rows are checkpointed first, so the data written and the row counts
     logged come from one computation.
@@ -65,7 +65,9 @@ def _write_kind(spark: SparkSession, kind: str, rows: DataFrame, folder: str,
         counts = chosen.join(counts, "month", "left").fillna(0, ["row_count"])
     entries = counts.select(F.lit(kind).alias("kind"), "month", stamp.alias("built_at"),
                             F.col("row_count").cast("bigint"))
+    entries = entries.checkpoint(eager=True)
     store.append_manifest(spark, f"{folder}/manifest", entries)
+    return entries
 
 
 def _clear_emptied(spark: SparkSession, rows: DataFrame, path: str, months: Sequence[dt.date]) -> None:
@@ -92,7 +94,7 @@ def build_all(spark: SparkSession, clean: DataFrame, roster: DataFrame, teams: D
 
 def refresh(spark: SparkSession, clean: DataFrame, roster: DataFrame, teams: DataFrame,
             folder: str, months: Sequence[dt.date], kinds: Iterable[str] = KINDS,
-            built_at: dt.datetime | None = None) -> None:
+            built_at: dt.datetime | None = None) -> list[DataFrame]:
     """Rebuild the chosen months of each kind from all clean deals; other months stay.
 
     The deals are filtered to the chosen months before aggregating; every
@@ -101,8 +103,8 @@ def refresh(spark: SparkSession, clean: DataFrame, roster: DataFrame, teams: Dat
     """
     months = sorted(set(months))
     chosen = clean.filter(F.col("month").isin(months))
-    for kind in kinds:
-        _write_kind(spark, kind, compute(kind, chosen, roster, teams), folder, built_at, months)
+    return [_write_kind(spark, kind, compute(kind, chosen, roster, teams), folder, built_at, months)
+            for kind in kinds]
 
 
 def read_performance(spark: SparkSession, folder: str, months: Sequence[dt.date] | None = None) -> DataFrame:
@@ -185,8 +187,8 @@ def refresh_stale(spark: SparkSession, clean: DataFrame, roster: DataFrame, team
     by_kind: dict[str, list[dt.date]] = {}
     for row in stale:
         by_kind.setdefault(row["kind"], []).append(row["month"])
+    out = build_log.select("month", "kind", "built_at", "row_count")
     for kind, months in by_kind.items():
-        refresh(spark, clean, roster, teams, folder, months, kinds=(kind,), built_at=now)
-    new_entries = read_log(spark, folder).filter(F.col("built_at") == F.lit(now).cast("timestamp"))
-    return (build_log.select("month", "kind", "built_at", "row_count")
-            .unionByName(new_entries.select("month", "kind", "built_at", "row_count")))
+        for entries in refresh(spark, clean, roster, teams, folder, months, kinds=(kind,), built_at=now):
+            out = out.unionByName(entries.select("month", "kind", "built_at", "row_count"))
+    return out
