@@ -123,10 +123,10 @@ def product_series(product_rows: DataFrame, requests: DataFrame, product: str, b
                       legend.alias("legend"), F.coalesce("points", F.lit("[]")).alias("points"))
 
 
-def make_series(make_rows: DataFrame) -> DataFrame:
-    """Nine series for every month's make board."""
+def make_series(make_rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Nine series for the make board of every month in ``months``, empty ones included."""
     key = ["month"]
-    boards = make_rows.select("month").distinct()
+    boards = months.select("month").distinct()
     out = _complete(boards, key, _legends(make_rows, key), _series_json(make_rows, key, "y"))
     return out.select(F.lit(MAKE).alias("board"), F.lit(None).cast("bigint").alias("request_id"),
                       "month", "slot", "legend", "points")

@@ -281,7 +281,7 @@ def export_series(spark: SparkSession, tables_dir: str) -> DataFrame:
         prows = boards.product_board(rows.filter(F.col("board") == kind), product)
         parts.append(series.product_series(prows, resolved.filter(F.col("board") == kind),
                                            product, kind))
-    parts.append(series.make_series(series.make_board(perf, slot_map)))
+    parts.append(series.make_series(series.make_board(perf, slot_map), perf))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
