@@ -65,11 +65,10 @@ def rank_totals(totals: DataFrame, roster: DataFrame) -> DataFrame:
     """Attach the roster team, names and the three competition ranks within (month, team).
 
     The three rank tables are computed from the same per-associate rows and
-    joined back to them; the rows themselves are materialised first so the
-    upstream aggregation runs once.
+    joined back to them.
     """
     people = roster_teams(roster).select("associate_id", "team_code", "first_name", "last_name")
-    with_team = totals.join(people, "associate_id", "left").checkpoint(eager=True)
+    with_team = totals.join(people, "associate_id", "left")
     group = ["month", "team_code"]
     out = with_team
     for value, rank, positive in (("personal_total", "rank_all", False),
@@ -97,6 +96,7 @@ def build_performance(clean: DataFrame, roster: DataFrame, teams: DataFrame) ->
     rows. Every row carries the associate's vehicle total, names, team and
     the three ranks within (month, team).
     """
+    # The deal rows are read once; everything below works on the aggregate.
     facts = category_facts(clean).checkpoint(eager=True)
     totals = totals_from_facts(facts)
     vehicles = facts.select("month", "associate_id", "category", units("mtd").alias("mtd"))
@@ -111,10 +111,12 @@ def build_performance(clean: DataFrame, roster: DataFrame, teams: DataFrame) ->
     ranked = rank_totals(totals, roster).select(
         "month", "associate_id", "team_code", "first_name", "last_name",
         "personal_total", "rank_all", "rank_new", "rank_used")
-    return (vehicles.unionByName(addons)
+    perf = (vehicles.unionByName(addons)
             .join(ranked, ["month", "associate_id"])
             .join(team_names(teams), "team_code", "left")
             .select(*PERFORMANCE_COLUMNS))
+    # Boards read the relation several times; materialise it once.
+    return perf.checkpoint(eager=True)
 
 
 def densify_performance(perf: DataFrame) -> DataFrame:

@@ -79,8 +79,8 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, column:
             if v not in present:
                 store.delete_own_folder(spark, f"{path}/{column}={value_text(v)}")
     if present:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(path))
+        (rows.repartitionByRange(column).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
 
 
 def _date_text(d: dt.date) -> str:

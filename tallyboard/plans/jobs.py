@@ -220,7 +220,8 @@ def all_team_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
                    short_label("first_name", "last_name").alias("label"),
                    "category", "mtd", "slot"))
     folder = run_folder(spark, "boards")
-    out.write.mode("overwrite").partitionBy("month").parquet(f"{folder}/team")
+    store.by_month(out, "team_code", "status_mode", "pos").write.mode("overwrite") \
+        .partitionBy("month").parquet(f"{folder}/team")
     return spark.read.parquet(f"{folder}/team").select(
         "month", "team_code", "status_mode", "pos", "associate_id", "label", "category", "mtd", "slot")
 
@@ -286,7 +287,8 @@ def export_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     folder = run_folder(spark, "series")
-    out.write.mode("overwrite").partitionBy("month").json(folder)
+    store.by_month(out, "board", "request_id", "slot").write.mode("overwrite") \
+        .partitionBy("month").json(folder)
     schema = "board string, request_id bigint, slot int, legend string, points string, month date"
     return spark.read.schema(schema).json(folder).select(
         "board", "request_id", "month", "slot", "legend", "points")
@@ -310,7 +312,8 @@ def all_calendar_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar boards of every month and scope, stored by month."""
     out = daily.all_calendar_boards(_calendar(spark, tables_dir))
     folder = run_folder(spark, "boards")
-    out.write.mode("overwrite").partitionBy("month").parquet(f"{folder}/calendar")
+    store.by_month(out, "scope", "pos").write.mode("overwrite") \
+        .partitionBy("month").parquet(f"{folder}/calendar")
     return spark.read.parquet(f"{folder}/calendar").select(
         "month", "scope", "pos", "is_top", "location", "associate_id", "category", "mtd",
         "days_in_month")

@@ -30,7 +30,9 @@ def build_session(master: str | None = None, app_name: str = "tallyboard",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    # Checkpoint files of a finished computation are removed once unreferenced.
     conf = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **RECOMMENDED_CONF, **(extra or {})}
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -47,7 +47,7 @@ def write_ingest(raw: DataFrame, store_dir: str, batch: str = "full") -> None:
     so running the same input again leaves the same files.
     """
     winners = winning_versions(raw).checkpoint(eager=True)
-    (clean_from_winners(winners).write.mode("overwrite")
+    (by_month(clean_from_winners(winners), "deal_id").write.mode("overwrite")
      .partitionBy("month").parquet(f"{store_dir}/clean"))
     write_quarantine(rejected_from_winners(raw, winners), store_dir, batch)
 
@@ -70,9 +70,18 @@ def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{store_dir}/quarantine")
 
 
+def by_month(df: DataFrame, *within: str) -> DataFrame:
+    """Lay rows out in month ranges before a month-partitioned write.
+
+    Each task then holds a few whole months (or a slice of one large month),
+    so a month is written as a few files instead of one file per task.
+    """
+    return df.repartitionByRange("month", *within)
+
+
 def write_months(df: DataFrame, path: str) -> None:
     """Replace the month partitions present in ``df``; other months stay as they were."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_month(df, "associate_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
 
 

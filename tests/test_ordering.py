@@ -1,5 +1,6 @@
 """Distributed positions and ranks against Spark's window functions."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -17,10 +18,11 @@ def _data(spark):
                     (F.col("id") % 5).alias("w")))
 
 
-def test_number_rows_matches_row_number(spark):
+@pytest.mark.parametrize("limit", [100, 2500, 10_000_000])
+def test_number_rows_matches_row_number(spark, limit):
     df = _data(spark)
     order = [F.col("v").desc(), F.col("k").asc()]
-    ours = number_rows(df, ["g"], order, running={"run": "w"})
+    ours = number_rows(df, ["g"], order, running={"run": "w"}, window_group_rows=limit)
     w = Window.partitionBy("g").orderBy(*order)
     ref = df.select("k", F.row_number().over(w).alias("pos"),
                     F.sum("w").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("run"))
@@ -31,7 +33,7 @@ def test_number_rows_over_many_small_tasks(spark):
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "37")
     try:
-        test_number_rows_matches_row_number(spark)
+        test_number_rows_matches_row_number(spark, 100)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
