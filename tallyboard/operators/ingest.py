@@ -53,13 +53,20 @@ def clean_products(products="products") -> Column:
     return F.array_sort(F.array_distinct(F.filter(codes, lambda p: p.isNotNull() & (p != ""))))
 
 
-def winning_versions(raw: DataFrame) -> DataFrame:
-    """The latest version of every pair with an associate, raw columns plus ``verdict``."""
+def winning_versions(raw: DataFrame, with_remarks: bool = True) -> DataFrame:
+    """The latest version of every pair with an associate, raw columns plus ``verdict``.
+
+    Without ``with_remarks`` the free-text remarks are neither read nor
+    carried (they take no part in validation or in the clean row); versions
+    that differ only in remarks then give the same clean row either way.
+    """
+    order = WINNER_ORDER if with_remarks else [c for c in WINNER_ORDER if c != "remarks"]
     best = (raw.filter(F.col("associate_id").isNotNull())
             .groupBy(*KEY)
-            .agg(F.max(F.struct(*WINNER_ORDER)).alias("_v")))
-    return (best.select(*KEY, *[F.col("_v")[c].alias(c) for c in PAYLOAD])
-            .select(*RAW_COLUMNS)
+            .agg(F.max(F.struct(*order)).alias("_v")))
+    columns = RAW_COLUMNS if with_remarks else [c for c in RAW_COLUMNS if c != "remarks"]
+    return (best.select(*KEY, *[F.col("_v")[c].alias(c) for c in order])
+            .select(*columns)
             .withColumn("verdict", verdict()))
 
 
@@ -92,7 +99,7 @@ def rejected_from_winners(raw: DataFrame, winners: DataFrame) -> DataFrame:
 
 def clean_deals(raw: DataFrame) -> DataFrame:
     """The clean credited-deal store: one kept row per (deal_id, associate_id)."""
-    return clean_from_winners(winning_versions(raw))
+    return clean_from_winners(winning_versions(raw, with_remarks=False))
 
 
 def quarantined_deals(raw: DataFrame) -> DataFrame:

@@ -33,8 +33,9 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The performance relation, materialised once: boards read it several times."""
     return monthly.build_performance(_clean(spark, tables_dir), read_roster(spark, tables_dir),
-                                     read_teams(spark, tables_dir))
+                                     read_teams(spark, tables_dir)).checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------- ingestion
