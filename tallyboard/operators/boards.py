@@ -135,25 +135,36 @@ def rows_for_requests(resolved: DataFrame, boards: DataFrame) -> DataFrame:
     return resolved.join(boards, REQUEST_BOARD_KEY)
 
 
-def team_board(board_rows: DataFrame, team_slots: DataFrame) -> DataFrame:
-    """Team board rows with their chart slot (NULL for a category without one)."""
-    return (board_rows.join(F.broadcast(team_slots), "category", "left")
+def with_slots(boards: DataFrame, team_slots: DataFrame) -> DataFrame:
+    """Board rows with their chart slot (NULL for a category without one)."""
+    return boards.join(F.broadcast(team_slots), "category", "left")
+
+
+def team_board(resolved: DataFrame, boards: DataFrame, team_slots: DataFrame) -> DataFrame:
+    """Every request's board rows with chart slots, in board order."""
+    return (rows_for_requests(resolved, with_slots(boards, team_slots))
             .select("request_id", "effective_month", "pos", "associate_id", "label",
                     "category", "mtd", "board_rank", "slot"))
 
 
-def product_board(board_rows: DataFrame, product: str) -> DataFrame:
-    """An add-on board: the product's units and the associate's remaining vehicle units.
+def product_rows(boards: DataFrame, product: str) -> DataFrame:
+    """An add-on board's rows: the product's units and the associate's remaining vehicle units.
 
-    Board rows and positions are those of the full board, so emptiness and
+    Rows and positions are those of the full board, so emptiness and
     fallback are judged before the product filter.
     """
     _, clamp = PRODUCT_BOARDS[product]
     remainder = remainder_clamped if clamp else remainder_signed
-    return (board_rows.filter(F.col("category") == product)
+    return (boards.filter(F.col("category") == product)
+            .withColumn("with_product", F.col("mtd"))
+            .withColumn("without_product", remainder("personal_total", "mtd")))
+
+
+def product_board(resolved: DataFrame, boards: DataFrame, product: str) -> DataFrame:
+    """Every request's add-on board rows."""
+    return (rows_for_requests(resolved, product_rows(boards, product))
             .select("request_id", "effective_month", "pos", "associate_id", "label",
-                    F.col("mtd").alias("with_product"),
-                    remainder("personal_total", "mtd").alias("without_product")))
+                    "with_product", "without_product"))
 
 
 def label_changes(placed: DataFrame, key: list[str]) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.text import full_label
-from tallyboard.operators.boards import PRODUCT_BOARDS
+from tallyboard.operators.boards import PRODUCT_BOARDS, REQUEST_BOARD_KEY
 from tallyboard.operators.ordering import number_rows
 
 SLOTS = 9
 MAKE, TEAM = "make", "team"
 JSON_OPTIONS = {"ignoreNullFields": "false"}
+BOARD = REQUEST_BOARD_KEY
 
 
 def board_slots(slot_map: DataFrame, board: str) -> DataFrame:
@@ -51,12 +52,22 @@ def _ordered_points(pos: str, y: str, label: str) -> Column:
     return F.transform(sorted_points, lambda p: F.struct(p["y"].alias("y"), p["label"].alias("label")))
 
 
-def series_points(team_rows: DataFrame) -> DataFrame:
-    """Chart points per request and slot, in board order, never merged."""
-    return (team_rows.filter(F.col("slot").isNotNull())
-            .groupBy("request_id", "slot")
-            .agg(_ordered_points("pos", "mtd", "label").alias("points"))
-            .withColumn("n_points", F.size("points").cast("int")))
+def _to_requests(requests: DataFrame, per_board: DataFrame) -> DataFrame:
+    """Attach results computed once per board to every request that shows the board."""
+    return requests.select("request_id", *BOARD).join(per_board, BOARD)
+
+
+def series_points(board_rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Chart points per request and slot, in board order, never merged.
+
+    Points are gathered once per board and slot, then handed to each
+    request showing that board.
+    """
+    per_board = (board_rows.filter(F.col("slot").isNotNull())
+                 .groupBy(*BOARD, "slot")
+                 .agg(_ordered_points("pos", "mtd", "label").alias("points"))
+                 .withColumn("n_points", F.size("points").cast("int")))
+    return _to_requests(requests, per_board).select("request_id", "slot", "points", "n_points")
 
 
 def _all_slots(keys: DataFrame) -> DataFrame:
@@ -69,20 +80,24 @@ def _legends(rows: DataFrame, key: list[str]) -> DataFrame:
             .groupBy(*key, "slot").agg(F.max_by("category", "pos").alias("legend")))
 
 
-def series_legend(team_rows: DataFrame) -> DataFrame:
-    """Name of each of the nine series of every team board; empty for an unused slot."""
-    boards = _all_slots(team_rows.select("request_id").distinct())
-    return (boards.join(_legends(team_rows, ["request_id"]), ["request_id", "slot"], "left")
-            .select("request_id", "slot", F.coalesce("legend", F.lit("")).alias("legend")))
+def series_legend(board_rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Name of each of the nine series of every team board with rows; empty for an unused slot."""
+    boards = _all_slots(board_rows.select(*BOARD).distinct())
+    per_board = (boards.join(_legends(board_rows, BOARD), BOARD + ["slot"], "left")
+                 .select(*BOARD, "slot", F.coalesce("legend", F.lit("")).alias("legend")))
+    return _to_requests(requests, per_board).select("request_id", "slot", "legend")
 
 
-def stacked_totals(team_rows: DataFrame) -> DataFrame:
+def stacked_totals(board_rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Stacked bar length per request and associate next to the vehicle total."""
-    out = team_rows.groupBy("request_id", "associate_id").agg(
+    per_board = board_rows.groupBy(*BOARD, "associate_id").agg(
         F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), F.col("mtd"))),
                    F.lit(0)).cast("decimal(18,2)").alias("stacked"),
         F.max("personal_total").alias("personal_total"))
-    return out.withColumn("gap", (F.col("personal_total") - F.col("stacked")).cast("decimal(18,2)"))
+    per_board = per_board.withColumn(
+        "gap", (F.col("personal_total") - F.col("stacked")).cast("decimal(18,2)"))
+    return _to_requests(requests, per_board).select(
+        "request_id", "associate_id", "stacked", "personal_total", "gap")
 
 
 def _series_json(rows: DataFrame, key: list[str], y: str) -> DataFrame:
@@ -97,26 +112,29 @@ def _complete(boards: DataFrame, key: list[str], legends: DataFrame, points: Dat
             .withColumn("points", F.coalesce("points", F.lit("[]"))))
 
 
-def team_series(team_rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Nine series for every team request, with empty ones for unused slots."""
-    key = ["request_id"]
-    boards = requests.select("request_id", F.col("effective_month").alias("month"))
-    slotted = team_rows.filter(F.col("slot").isNotNull())
-    out = _complete(boards, key, _legends(team_rows, key), _series_json(slotted, key, "mtd"))
-    return out.select(F.lit(TEAM).alias("board"), "request_id", "month", "slot", "legend", "points")
+def _request_slots(requests: DataFrame, slots: list[int]) -> DataFrame:
+    return (requests.select("request_id", *BOARD, F.col("effective_month").alias("month"))
+            .withColumn("slot", F.explode(F.array(*[F.lit(s) for s in slots]))))
+
+
+def team_series(board_rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Nine series for every team request (empty ones included), built once per board."""
+    slotted = board_rows.filter(F.col("slot").isNotNull())
+    per_board = _legends(board_rows, BOARD).join(_series_json(slotted, BOARD, "mtd"), BOARD + ["slot"], "full")
+    out = _request_slots(requests, list(range(1, SLOTS + 1))).join(per_board, BOARD + ["slot"], "left")
+    return out.select(F.lit(TEAM).alias("board"), "request_id", "month", "slot",
+                      F.coalesce("legend", F.lit("")).alias("legend"),
+                      F.coalesce("points", F.lit("[]")).alias("points"))
 
 
 def product_series(product_rows: DataFrame, requests: DataFrame, product: str, board: str) -> DataFrame:
     """Two series for every add-on request: with the product and without it."""
     remainder_name, _ = PRODUCT_BOARDS[product]
-    key = ["request_id"]
-    with_p = _series_json(product_rows.withColumn("slot", F.lit(1)), key, "with_product")
-    without = _series_json(product_rows.withColumn("slot", F.lit(2)), key, "without_product")
-    has_rows = product_rows.select("request_id").distinct().withColumn("_has", F.lit(True))
-    boards = (requests.select("request_id", F.col("effective_month").alias("month"))
-              .withColumn("slot", F.explode(F.array(F.lit(1), F.lit(2)))))
-    out = (boards.join(has_rows, "request_id", "left")
-           .join(with_p.unionByName(without), key + ["slot"], "left"))
+    with_p = _series_json(product_rows.withColumn("slot", F.lit(1)), BOARD, "with_product")
+    without = _series_json(product_rows.withColumn("slot", F.lit(2)), BOARD, "without_product")
+    has_rows = product_rows.select(*BOARD).distinct().withColumn("_has", F.lit(True))
+    out = (_request_slots(requests, [1, 2]).join(has_rows, BOARD, "left")
+           .join(with_p.unionByName(without), BOARD + ["slot"], "left"))
     legend = (F.when(F.col("slot") == 2, F.lit(remainder_name))
               .when(F.col("_has"), F.lit(product)).otherwise(F.lit("")))
     return out.select(F.lit(board).alias("board"), "request_id", "month", "slot",

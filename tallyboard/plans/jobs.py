@@ -175,27 +175,30 @@ def _stored_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.read_performance(spark, folder)
 
 
-def _team_rows(spark: SparkSession, tables_dir: str, kind: str, perf: DataFrame | None = None) -> DataFrame:
+def _requested(spark: SparkSession, tables_dir: str, kind: str, perf: DataFrame | None = None):
+    """Requests of one board kind, resolved, and the rows of the boards they show (each once)."""
     status, resolved = _board_context(spark, tables_dir, kinds=[kind], perf=perf)
-    return boards.rows_for_requests(resolved, boards.requested_boards(resolved, status))
+    return resolved, boards.requested_boards(resolved, status)
 
 
-def _team_board_rows(spark: SparkSession, tables_dir: str, perf: DataFrame | None = None) -> DataFrame:
-    rows = _team_rows(spark, tables_dir, "team", perf)
-    return boards.team_board(rows, series.board_slots(read_slot_map(spark, tables_dir), series.TEAM))
+def _team_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.board_slots(read_slot_map(spark, tables_dir), series.TEAM)
 
 
 def team_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every team board request served from the stored performance snapshot."""
-    return _team_board_rows(spark, tables_dir, _stored_performance(spark, tables_dir))
+    resolved, placed = _requested(spark, tables_dir, "team", _stored_performance(spark, tables_dir))
+    return boards.team_board(resolved, placed, _team_slots(spark, tables_dir))
 
 
 def bpp_board(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return boards.product_board(_team_rows(spark, tables_dir, "bpp"), BPP)
+    resolved, placed = _requested(spark, tables_dir, "bpp")
+    return boards.product_board(resolved, placed, BPP)
 
 
 def zurich_board(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return boards.product_board(_team_rows(spark, tables_dir, "zurich"), ZURICH)
+    resolved, placed = _requested(spark, tables_dir, "zurich")
+    return boards.product_board(resolved, placed, ZURICH)
 
 
 def status_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,20 +255,24 @@ def make_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.make_board(perf, read_slot_map(spark, tables_dir))
 
 
+def _team_requests(spark: SparkSession, tables_dir: str):
+    resolved, placed = _requested(spark, tables_dir, "team")
+    return resolved, boards.with_slots(placed, _team_slots(spark, tables_dir))
+
+
 def series_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.series_points(_team_board_rows(spark, tables_dir))
+    resolved, placed = _team_requests(spark, tables_dir)
+    return series.series_points(placed, resolved)
 
 
 def series_legend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.series_legend(_team_board_rows(spark, tables_dir))
+    resolved, placed = _team_requests(spark, tables_dir)
+    return series.series_legend(placed, resolved)
 
 
 def stacked_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _team_rows(spark, tables_dir, "team")
-    slots = series.board_slots(read_slot_map(spark, tables_dir), series.TEAM)
-    rows = rows.join(F.broadcast(slots), "category", "left")
-    return series.stacked_totals(rows).select("request_id", "associate_id", "stacked",
-                                              "personal_total", "gap")
+    resolved, placed = _team_requests(spark, tables_dir)
+    return series.stacked_totals(placed, resolved)
 
 
 def export_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,16 +280,13 @@ def export_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     perf = _performance(spark, tables_dir)
     slot_map = read_slot_map(spark, tables_dir)
     status, resolved = _board_context(spark, tables_dir, perf=perf)
-    placed = boards.requested_boards(resolved, status)
-    rows = boards.rows_for_requests(resolved, placed)
-    team_req = resolved.filter(F.col("board") == "team")
-    team_rows = boards.team_board(rows.filter(F.col("board") == "team"),
-                                  series.board_slots(slot_map, series.TEAM))
-    parts = [series.team_series(team_rows, team_req)]
-    for product, kind in ((BPP, "bpp"), (ZURICH, "zurich")):
-        prows = boards.product_board(rows.filter(F.col("board") == kind), product)
-        parts.append(series.product_series(prows, resolved.filter(F.col("board") == kind),
-                                           product, kind))
+    placed = boards.requested_boards(resolved, status).checkpoint(eager=True)
+    kind = F.col("board")
+    parts = [series.team_series(boards.with_slots(placed, series.board_slots(slot_map, series.TEAM)),
+                                resolved.filter(kind == "team"))]
+    for product, name in ((BPP, "bpp"), (ZURICH, "zurich")):
+        parts.append(series.product_series(boards.product_rows(placed, product),
+                                           resolved.filter(kind == name), product, name))
     parts.append(series.make_series(series.make_board(perf, slot_map), perf))
     out = parts[0]
     for p in parts[1:]:

@@ -65,6 +65,10 @@ def _board_rows(spark, perf, reqs):
     return resolved, placed, boards.rows_for_requests(resolved, placed)
 
 
+def _slots(spark):
+    return series.board_slots(fx.slot_map(spark), "team")
+
+
 @pytest.mark.parametrize("today,dt_arg,team,status,effective,row_ids", [
     (dt.date(2000, 3, 5), "2000-03", "T01", "", fx.MAR, [11]),
     (dt.date(2000, 3, 5), "2000-03", "T01", "u", fx.FEB, [7, 2]),
@@ -85,11 +89,17 @@ def test_fallback(spark, perf, today, dt_arg, team, status, effective, row_ids):
 def test_team_board_series_and_headers(spark, perf):
     reqs = fx.requests(spark, [(7, dt.date(2000, 3, 5), "team", "2000-02", " t01 ", None)])
     resolved, placed, rows = _board_rows(spark, perf, reqs)
-    team = boards.team_board(rows, series.board_slots(fx.slot_map(spark), "team"))
-    points = {r.slot: [(p.y, p.label) for p in r.points] for r in series.series_points(team).collect()}
+    team = boards.team_board(resolved, placed, _slots(spark))
+    slotted = boards.with_slots(placed, _slots(spark))
+    points = {r.slot: [(p.y, p.label) for p in r.points]
+              for r in series.series_points(slotted, resolved).collect()}
     assert points[1] == [(D("3.00"), "AL LEE"), (D("2.00"), "M.RICHARDSON")]
     assert points[9] == [(D("1.50"), "AL LEE"), (D("2.00"), "FEATHERSTONE")]
-    legend = {r.slot: r.legend for r in series.series_legend(team).collect()}
+    legend = {r.slot: r.legend for r in series.series_legend(slotted, resolved).collect()}
+    stacked = {r.associate_id: (r.stacked, r.personal_total, r.gap)
+               for r in series.stacked_totals(slotted, resolved).collect()}
+    assert stacked["100"] == (D("4.50"), D("4.50"), D("0.00"))
+    assert stacked["4"] == (D("0.00"), D("1.50"), D("1.50"))
     assert legend[1] == "MAZDA" and legend[9] == "USED" and legend[3] == ""
     assert len(legend) == 9
     header = boards.board_headers(resolved, placed).collect()[0]
@@ -104,19 +114,19 @@ def test_product_boards(spark, perf):
     reqs = fx.requests(spark, [(1, dt.date(2000, 3, 5), "bpp", "2000-02", "T01", ""),
                                (2, dt.date(2000, 3, 5), "zurich", "2000-02", "T01", ""),
                                (3, dt.date(2000, 3, 5), "bpp", "2000-02", "T01", "u")])
-    _, _, rows = _board_rows(spark, perf, reqs)
-    bpp = boards.product_board(rows.filter(F.col("board") == "bpp"), "BPP")
+    resolved, placed, _ = _board_rows(spark, perf, reqs)
+    bpp = boards.product_board(resolved.filter(F.col("board") == "bpp"), placed, "BPP")
     got = {(r.request_id, r.label): (r.with_product, r.without_product) for r in bpp.collect()}
     assert got == {(1, "AL LEE"): (D("5.00"), D("0.00")), (1, "M.RICHARDSON"): (D("1.00"), D("1.00"))}
-    zur = boards.product_board(rows.filter(F.col("board") == "zurich"), "ZURICH").collect()
+    zur = boards.product_board(resolved.filter(F.col("board") == "zurich"), placed, "ZURICH").collect()
     assert [(r.label, r.with_product, r.without_product) for r in zur] == [("AL LEE", D("5.00"), D("-0.50"))]
 
 
 def test_product_board_has_no_fallback_when_team_sold_no_product(spark, perf):
     reqs = fx.requests(spark, [(1, dt.date(2000, 3, 5), "bpp", "2000-03", "T01", "")])
-    resolved, _, rows = _board_rows(spark, perf, reqs)
+    resolved, placed, _ = _board_rows(spark, perf, reqs)
     assert resolved.collect()[0].effective_month == fx.MAR
-    assert boards.product_board(rows, "BPP").count() == 0
+    assert boards.product_board(resolved, placed, "BPP").count() == 0
 
 
 def test_make_board_uses_make_slots_and_full_names(spark, perf):

@@ -1,6 +1,7 @@
 """Reports without a reference query, checked against brute force on collected rows."""
 
 import datetime as dt
+from decimal import Decimal
 import json
 import math
 from collections import defaultdict
@@ -13,6 +14,8 @@ from tallyboard.operators import forecast, graph, ingest, insights, monthly
 from tallyboard.plans import jobs
 from tallyboard.sources.tables import read_deals, read_roster
 
+D0 = Decimal("0.00")
+
 
 @pytest.fixture(scope="module")
 def small(spark):
@@ -168,3 +171,27 @@ def test_rollup_levels_add_up(medium):
     for r in rows:
         total[r.level] += r.credit
     assert len(set(total.values())) == 1
+
+
+def test_series_follow_team_board_rows(spark, medium):
+    tables = medium[0]
+    rows = jobs.team_board(spark, tables).collect()
+    by_slot = defaultdict(list)
+    per_request = defaultdict(list)
+    for r in rows:
+        per_request[r.request_id].append(r)
+        if r.slot is not None:
+            by_slot[(r.request_id, r.slot)].append(r)
+    points = {(r.request_id, r.slot): [(p.y, p.label) for p in r.points]
+              for r in jobs.series_points(spark, tables).collect()}
+    expected = {k: [(r.mtd, r.label) for r in sorted(v, key=lambda r: r.pos)] for k, v in by_slot.items()}
+    assert points == expected
+    legends = {(r.request_id, r.slot): r.legend for r in jobs.series_legend(spark, tables).collect()}
+    assert {k[0] for k in legends} == set(per_request)
+    for (rid, slot), legend in legends.items():
+        rs = by_slot.get((rid, slot))
+        assert legend == (max(rs, key=lambda r: r.pos).category if rs else "")
+    for r in jobs.stacked_totals(spark, tables).collect():
+        mine = [x for x in per_request[r.request_id] if x.associate_id == r.associate_id]
+        assert r.stacked == sum((x.mtd for x in mine if x.slot is not None), D0)
+        assert r.gap == r.personal_total - r.stacked
