@@ -22,18 +22,27 @@ def build_calendar(clean: DataFrame, roster: DataFrame) -> DataFrame:
     One aggregation computes all 31 day counts; days the month lacks are
     NULL, other days without sales 0, so the days sum to ``mtd``.
     """
+    return with_names(calendar_grid(clean), roster)
+
+
+def with_names(grid: DataFrame, roster: DataFrame) -> DataFrame:
+    """Roster names as stored next to each calendar row (NULL without a roster match)."""
+    names = roster.select("associate_id", "first_name", "last_name")
+    return grid.join(names, "associate_id", "left").select(*CALENDAR_COLUMNS)
+
+
+def calendar_grid(clean: DataFrame) -> DataFrame:
+    """The calendar counts without names: day1..day31 and mtd per grid key."""
     day = F.dayofmonth("sale_date")
     grid = (clean.withColumn("category", sale_category())
             .groupBy(*GRID_KEY)
             .agg(*[F.count_if(day == n).cast("int").alias(f"day{n}") for n in range(1, 32)],
                  F.count(F.lit(1)).cast("int").alias("mtd")))
     length = days_in_month("month")
-    grid = grid.select(*GRID_KEY,
+    return grid.select(*GRID_KEY,
                        *[F.when(F.lit(n) <= length, F.col(f"day{n}")).alias(f"day{n}")
                          for n in range(1, 32)],
                        "mtd")
-    names = roster.select("associate_id", "first_name", "last_name")
-    return grid.join(names, "associate_id", "left").select(*CALENDAR_COLUMNS)
 
 
 def day_array(cal: DataFrame) -> Column:

@@ -98,6 +98,11 @@ def build_performance(clean: DataFrame, roster: DataFrame, teams: DataFrame) ->
     """
     # The deal rows are read once; everything below works on the aggregate.
     facts = category_facts(clean).checkpoint(eager=True)
+    return performance_from_facts(facts, roster, teams)
+
+
+def performance_from_facts(facts: DataFrame, roster: DataFrame, teams: DataFrame) -> DataFrame:
+    """The performance relation from per (month, associate, category) facts."""
     totals = totals_from_facts(facts)
     vehicles = facts.select("month", "associate_id", "category", units("mtd").alias("mtd"))
     addons = (totals.select("month", "associate_id",

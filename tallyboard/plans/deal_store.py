@@ -1,4 +1,4 @@
-"""Incremental clean deal store: merge arrival batches, keep derived monthly tables current.
+"""Incremental clean deal store: merge arrival batches, keep monthly tables current.
 
 Layout of a store folder:
 
@@ -6,24 +6,35 @@ Layout of a store folder:
                   with its verdict, bucketed by deal id. Reversed and
                   rejected winners stay here, so an older arrival can never
                   bring a pair back.
-* ``clean/``      kept rows, partitioned by month (same rows as a full ingest).
+* ``clean/``      kept rows, partitioned by month and a hash bucket of the
+                  deal id: a batch rewrites only the slices it touches.
 * ``quarantine/`` rejected rows, one partition per batch.
 * ``batches/``    one entry per merged batch with the months it touched.
-* ``<derived>/``  monthly tables rebuilt for the touched months of each batch.
+* ``<table>/``    monthly tables kept current with the store.
+
+Monthly tables come in two kinds. An ``Additive`` table is a sum over clean
+rows (credit, row counts, day counts): each batch adds the rows of the new
+winning versions and subtracts those of the versions they replace, so only
+the changed pairs are aggregated, never whole months of deals. A ``Rebuilt``
+table (the ranked performance relation) is recomputed for the touched months
+from an additive table.
 
 A batch is merged in an order that makes a rerun after a stop harmless:
-quarantine, clean months, latest buckets, derived months, and finally the
-batch entry. A batch whose entry exists is skipped; a batch stopped half way
-is merged again and arrives at the same files.
+quarantine, clean slices, monthly tables, latest versions, and last the batch
+entry. A batch whose entry exists is skipped. Until the latest versions are
+written a rerun finds the same changes; every rewritten month of an additive
+table records the batch that wrote it, so a rerun does not add its changes twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyboard import schemas
 from tallyboard.functions.dates import month_start
@@ -32,14 +43,37 @@ from tallyboard.operators.ingest import (
 )
 from tallyboard.sources import store
 
-# Buckets of the latest-version table (hash of deal_id).
+# Buckets of the latest-version table, and of each month of the clean table
+# (hash of deal_id).
 LATEST_BUCKETS = 64
+CLEAN_BUCKETS = 16
+
+CLEAN_STORED = StructType(list(schemas.CLEAN_DEALS.fields) + [StructField("bucket", IntegerType())])
+
+
+@dataclass(frozen=True)
+class Additive:
+    """A monthly table that is a sum over clean rows.
+
+    ``build`` aggregates clean rows to ``key`` + ``measures`` (with a
+    ``month`` key); ``count`` is the measure that tells whether a group
+    still has rows.
+    """
+    build: Callable[[DataFrame], DataFrame]
+    key: tuple[str, ...]
+    measures: tuple[str, ...]
+    count: str
+
 
-Derived = Callable[[DataFrame], DataFrame]
+@dataclass(frozen=True)
+class Rebuilt:
+    """A monthly table recomputed for the touched months from the additive table ``source``."""
+    source: str
+    build: Callable[[DataFrame], DataFrame]
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("deal_id"), F.lit(LATEST_BUCKETS)).cast("int")
+def _bucket(n: int) -> F.Column:
+    return F.pmod(F.xxhash64("deal_id"), F.lit(n)).cast("int")
 
 
 def committed_batches(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -65,52 +99,134 @@ def read_latest(spark: SparkSession, store_dir: str, buckets: Sequence[int] | No
     return df.select(*cols)
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, column: str,
-                       values: Sequence, value_text=str) -> None:
+def read_clean(spark: SparkSession, store_dir: str,
+               slices: Sequence[tuple[dt.date, int]] | None = None) -> DataFrame:
+    """Clean rows of the store, optionally only some (month, bucket) slices."""
+    path = f"{store_dir}/clean"
+    if not store.table_exists(spark, path):
+        return spark.createDataFrame([], schemas.CLEAN_DEALS)
+    df = spark.read.schema(CLEAN_STORED).parquet(path)
+    if slices is not None:
+        if not slices:
+            return spark.createDataFrame([], schemas.CLEAN_DEALS)
+        df = (df.filter(F.col("month").isin(sorted({m for m, _ in slices}))
+                        & F.col("bucket").isin(sorted({b for _, b in slices})))
+              .filter(F.struct("month", "bucket").isin(
+                  *[F.struct(F.lit(m).alias("month"), F.lit(b).alias("bucket")) for m, b in slices])))
+    return df.select(*schemas.CLEAN_COLUMNS)
+
+
+def _part_text(v) -> str:
+    return v.isoformat() if isinstance(v, dt.date) else str(v)
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, columns: Sequence[str],
+                       values: Sequence) -> None:
     """Make ``path`` hold exactly ``rows`` for the partition values ``values``.
 
     ``rows`` must already be materialised (it may have been read from
     ``path``). Partitions among ``values`` that get no rows are removed; the
     store created them, so only its own files go.
     """
-    present = {r[0] for r in rows.select(column).distinct().collect()}
+    columns = list(columns)
+    present = {tuple(r) for r in rows.select(*columns).distinct().collect()}
     if store.table_exists(spark, path):
         for v in values:
-            if v not in present:
-                store.delete_own_folder(spark, f"{path}/{column}={value_text(v)}")
+            key = v if isinstance(v, tuple) else (v,)
+            if key not in present:
+                folder = "/".join(f"{c}={_part_text(x)}" for c, x in zip(columns, key))
+                store.delete_own_folder(spark, f"{path}/{folder}")
     if present:
-        (rows.repartitionByRange(column).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+        (rows.repartitionByRange(*columns).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+
 
+def _slices(rows: DataFrame) -> list[tuple[dt.date, int]]:
+    return [tuple(r) for r in rows.select("month", "bucket").distinct().collect()]
 
-def _date_text(d: dt.date) -> str:
-    return d.isoformat()
+
+def read_table(spark: SparkSession, store_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A monthly table of the store with the given schema (empty before the first batch)."""
+    path = f"{store_dir}/{name}"
+    if not store.table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def _merge_additive(spark: SparkSession, store_dir: str, name: str, spec: Additive,
+                    old_clean: DataFrame, new_clean: DataFrame, batch_id: str) -> None:
+    """Add the batch's signed changes to the months they touch."""
+    key, measures = list(spec.key), list(spec.measures)
+    added = spec.build(new_clean).select(*key, *measures)
+    removed = spec.build(old_clean).select(*key, *[(-F.col(m)).alias(m) for m in measures])
+    delta = added.unionByName(removed).checkpoint(eager=True)
+    months = sorted(r[0] for r in delta.select("month").distinct().collect())
+    if not months:
+        return
+    path = f"{store_dir}/{name}"
+    if store.table_exists(spark, path):
+        stored = spark.read.parquet(path).filter(F.col("month").isin(months))
+        done = {r[0] for r in stored.filter(F.col("_batch") == batch_id).select("month").distinct().collect()}
+        months = [m for m in months if m not in done]
+        if not months:
+            return
+        delta = delta.filter(F.col("month").isin(months))
+        current = stored.filter(F.col("month").isin(months)).select(*key, *measures)
+    else:
+        current = None
+    combined = delta if current is None else current.unionByName(delta)
+    types = {f.name: f.dataType for f in added.schema.fields}
+    totals = (combined.groupBy(*key).agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures])
+              .filter(F.col(spec.count) > 0)
+              .withColumn("_batch", F.lit(batch_id))
+              .checkpoint(eager=True))
+    replace_partitions(spark, totals, path, ["month"], months)
+
+
+def _rebuild(spark: SparkSession, store_dir: str, name: str, spec: Rebuilt,
+             sources: Mapping[str, Additive], months: Sequence[dt.date]) -> None:
+    source = sources[spec.source]
+    path = f"{store_dir}/{spec.source}"
+    if store.table_exists(spark, path):
+        rows = (spark.read.parquet(path).filter(F.col("month").isin(list(months)))
+                .select(*source.key, *source.measures))
+    else:
+        rows = None
+    if rows is None:
+        return
+    built = spec.build(rows).checkpoint(eager=True)
+    replace_partitions(spark, built, f"{store_dir}/{name}", ["month"], months)
+    counts = built.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
+    chosen = spark.createDataFrame([(m,) for m in months], "month date")
+    entries = (chosen.join(counts, "month", "left")
+               .select(F.lit(name).alias("kind"), "month", F.current_timestamp().alias("built_at"),
+                       F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
+    store.append_manifest(spark, f"{store_dir}/manifest", entries)
 
 
 def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id: str,
-                derived: Mapping[str, Derived] | None = None) -> list[dt.date]:
+                tables: Mapping[str, Additive | Rebuilt] | None = None) -> list[dt.date]:
     """Merge one arrival batch into the store; returns the months it touched.
 
     An incoming version replaces the stored one only when it arrived later.
     Touched months are those of every batch row's sale date and of every
     stored version it replaces.
     """
-    derived = dict(derived or {})
+    tables = dict(tables or {})
     if _is_committed(spark, store_dir, batch_id):
         return []
     batch = batch.checkpoint(eager=True)
 
-    incoming = winning_versions(batch).withColumn("bucket", _bucket())
+    incoming = winning_versions(batch).withColumn("bucket", _bucket(LATEST_BUCKETS))
     buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    stored = read_latest(spark, store_dir, buckets)
-    s = stored.select(*KEY, F.col("received_at").alias("_s_at"), F.col("verdict").alias("_s_verdict"),
-                      month_start("sale_date").alias("_s_month"))
-    compared = incoming.join(s, KEY, "left")
+    stored = read_latest(spark, store_dir, buckets).checkpoint(eager=True)
+    s = stored.select(*KEY, F.col("received_at").alias("_s_at"))
     wins = F.col("_s_at").isNull() | (F.col("received_at") > F.col("_s_at"))
-    changed = compared.filter(wins).checkpoint(eager=True)
+    changed = incoming.join(s, KEY, "left").filter(wins).drop("_s_at").checkpoint(eager=True)
+    replaced = stored.join(changed.select(*KEY), KEY, "left_semi")
 
     batch_months = batch.select(month_start("sale_date").alias("m")).filter(F.col("m").isNotNull())
-    old_months = changed.filter(F.col("_s_month").isNotNull()).select(F.col("_s_month").alias("m"))
+    old_months = replaced.select(month_start("sale_date").alias("m")).filter(F.col("m").isNotNull())
     months = sorted(r[0] for r in batch_months.union(old_months).distinct().collect())
 
     # 1. quarantine: rows without associate, and winning versions that fail a check
@@ -120,26 +236,33 @@ def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id:
                 .select(*schemas.RAW_COLUMNS, F.col("verdict").alias("reason")))
     store.write_quarantine(no_associate.unionByName(rejected), store_dir, batch_id)
 
-    # 2. clean months: drop replaced pairs, add kept winners
-    clean_path = f"{store_dir}/clean"
-    kept = normalise(changed.filter(F.col("verdict") == KEPT)).select(*schemas.CLEAN_COLUMNS)
-    if store.table_exists(spark, clean_path) and months:
-        current = store.read_clean(spark, store_dir).filter(F.col("month").isin(months))
-        current = current.join(changed.select(*KEY), KEY, "left_anti")
-        new_clean = current.unionByName(kept)
-    else:
-        new_clean = kept
-    replace_partitions(spark, new_clean.checkpoint(eager=True), clean_path, "month", months, _date_text)
-
-    # 3. latest versions of the touched buckets
-    keep_stored = read_latest(spark, store_dir, buckets).join(changed.select(*KEY), KEY, "left_anti")
+    # 2. clean slices: drop replaced pairs, add kept winners
+    def kept(df: DataFrame) -> DataFrame:
+        return (normalise(df.filter(F.col("verdict") == KEPT)).select(*schemas.CLEAN_COLUMNS)
+                .withColumn("bucket", _bucket(CLEAN_BUCKETS)))
+
+    new_clean, old_clean = kept(changed).checkpoint(eager=True), kept(replaced).checkpoint(eager=True)
+    slices = sorted(set(_slices(new_clean)) | set(_slices(old_clean)))
+    if slices:
+        current = (read_clean(spark, store_dir, slices).withColumn("bucket", _bucket(CLEAN_BUCKETS))
+                   .join(changed.select(*KEY), KEY, "left_anti"))
+        rows = current.unionByName(new_clean).checkpoint(eager=True)
+        replace_partitions(spark, rows, f"{store_dir}/clean", ["month", "bucket"], slices)
+
+    # 3. monthly tables: additive ones by signed changes, then rebuilt ones
+    additive = {n: t for n, t in tables.items() if isinstance(t, Additive)}
+    for name, spec in additive.items():
+        _merge_additive(spark, store_dir, name, spec, old_clean.drop("bucket"),
+                        new_clean.drop("bucket"), batch_id)
+    for name, spec in tables.items():
+        if isinstance(spec, Rebuilt) and months:
+            _rebuild(spark, store_dir, name, spec, additive, months)
+
+    # 4. latest versions of the touched buckets
+    keep_stored = stored.join(changed.select(*KEY), KEY, "left_anti")
     new_latest = (keep_stored.unionByName(changed.select(*schemas.RAW_COLUMNS, "verdict"))
-                  .withColumn("bucket", _bucket()).checkpoint(eager=True))
-    replace_partitions(spark, new_latest, f"{store_dir}/latest", "bucket", buckets)
-
-    # 4. derived monthly tables
-    if months:
-        rebuild_months(spark, store_dir, months, derived)
+                  .withColumn("bucket", _bucket(LATEST_BUCKETS)).checkpoint(eager=True))
+    replace_partitions(spark, new_latest, f"{store_dir}/latest", ["bucket"], buckets)
 
     # 5. commit
     entry = spark.createDataFrame([(batch_id, months)], "batch_id string, months array<date>")
@@ -147,37 +270,9 @@ def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id:
     return months
 
 
-def rebuild_months(spark: SparkSession, store_dir: str, months: Sequence[dt.date],
-                   derived: Mapping[str, Derived]) -> None:
-    """Recompute each derived table for the given months from the clean store."""
-    if not derived:
-        return
-    clean_path = f"{store_dir}/clean"
-    if store.table_exists(spark, clean_path):
-        clean = store.read_clean(spark, store_dir).filter(F.col("month").isin(list(months)))
-    else:
-        clean = spark.createDataFrame([], schemas.CLEAN_DEALS)
-    chosen = spark.createDataFrame([(m,) for m in months], "month date")
-    for name, build in derived.items():
-        rows = build(clean).checkpoint(eager=True)
-        replace_partitions(spark, rows, f"{store_dir}/{name}", "month", months, _date_text)
-        counts = rows.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
-        entries = (chosen.join(counts, "month", "left")
-                   .select(F.lit(name).alias("kind"), "month", F.current_timestamp().alias("built_at"),
-                           F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
-        store.append_manifest(spark, f"{store_dir}/manifest", entries)
-
-
-def read_derived(spark: SparkSession, store_dir: str, name: str, schema) -> DataFrame:
-    path = f"{store_dir}/{name}"
-    if not store.table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
-
-
 def merge_in_batches(spark: SparkSession, raw: DataFrame, store_dir: str,
                      cutoffs: Sequence[dt.datetime],
-                     derived: Mapping[str, Derived] | None = None) -> None:
+                     tables: Mapping[str, Additive | Rebuilt] | None = None) -> None:
     """Split the feed at ascending ``received_at`` cut-offs and merge the batches in order."""
     bounds = [None, *cutoffs, None]
     for i in range(len(bounds) - 1):
@@ -187,4 +282,4 @@ def merge_in_batches(spark: SparkSession, raw: DataFrame, store_dir: str,
             part = part.filter(F.col("received_at") > F.lit(lo).cast("timestamp"))
         if hi is not None:
             part = part.filter(F.col("received_at") <= F.lit(hi).cast("timestamp"))
-        merge_batch(spark, store_dir, part, f"batch-{i:05d}", derived)
+        merge_batch(spark, store_dir, part, f"batch-{i:05d}", tables)

@@ -19,7 +19,7 @@ from tallyboard.functions.text import short_label
 from tallyboard.operators import boards, daily, forecast, graph, ingest, insights, monthly, series
 from tallyboard.operators import roster as roster_ops
 from tallyboard.operators.ordering import number_rows
-from tallyboard.plans import deal_store, snapshots
+from tallyboard.plans import deal_store, live_tables, snapshots
 from tallyboard.session import run_folder
 from tallyboard.sources import store
 from tallyboard.streaming import deal_stream
@@ -460,10 +460,6 @@ def split_deal_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental and streaming
 
-CATEGORY_MTD_SCHEMA = "month date, associate_id string, category string, mtd decimal(18,2), n_rows bigint"
-PRODUCT_MTD_SCHEMA = "month date, associate_id string, product string, units bigint"
-
-
 def _even_cutoffs(raw: DataFrame, batches: int) -> list[dt.datetime]:
     lo, hi = raw.agg(F.min("received_at"), F.max("received_at")).first()
     if lo is None:
@@ -479,46 +475,41 @@ def upsert_deals(spark: SparkSession, tables_dir: str,
     cutoffs = _even_cutoffs(raw, 5) if cutoffs is None else cutoffs
     folder = run_folder(spark, "deal_store")
     deal_store.merge_in_batches(spark, raw, folder, cutoffs)
-    return store.read_clean(spark, folder)
+    return deal_store.read_clean(spark, folder)
 
 
-def _stream(spark: SparkSession, tables_dir: str, derived) -> str:
+def _stream(spark: SparkSession, tables_dir: str, tables) -> str:
     folder = run_folder(spark, "deal_store")
-    deal_stream.run_deal_stream(spark, table_path(tables_dir, "deals"), folder, derived)
+    deal_stream.run_deal_stream(spark, table_path(tables_dir, "deals"), folder, tables)
     return folder
 
 
 def stream_ingest_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = _stream(spark, tables_dir, None)
-    return store.read_clean(spark, folder)
+    return deal_store.read_clean(spark, folder)
 
 
 def stream_mtd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = _stream(spark, tables_dir, {"category_mtd": monthly.category_mtd})
-    return deal_store.read_derived(spark, folder, "category_mtd", _schema(CATEGORY_MTD_SCHEMA))
+    folder = _stream(spark, tables_dir, {"category_mtd": live_tables.CATEGORY_MTD})
+    return deal_store.read_table(spark, folder, "category_mtd", live_tables.CATEGORY_MTD_SCHEMA)
 
 
 def stream_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = _stream(spark, tables_dir, {"product_mtd": monthly.product_mtd})
-    return deal_store.read_derived(spark, folder, "product_mtd", _schema(PRODUCT_MTD_SCHEMA))
+    folder = _stream(spark, tables_dir, {"product_mtd": live_tables.PRODUCT_MTD})
+    return deal_store.read_table(spark, folder, "product_mtd", live_tables.PRODUCT_MTD_SCHEMA)
 
 
 def stream_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    roster = read_roster(spark, tables_dir)
-    folder = _stream(spark, tables_dir, {"calendar": lambda c: daily.build_calendar(c, roster)})
-    return deal_store.read_derived(spark, folder, "calendar", snapshots.CALENDAR_SCHEMA)
+    folder = _stream(spark, tables_dir, {"calendar": live_tables.CALENDAR_GRID})
+    grid = deal_store.read_table(spark, folder, "calendar", live_tables.CALENDAR_GRID_SCHEMA)
+    return daily.with_names(grid, read_roster(spark, tables_dir))
 
 
 def stream_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     roster, teams = read_roster(spark, tables_dir), read_teams(spark, tables_dir)
-    folder = _stream(spark, tables_dir,
-                     {"performance": lambda c: monthly.build_performance(c, roster, teams)})
-    return deal_store.read_derived(spark, folder, "performance", snapshots.PERFORMANCE_SCHEMA)
-
-
-def _schema(ddl: str):
-    from pyspark.sql.types import _parse_datatype_string
-    return _parse_datatype_string(ddl)
+    folder = _stream(spark, tables_dir, {"facts": live_tables.CATEGORY_FACTS,
+                                         "performance": live_tables.performance(roster, teams)})
+    return deal_store.read_table(spark, folder, "performance", snapshots.PERFORMANCE_SCHEMA)
 
 
 def split_deal_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

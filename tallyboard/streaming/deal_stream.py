@@ -4,8 +4,9 @@ The feed is read as a file stream with the declared schema. Every
 micro-batch is merged into an incremental deal store (see
 ``tallyboard.plans.deal_store``) by ``foreachBatch``: late rows and
 corrections replace older versions, reversals remove pairs, and each
-derived monthly table (category totals, calendar, product counts,
-performance) is rebuilt for exactly the months the batch touched. The
+monthly table (category totals, calendar, product counts) takes the signed
+changes of the batch, while the ranked performance relation is rebuilt for
+exactly the months the batch touched. The
 stream's checkpoint records which batches ran; a batch replayed after a
 stop carries the same id and is either skipped or merged to the same result.
 """
@@ -18,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard import schemas
-from tallyboard.plans.deal_store import Derived, merge_batch
+from tallyboard.plans.deal_store import Additive, Rebuilt, merge_batch
 
 
 def deal_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def run_deal_stream(spark: SparkSession, source: str, store_dir: str,
-                    derived: Mapping[str, Derived] | None = None,
+                    tables: Mapping[str, Additive | Rebuilt] | None = None,
                     checkpoint: str | None = None, max_files_per_trigger: int | None = None,
                     processing_time: str | None = None):
     """Merge the feed into the store until it is drained (or keep running on a timer).
@@ -52,7 +53,7 @@ def run_deal_stream(spark: SparkSession, source: str, store_dir: str,
     stream = deal_stream(spark, source, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, store_dir, batch, f"stream-{batch_id:010d}", derived)
+        merge_batch(batch.sparkSession, store_dir, batch, f"stream-{batch_id:010d}", tables)
 
     writer = (stream.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint or f"{store_dir}/_checkpoint"))

@@ -1,5 +1,6 @@
 """Batch merges and the deal stream end where a full ingest ends."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 import support as S
 from tallyboard.operators import daily, ingest, monthly
-from tallyboard.plans import deal_store, snapshots
+from tallyboard.plans import deal_store, live_tables, snapshots
 from tallyboard.sources import store
-from tallyboard.sources.tables import read_deals, read_roster
+from tallyboard.sources.tables import read_deals, read_roster, read_teams
 from tallyboard.streaming.deal_stream import run_deal_stream
 
 
@@ -21,18 +22,36 @@ def raw(spark):
 
 def _cutoffs(raw, n):
     qs = raw.select(F.unix_micros("received_at").alias("u")).approxQuantile("u", [i / n for i in range(1, n)], 0)
-    import datetime as dt
     return [dt.datetime.fromtimestamp(q / 1e6, tz=dt.timezone.utc) for q in qs]
 
 
+def _split(raw, n):
+    cuts = [None, *_cutoffs(raw, n), None]
+    parts = []
+    for i in range(n):
+        part = raw
+        if cuts[i] is not None:
+            part = part.filter(F.col("received_at") > F.lit(cuts[i]))
+        if cuts[i + 1] is not None:
+            part = part.filter(F.col("received_at") <= F.lit(cuts[i + 1]))
+        parts.append(part)
+    return parts
+
+
 def test_batches_end_like_a_full_ingest(spark, raw):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = S.data_dir("sf0.001")
+    roster, teams = read_roster(spark, tables), read_teams(spark, tables)
     deal_store.merge_in_batches(spark, raw, folder, _cutoffs(raw, 4),
-                                {"category_mtd": monthly.category_mtd})
-    assert S.spark_bag(store.read_clean(spark, folder)) == S.spark_bag(ingest.clean_deals(raw))
-    got = deal_store.read_derived(spark, folder, "category_mtd",
-                                  monthly.category_mtd(ingest.clean_deals(raw)).schema)
-    assert S.spark_bag(got) == S.spark_bag(monthly.category_mtd(ingest.clean_deals(raw)))
+                                {"category_mtd": live_tables.CATEGORY_MTD,
+                                 "facts": live_tables.CATEGORY_FACTS,
+                                 "performance": live_tables.performance(roster, teams)})
+    clean = ingest.clean_deals(raw)
+    assert S.spark_bag(deal_store.read_clean(spark, folder)) == S.spark_bag(clean)
+    got = deal_store.read_table(spark, folder, "category_mtd", live_tables.CATEGORY_MTD_SCHEMA)
+    assert S.spark_bag(got) == S.spark_bag(monthly.category_mtd(clean))
+    perf = deal_store.read_table(spark, folder, "performance", snapshots.PERFORMANCE_SCHEMA)
+    assert S.spark_bag(perf) == S.spark_bag(monthly.build_performance(clean, roster, teams))
     quarantined = store.read_quarantine(spark, folder).drop("batch")
     assert S.spark_bag(quarantined) == S.spark_bag(ingest.quarantined_deals(raw))
     touched = deal_store.committed_batches(spark, folder).collect()
@@ -41,45 +60,40 @@ def test_batches_end_like_a_full_ingest(spark, raw):
 
 def test_rerunning_a_batch_changes_nothing(spark, raw):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    cut = _cutoffs(raw, 2)[0]
-    first = raw.filter(F.col("received_at") <= F.lit(cut))
-    deal_store.merge_batch(spark, folder, first, "a")
-    before = S.spark_bag(store.read_clean(spark, folder))
-    assert deal_store.merge_batch(spark, folder, first, "a") == []
+    first, second = _split(raw, 2)
+    tables = {"category_mtd": live_tables.CATEGORY_MTD}
+    deal_store.merge_batch(spark, folder, first, "a", tables)
+    deal_store.merge_batch(spark, folder, second, "b", tables)
+    clean_before = S.spark_bag(deal_store.read_clean(spark, folder))
+    mtd_before = S.spark_bag(deal_store.read_table(spark, folder, "category_mtd",
+                                                   live_tables.CATEGORY_MTD_SCHEMA))
+    assert deal_store.merge_batch(spark, folder, second, "b", tables) == []
     # the same rows merged again as if the batch entry had been lost
-    deal_store.merge_batch(spark, folder, first, "a-again")
-    assert S.spark_bag(store.read_clean(spark, folder)) == before
+    deal_store.merge_batch(spark, folder, second, "b-again", tables)
+    assert S.spark_bag(deal_store.read_clean(spark, folder)) == clean_before
+    assert S.spark_bag(deal_store.read_table(spark, folder, "category_mtd",
+                                             live_tables.CATEGORY_MTD_SCHEMA)) == mtd_before
 
 
 def test_stream_with_restart_equals_batch(spark, raw):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     feed, folder = os.path.join(work, "feed"), os.path.join(work, "store")
-    cuts = [None, *_cutoffs(raw, 4), None]
-    parts = []
-    for i in range(4):
-        part = raw
-        if cuts[i] is not None:
-            part = part.filter(F.col("received_at") > F.lit(cuts[i]))
-        if cuts[i + 1] is not None:
-            part = part.filter(F.col("received_at") <= F.lit(cuts[i + 1]))
-        parts.append(part)
-    roster = read_roster(spark, S.data_dir("sf0.001"))
-    derived = {"category_mtd": monthly.category_mtd,
-               "product_mtd": monthly.product_mtd,
-               "calendar": lambda c: daily.build_calendar(c, roster)}
+    parts = _split(raw, 4)
+    tables = {"category_mtd": live_tables.CATEGORY_MTD,
+              "product_mtd": live_tables.PRODUCT_MTD,
+              "calendar": live_tables.CALENDAR_GRID}
     for i in range(2):
         parts[i].coalesce(1).write.mode("append").parquet(feed)
-    run_deal_stream(spark, feed, folder, derived, max_files_per_trigger=1)
+    run_deal_stream(spark, feed, folder, tables, max_files_per_trigger=1)
     for i in range(2, 4):
         parts[i].coalesce(1).write.mode("append").parquet(feed)
-    run_deal_stream(spark, feed, folder, derived, max_files_per_trigger=1)
+    run_deal_stream(spark, feed, folder, tables, max_files_per_trigger=1)
     clean = ingest.clean_deals(raw)
-    assert S.spark_bag(store.read_clean(spark, folder)) == S.spark_bag(clean)
+    assert S.spark_bag(deal_store.read_clean(spark, folder)) == S.spark_bag(clean)
     assert deal_store.committed_batches(spark, folder).count() == 4
-    cat = monthly.category_mtd(clean)
-    assert S.spark_bag(deal_store.read_derived(spark, folder, "category_mtd", cat.schema)) == S.spark_bag(cat)
-    prod = monthly.product_mtd(clean)
-    assert S.spark_bag(deal_store.read_derived(spark, folder, "product_mtd", prod.schema)) == S.spark_bag(prod)
-    cal = daily.build_calendar(clean, roster)
-    got = deal_store.read_derived(spark, folder, "calendar", snapshots.CALENDAR_SCHEMA)
-    assert S.spark_bag(got) == S.spark_bag(cal)
+    cat = deal_store.read_table(spark, folder, "category_mtd", live_tables.CATEGORY_MTD_SCHEMA)
+    assert S.spark_bag(cat) == S.spark_bag(monthly.category_mtd(clean))
+    prod = deal_store.read_table(spark, folder, "product_mtd", live_tables.PRODUCT_MTD_SCHEMA)
+    assert S.spark_bag(prod) == S.spark_bag(monthly.product_mtd(clean))
+    grid = deal_store.read_table(spark, folder, "calendar", live_tables.CALENDAR_GRID_SCHEMA)
+    assert S.spark_bag(grid) == S.spark_bag(daily.calendar_grid(clean))
