@@ -260,6 +260,15 @@ def _team_requests(spark: SparkSession, tables_dir: str):
     return resolved, boards.with_slots(placed, _team_slots(spark, tables_dir))
 
 
+def all_make_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The make board of every month in one run, stored by month."""
+    out = series.make_board(_performance(spark, tables_dir), read_slot_map(spark, tables_dir))
+    folder = run_folder(spark, "boards")
+    store.by_month(out, "pos").write.mode("overwrite").partitionBy("month").parquet(f"{folder}/make")
+    return spark.read.parquet(f"{folder}/make").select(
+        "month", "pos", "associate_id", "label", "category", "slot", "y")
+
+
 def series_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     resolved, placed = _team_requests(spark, tables_dir)
     return series.series_points(placed, resolved)

@@ -195,3 +195,12 @@ def test_series_follow_team_board_rows(spark, medium):
         mine = [x for x in per_request[r.request_id] if x.associate_id == r.associate_id]
         assert r.stacked == sum((x.mtd for x in mine if x.slot is not None), D0)
         assert r.gap == r.personal_total - r.stacked
+
+
+def test_all_make_boards_hold_each_month_board(spark, small):
+    tables = small[0]
+    latest = jobs.make_board(spark, tables)
+    month = latest.first().month
+    every = jobs.all_make_boards(spark, tables)
+    assert S.spark_bag(every.filter(F.col("month") == month)) == S.spark_bag(latest)
+    assert every.select("month").distinct().count() > 1
