@@ -15,7 +15,7 @@ from tallyboard.functions.dates import utc_date
 from tallyboard.functions.measures import units
 from tallyboard.operators.boards import normalize_requests
 from tallyboard.operators.monthly import (
-    category_facts, personal_totals, product_mtd, team_ranks, totals_from_facts, with_category,
+    category_facts, personal_totals, product_mtd, totals_from_facts, with_category,
 )
 from tallyboard.operators.ordering import null_safe_join
 from tallyboard.operators.roster import roster_teams, team_names
@@ -201,9 +201,8 @@ def board_demand(requests: DataFrame) -> DataFrame:
                  F.min("asked_at").alias("first_asked"), F.max("asked_at").alias("last_asked")))
 
 
-def associate_career(clean: DataFrame, roster: DataFrame) -> DataFrame:
-    """Lifetime summary per associate: months active, credit, best month and best rank."""
-    ranks = team_ranks(clean, roster)
+def associate_career(ranks: DataFrame) -> DataFrame:
+    """Lifetime summary per associate from monthly team ranks: months active, credit, best month and rank."""
     return ranks.groupBy("associate_id").agg(
         F.count(F.lit(1)).alias("months_active"),
         units(F.sum("personal_total")).alias("total_credit"),
@@ -237,9 +236,9 @@ def late_deals_report(clean: DataFrame) -> DataFrame:
         F.max(F.when(is_late, F.col("_days"))).cast("int").alias("max_days_late"))
 
 
-def rank_movement(clean: DataFrame, roster: DataFrame) -> DataFrame:
+def rank_movement(ranks: DataFrame) -> DataFrame:
     """Change of each associate's overall team rank against the previous calendar month."""
-    ranks = team_ranks(clean, roster).select("month", "associate_id", "team_code", "rank_all")
+    ranks = ranks.select("month", "associate_id", "team_code", "rank_all")
     prev = ranks.select(F.add_months("month", 1).alias("month"), "associate_id",
                         F.col("rank_all").alias("prev_rank_all"))
     out = ranks.join(prev, ["month", "associate_id"], "left")

@@ -1,9 +1,11 @@
 """One job per report: each takes a session and the folder holding the input
 tables, and returns the report as a DataFrame.
 
-Jobs that keep state (the clean store, snapshots, manifests, exported
-series) write it to a fresh run folder inside the shared folder named by
-``spark.checkpoint.dir`` and return what they stored.
+The clean deal store and the monthly snapshots of a set of input files are
+built once and stored in the shared folder named by ``spark.checkpoint.dir``
+(keyed by a fingerprint of the input files); reports read them from there.
+Jobs that keep their own state (refreshed snapshots, merged batches, streams,
+exported series) write to a fresh run folder inside the same shared folder.
 """
 
 from __future__ import annotations
@@ -28,30 +30,46 @@ from tallyboard.sources.tables import (
 )
 
 
+def _inputs(tables_dir: str, *names: str) -> list[str]:
+    return [table_path(tables_dir, n) for n in names]
+
+
+def _clean_store(spark: SparkSession, tables_dir: str) -> str:
+    """The clean deal store (and its quarantine) of this feed, ingested once."""
+    return store.materialised(
+        spark, "ingest", _inputs(tables_dir, "deals"),
+        lambda folder: store.write_ingest(read_deals(spark, tables_dir), folder))
+
+
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.clean_deals(read_deals(spark, tables_dir))
+    """Clean deals, read from the stored clean table of this feed."""
+    return store.read_clean(spark, _clean_store(spark, tables_dir))
+
+
+def _snapshot_store(spark: SparkSession, tables_dir: str, kind: str) -> str:
+    """The stored monthly snapshot of one kind for these inputs, built once with its manifest."""
+    inputs = ("deals", "roster", "teams") if kind == "performance" else ("deals", "roster")
+    return store.materialised(
+        spark, f"snapshot-{kind}", _inputs(tables_dir, *inputs),
+        lambda folder: snapshots.build_all(spark, _clean(spark, tables_dir), read_roster(spark, tables_dir),
+                                           read_teams(spark, tables_dir), folder, kinds=(kind,)))
 
 
 def _performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The performance relation, materialised once: boards read it several times."""
-    return monthly.build_performance(_clean(spark, tables_dir), read_roster(spark, tables_dir),
-                                     read_teams(spark, tables_dir)).checkpoint(eager=True)
+    """The performance relation, read from its stored monthly snapshot."""
+    return snapshots.read_performance(spark, _snapshot_store(spark, tables_dir, "performance"))
 
 
 # ---------------------------------------------------------------- ingestion
 
 def ingest_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate, normalise and de-duplicate the feed into the clean store."""
-    folder = run_folder(spark, "ingest")
-    store.write_ingest(read_deals(spark, tables_dir), folder)
-    return store.read_clean(spark, folder)
+    return _clean(spark, tables_dir)
 
 
 def quarantine_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows rejected by ingestion, each with the first failing check."""
-    folder = run_folder(spark, "ingest")
-    store.write_ingest(read_deals(spark, tables_dir), folder)
-    return store.read_quarantine(spark, folder).drop("batch")
+    return store.read_quarantine(spark, _clean_store(spark, tables_dir)).drop("batch")
 
 
 def deal_corrections_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,8 +94,16 @@ def personal_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.personal_totals(_clean(spark, tables_dir))
 
 
+def _ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team ranks per associate and month, as stored on every row of the performance snapshot."""
+    return (_performance(spark, tables_dir)
+            .select("month", "associate_id", "team_code", "personal_total",
+                    "rank_all", "rank_new", "rank_used")
+            .dropDuplicates(["month", "associate_id"]))
+
+
 def team_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly.team_ranks(_clean(spark, tables_dir), read_roster(spark, tables_dir))
+    return _ranks(spark, tables_dir)
 
 
 def enrich_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,18 +126,12 @@ def roster_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly performance relation, written by month with a manifest entry per month."""
-    folder = run_folder(spark, "snapshots")
-    snapshots.build_all(spark, _clean(spark, tables_dir), read_roster(spark, tables_dir),
-                        read_teams(spark, tables_dir), folder, kinds=("performance",))
-    return snapshots.read_performance(spark, folder)
+    return _performance(spark, tables_dir)
 
 
 def build_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly day-by-day calendar, written by month with a manifest entry per month."""
-    folder = run_folder(spark, "snapshots")
-    snapshots.build_all(spark, _clean(spark, tables_dir), read_roster(spark, tables_dir),
-                        read_teams(spark, tables_dir), folder, kinds=("calendar",))
-    return snapshots.read_calendar(spark, folder)
+    return snapshots.read_calendar(spark, _snapshot_store(spark, tables_dir, "calendar"))
 
 
 def densify_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,14 +187,6 @@ def board_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return boards.board_headers(resolved, boards.requested_boards(resolved, status))
 
 
-def _stored_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the performance snapshot and read it back from the store."""
-    folder = run_folder(spark, "snapshots")
-    snapshots.build_all(spark, _clean(spark, tables_dir), read_roster(spark, tables_dir),
-                        read_teams(spark, tables_dir), folder, kinds=("performance",))
-    return snapshots.read_performance(spark, folder)
-
-
 def _requested(spark: SparkSession, tables_dir: str, kind: str, perf: DataFrame | None = None):
     """Requests of one board kind, resolved, and the rows of the boards they show (each once)."""
     status, resolved = _board_context(spark, tables_dir, kinds=[kind], perf=perf)
@@ -187,7 +199,7 @@ def _team_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every team board request served from the stored performance snapshot."""
-    resolved, placed = _requested(spark, tables_dir, "team", _stored_performance(spark, tables_dir))
+    resolved, placed = _requested(spark, tables_dir, "team")
     return boards.team_board(resolved, placed, _team_slots(spark, tables_dir))
 
 
@@ -311,7 +323,7 @@ def export_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- calendar
 
 def _calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily.build_calendar(_clean(spark, tables_dir), read_roster(spark, tables_dir))
+    return snapshots.read_calendar(spark, _snapshot_store(spark, tables_dir, "calendar"))
 
 
 def calendar_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,12 +368,9 @@ def month_snapshot(spark: SparkSession, tables_dir: str, date: dt.date | None =
 
     Only that month's partition of the snapshot is read.
     """
-    clean = _clean(spark, tables_dir)
     if date is None:
-        date = _latest(clean, "sale_date")
-    folder = run_folder(spark, "snapshots")
-    snapshots.build_all(spark, clean, read_roster(spark, tables_dir), read_teams(spark, tables_dir),
-                        folder, kinds=("performance",))
+        date = _latest(_clean(spark, tables_dir), "sale_date")
+    folder = _snapshot_store(spark, tables_dir, "performance")
     return snapshots.read_performance(spark, folder, [date.replace(day=1)])
 
 
@@ -444,7 +453,7 @@ def board_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def associate_career(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.associate_career(_clean(spark, tables_dir), read_roster(spark, tables_dir))
+    return insights.associate_career(_ranks(spark, tables_dir))
 
 
 def tenure_ramp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -456,7 +465,7 @@ def late_deals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.rank_movement(_clean(spark, tables_dir), read_roster(spark, tables_dir))
+    return insights.rank_movement(_ranks(spark, tables_dir))
 
 
 def make_mix_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:

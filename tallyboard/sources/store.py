@@ -8,7 +8,8 @@ quarantine). Monthly refreshes overwrite only the partitions they rebuild
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+import hashlib
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyboard import schemas
 from tallyboard.operators.ingest import clean_from_winners, rejected_from_winners, winning_versions
+from tallyboard.session import shared_folder
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -25,6 +27,50 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Digest of the files under ``paths``: their names, sizes and modification times.
+
+    Only the file listing is read, never the data.
+    """
+    digest = hashlib.sha256()
+    for path in paths:
+        hpath, fs = _fs(spark, path)
+        entries = []
+        if fs.exists(hpath):
+            files = fs.listFiles(hpath, True)
+            while files.hasNext():
+                status = files.next()
+                entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        else:
+            entries.append((path, -1, -1))
+        for entry in sorted(entries):
+            digest.update(repr(entry).encode())
+    return digest.hexdigest()[:32]
+
+
+def materialised(spark: SparkSession, kind: str, inputs: Sequence[str],
+                 build: Callable[[str], None]) -> str:
+    """Folder of a stored table derived from ``inputs``, built on first use.
+
+    The folder is named by a fingerprint of the input files, so a changed
+    input gets a new build while every report over the same inputs reads
+    the one already stored. A ``_READY`` marker is written after the build;
+    a build stopped half way is redone (its writes are overwrites).
+    """
+    folder = f"{shared_folder(spark)}/tallyboard/stores/{kind}-{fingerprint(spark, inputs)}"
+    marker, fs = _fs(spark, f"{folder}/_READY")
+    if not fs.exists(marker):
+        build(folder)
+        fs.create(marker, True).close()
+    return folder
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a stored table has been written at ``path``."""
     return _exists(spark, path)
