@@ -43,10 +43,17 @@ from tallyboard.operators.ingest import (
 )
 from tallyboard.sources import store
 
-# Buckets of the latest-version table, and of each month of the clean table
-# (hash of deal_id).
+# Buckets of the latest-version table (hash of deal_id).
 LATEST_BUCKETS = 64
-CLEAN_BUCKETS = 16
+
+# Default number of deal buckets per month of the clean table; a store keeps
+# the number it was created with (recorded in ``layout/``).
+CLEAN_BUCKETS = 8
+
+# Feed bytes per (month, bucket) slice aimed at when sizing a new store.
+SLICE_BYTES = 256 * 1024 * 1024
+ASSUMED_MONTHS = 100
+MAX_CLEAN_BUCKETS = 1024
 
 CLEAN_STORED = StructType(list(schemas.CLEAN_DEALS.fields) + [StructField("bucket", IntegerType())])
 
@@ -76,6 +83,23 @@ def _bucket(n: int) -> F.Column:
     return F.pmod(F.xxhash64("deal_id"), F.lit(n)).cast("int")
 
 
+def suggest_clean_buckets(spark: SparkSession, feed: str) -> int:
+    """Buckets per month so that a month's slice of the feed is about ``SLICE_BYTES``."""
+    hpath, fs = store._fs(spark, feed)
+    size = fs.getContentSummary(hpath).getLength() if fs.exists(hpath) else 0
+    return max(1, min(MAX_CLEAN_BUCKETS, -(-size // (SLICE_BYTES * ASSUMED_MONTHS))))
+
+
+def clean_buckets(spark: SparkSession, store_dir: str, wanted: int | None = None) -> int:
+    """The store's deal buckets per month, recorded when the store is created."""
+    path = f"{store_dir}/layout"
+    if store.table_exists(spark, path):
+        return int(spark.read.parquet(path).first()["clean_buckets"])
+    n = int(wanted or CLEAN_BUCKETS)
+    spark.createDataFrame([(n,)], "clean_buckets int").write.mode("overwrite").parquet(path)
+    return n
+
+
 def committed_batches(spark: SparkSession, store_dir: str) -> DataFrame:
     path = f"{store_dir}/batches"
     if not store.table_exists(spark, path):
@@ -205,21 +229,23 @@ def _rebuild(spark: SparkSession, store_dir: str, name: str, spec: Rebuilt,
 
 
 def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id: str,
-                tables: Mapping[str, Additive | Rebuilt] | None = None) -> list[dt.date]:
+                tables: Mapping[str, Additive | Rebuilt] | None = None,
+                buckets_per_month: int | None = None) -> list[dt.date]:
     """Merge one arrival batch into the store; returns the months it touched.
 
     An incoming version replaces the stored one only when it arrived later.
     Touched months are those of every batch row's sale date and of every
-    stored version it replaces.
+    stored version it replaces. ``buckets_per_month`` sizes the clean table
+    of a new store; an existing store keeps its own.
     """
     tables = dict(tables or {})
     if _is_committed(spark, store_dir, batch_id):
         return []
-    batch = batch.checkpoint(eager=True)
+    n_clean = clean_buckets(spark, store_dir, buckets_per_month)
 
     incoming = winning_versions(batch).withColumn("bucket", _bucket(LATEST_BUCKETS))
     buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    stored = read_latest(spark, store_dir, buckets).checkpoint(eager=True)
+    stored = read_latest(spark, store_dir, buckets)
     s = stored.select(*KEY, F.col("received_at").alias("_s_at"))
     wins = F.col("_s_at").isNull() | (F.col("received_at") > F.col("_s_at"))
     changed = incoming.join(s, KEY, "left").filter(wins).drop("_s_at").checkpoint(eager=True)
@@ -239,12 +265,12 @@ def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id:
     # 2. clean slices: drop replaced pairs, add kept winners
     def kept(df: DataFrame) -> DataFrame:
         return (normalise(df.filter(F.col("verdict") == KEPT)).select(*schemas.CLEAN_COLUMNS)
-                .withColumn("bucket", _bucket(CLEAN_BUCKETS)))
+                .withColumn("bucket", _bucket(n_clean)))
 
     new_clean, old_clean = kept(changed).checkpoint(eager=True), kept(replaced).checkpoint(eager=True)
     slices = sorted(set(_slices(new_clean)) | set(_slices(old_clean)))
     if slices:
-        current = (read_clean(spark, store_dir, slices).withColumn("bucket", _bucket(CLEAN_BUCKETS))
+        current = (read_clean(spark, store_dir, slices).withColumn("bucket", _bucket(n_clean))
                    .join(changed.select(*KEY), KEY, "left_anti"))
         rows = current.unionByName(new_clean).checkpoint(eager=True)
         replace_partitions(spark, rows, f"{store_dir}/clean", ["month", "bucket"], slices)
@@ -272,7 +298,8 @@ def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id:
 
 def merge_in_batches(spark: SparkSession, raw: DataFrame, store_dir: str,
                      cutoffs: Sequence[dt.datetime],
-                     tables: Mapping[str, Additive | Rebuilt] | None = None) -> None:
+                     tables: Mapping[str, Additive | Rebuilt] | None = None,
+                     buckets_per_month: int | None = None) -> None:
     """Split the feed at ascending ``received_at`` cut-offs and merge the batches in order."""
     bounds = [None, *cutoffs, None]
     for i in range(len(bounds) - 1):
@@ -282,4 +309,4 @@ def merge_in_batches(spark: SparkSession, raw: DataFrame, store_dir: str,
             part = part.filter(F.col("received_at") > F.lit(lo).cast("timestamp"))
         if hi is not None:
             part = part.filter(F.col("received_at") <= F.lit(hi).cast("timestamp"))
-        merge_batch(spark, store_dir, part, f"batch-{i:05d}", tables)
+        merge_batch(spark, store_dir, part, f"batch-{i:05d}", tables, buckets_per_month)

@@ -492,13 +492,16 @@ def upsert_deals(spark: SparkSession, tables_dir: str,
     raw = read_deals(spark, tables_dir)
     cutoffs = _even_cutoffs(raw, 5) if cutoffs is None else cutoffs
     folder = run_folder(spark, "deal_store")
-    deal_store.merge_in_batches(spark, raw, folder, cutoffs)
+    buckets = deal_store.suggest_clean_buckets(spark, table_path(tables_dir, "deals"))
+    deal_store.merge_in_batches(spark, raw, folder, cutoffs, buckets_per_month=buckets)
     return deal_store.read_clean(spark, folder)
 
 
 def _stream(spark: SparkSession, tables_dir: str, tables) -> str:
     folder = run_folder(spark, "deal_store")
-    deal_stream.run_deal_stream(spark, table_path(tables_dir, "deals"), folder, tables)
+    feed = table_path(tables_dir, "deals")
+    deal_stream.run_deal_stream(spark, feed, folder, tables,
+                                buckets_per_month=deal_store.suggest_clean_buckets(spark, feed))
     return folder
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,14 +61,18 @@ def materialised(spark: SparkSession, kind: str, inputs: Sequence[str],
 
     The folder is named by a fingerprint of the input files, so a changed
     input gets a new build while every report over the same inputs reads
-    the one already stored. A ``_READY`` marker is written after the build;
-    a build stopped half way is redone (its writes are overwrites).
+    the one already stored. A build goes to a private folder that is renamed
+    into place when complete, so readers never see half a build and two
+    concurrent builders cannot mix their files.
     """
     folder = f"{shared_folder(spark)}/tallyboard/stores/{kind}-{fingerprint(spark, inputs)}"
-    marker, fs = _fs(spark, f"{folder}/_READY")
-    if not fs.exists(marker):
-        build(folder)
-        fs.create(marker, True).close()
+    final, fs = _fs(spark, folder)
+    if not fs.exists(final):
+        staging = f"{folder}.build-{uuid.uuid4().hex}"
+        build(staging)
+        moved = fs.rename(_fs(spark, staging)[0], final)
+        if not moved or fs.exists(_fs(spark, staging)[0]):
+            delete_own_folder(spark, staging)
     return folder
 
 

@@ -44,7 +44,7 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 def run_deal_stream(spark: SparkSession, source: str, store_dir: str,
                     tables: Mapping[str, Additive | Rebuilt] | None = None,
                     checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                    processing_time: str | None = None):
+                    processing_time: str | None = None, buckets_per_month: int | None = None):
     """Merge the feed into the store until it is drained (or keep running on a timer).
 
     Without ``processing_time`` the query processes everything available
@@ -53,7 +53,8 @@ def run_deal_stream(spark: SparkSession, source: str, store_dir: str,
     stream = deal_stream(spark, source, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, store_dir, batch, f"stream-{batch_id:010d}", tables)
+        merge_batch(batch.sparkSession, store_dir, batch, f"stream-{batch_id:010d}", tables,
+                    buckets_per_month)
 
     writer = (stream.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint or f"{store_dir}/_checkpoint"))
