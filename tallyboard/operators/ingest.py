@@ -2,7 +2,7 @@
 
 A *version* is a distinct raw row of one ``(deal_id, associate_id)`` pair.
 The version with the latest ``received_at`` wins; exact repeats collapse
-into one version. The winner then gets a verdict:
+into one version. The winner then gets an outcome:
 
 * ``reversed``: negative credit, the pair is dropped;
 * a rejection reason (checked in order) sends it to quarantine;
@@ -33,9 +33,9 @@ REVERSED = "reversed"
 MISSING_ASSOCIATE = "missing_associate"
 
 
-def verdict(credit="credit", sale_date="sale_date", location="location",
+def outcome(credit="credit", sale_date="sale_date", location="location",
             is_used="is_used") -> Column:
-    """Verdict of a winning version, first matching rule first."""
+    """Outcome of a winning version: the first matching rule decides."""
     c = F.col(credit)
     return (F.when(c < 0, F.lit(REVERSED))
             .when(F.col(sale_date).isNull(), F.lit("missing_date"))
@@ -54,7 +54,7 @@ def clean_products(products="products") -> Column:
 
 
 def winning_versions(raw: DataFrame, with_remarks: bool = True) -> DataFrame:
-    """The latest version of every pair with an associate, raw columns plus ``verdict``.
+    """The latest version of every pair with an associate, raw columns plus ``outcome``.
 
     Without ``with_remarks`` the free-text remarks are neither read nor
     carried (they take no part in validation or in the clean row); versions
@@ -67,7 +67,7 @@ def winning_versions(raw: DataFrame, with_remarks: bool = True) -> DataFrame:
     columns = RAW_COLUMNS if with_remarks else [c for c in RAW_COLUMNS if c != "remarks"]
     return (best.select(*KEY, *[F.col("_v")[c].alias(c) for c in order])
             .select(*columns)
-            .withColumn("verdict", verdict()))
+            .withColumn("outcome", outcome()))
 
 
 def normalise(winners: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def normalise(winners: DataFrame) -> DataFrame:
 
 
 def clean_from_winners(winners: DataFrame) -> DataFrame:
-    return normalise(winners.filter(F.col("verdict") == KEPT)).select(*CLEAN_COLUMNS)
+    return normalise(winners.filter(F.col("outcome") == KEPT)).select(*CLEAN_COLUMNS)
 
 
 def rejected_from_winners(raw: DataFrame, winners: DataFrame) -> DataFrame:
@@ -92,8 +92,8 @@ def rejected_from_winners(raw: DataFrame, winners: DataFrame) -> DataFrame:
     no_associate = (raw.filter(F.col("associate_id").isNull())
                     .dropDuplicates()
                     .withColumn("reason", F.lit(MISSING_ASSOCIATE)))
-    rejected = (winners.filter(~F.col("verdict").isin(KEPT, REVERSED))
-                .withColumnRenamed("verdict", "reason"))
+    rejected = (winners.filter(~F.col("outcome").isin(KEPT, REVERSED))
+                .withColumnRenamed("outcome", "reason"))
     return no_associate.unionByName(rejected).select(*RAW_COLUMNS, "reason")
 
 
@@ -169,7 +169,7 @@ def feed_health(raw: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("superseded")))
     rejected = (rejected_from_winners(raw, winners)
                 .groupBy(day.alias("received_date")).agg(F.count(F.lit(1)).alias("rejected")))
-    reversed_ = (winners.filter(F.col("verdict") == REVERSED)
+    reversed_ = (winners.filter(F.col("outcome") == REVERSED)
                  .groupBy(day.alias("received_date")).agg(F.count(F.lit(1)).alias("reversed")))
     out = (received.join(distinct_per_day, "received_date", "left")
            .join(superseded, "received_date", "left")

@@ -3,7 +3,7 @@
 Layout of a store folder:
 
 * ``latest/``     the latest raw version of every (deal_id, associate_id)
-                  with its verdict, bucketed by deal id. Reversed and
+                  with its outcome, bucketed by deal id. Reversed and
                   rejected winners stay here, so an older arrival can never
                   bring a pair back.
 * ``clean/``      kept rows, partitioned by month and a hash bucket of the
@@ -113,9 +113,9 @@ def _is_committed(spark: SparkSession, store_dir: str, batch_id: str) -> bool:
 
 def read_latest(spark: SparkSession, store_dir: str, buckets: Sequence[int] | None = None) -> DataFrame:
     path = f"{store_dir}/latest"
-    cols = schemas.RAW_COLUMNS + ["verdict"]
+    cols = schemas.RAW_COLUMNS + ["outcome"]
     if not store.table_exists(spark, path):
-        empty = spark.createDataFrame([], schemas.DEALS).withColumn("verdict", F.lit(None).cast("string"))
+        empty = spark.createDataFrame([], schemas.DEALS).withColumn("outcome", F.lit(None).cast("string"))
         return empty.select(*cols)
     df = spark.read.parquet(path)
     if buckets is not None:
@@ -258,13 +258,13 @@ def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id:
     # 1. quarantine: rows without associate, and winning versions that fail a check
     no_associate = (batch.filter(F.col("associate_id").isNull()).dropDuplicates()
                     .withColumn("reason", F.lit(MISSING_ASSOCIATE)))
-    rejected = (changed.filter(~F.col("verdict").isin(KEPT, REVERSED))
-                .select(*schemas.RAW_COLUMNS, F.col("verdict").alias("reason")))
+    rejected = (changed.filter(~F.col("outcome").isin(KEPT, REVERSED))
+                .select(*schemas.RAW_COLUMNS, F.col("outcome").alias("reason")))
     store.write_quarantine(no_associate.unionByName(rejected), store_dir, batch_id)
 
     # 2. clean slices: drop replaced pairs, add kept winners
     def kept(df: DataFrame) -> DataFrame:
-        return (normalise(df.filter(F.col("verdict") == KEPT)).select(*schemas.CLEAN_COLUMNS)
+        return (normalise(df.filter(F.col("outcome") == KEPT)).select(*schemas.CLEAN_COLUMNS)
                 .withColumn("bucket", _bucket(n_clean)))
 
     new_clean, old_clean = kept(changed).checkpoint(eager=True), kept(replaced).checkpoint(eager=True)
@@ -286,7 +286,7 @@ def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id:
 
     # 4. latest versions of the touched buckets
     keep_stored = stored.join(changed.select(*KEY), KEY, "left_anti")
-    new_latest = (keep_stored.unionByName(changed.select(*schemas.RAW_COLUMNS, "verdict"))
+    new_latest = (keep_stored.unionByName(changed.select(*schemas.RAW_COLUMNS, "outcome"))
                   .withColumn("bucket", _bucket(LATEST_BUCKETS)).checkpoint(eager=True))
     replace_partitions(spark, new_latest, f"{store_dir}/latest", ["bucket"], buckets)
 

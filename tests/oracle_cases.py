@@ -1,4 +1,4 @@
-"""Which jobs have a DuckDB reference query, and the relations it builds on."""
+"""Which jobs have an independent DuckDB query, and the relations it builds on."""
 
 # job name -> (SQL file below the package, relations it reads beyond the input tables)
 CASES = {

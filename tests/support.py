@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: table folders, DuckDB references, row comparison."""
+"""Helpers shared by the tests: table folders, DuckDB checks, row comparison."""
 
 from __future__ import annotations
 

@@ -72,7 +72,7 @@ def test_pairs_are_split_between_clean_quarantine_and_reversals(raw):
     quarantined = {(r.deal_id, r.associate_id) for r in ingest.quarantined_deals(raw).collect()
                    if r.associate_id is not None}
     reversed_ = {(r.deal_id, r.associate_id) for r in ingest.winning_versions(raw).collect()
-                 if r.verdict == "reversed"}
+                 if r.outcome == "reversed"}
     everything = {(r.deal_id, r.associate_id) for r in raw.collect() if r.associate_id is not None}
     assert not clean & quarantined and not clean & reversed_
     assert clean | quarantined | reversed_ == everything

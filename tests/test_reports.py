@@ -1,4 +1,4 @@
-"""Reports without a reference query, checked against brute force on collected rows."""
+"""Reports without an SQL statement of their result, checked against brute force on collected rows."""
 
 import datetime as dt
 from decimal import Decimal
