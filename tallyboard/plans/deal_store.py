@@ -34,7 +34,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from tallyboard import schemas
 from tallyboard.functions.dates import month_start
@@ -55,7 +55,8 @@ SLICE_BYTES = 256 * 1024 * 1024
 ASSUMED_MONTHS = 100
 MAX_CLEAN_BUCKETS = 1024
 
-CLEAN_STORED = StructType(list(schemas.CLEAN_DEALS.fields) + [StructField("bucket", IntegerType())])
+CLEAN_STORED = StructType(list(schemas.CLEAN_DEALS.fields) + [StructField("bucket", IntegerType()),
+                                                             StructField(store.EMPTIED, BooleanType())])
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,7 @@ def read_latest(spark: SparkSession, store_dir: str, buckets: Sequence[int] | No
     df = spark.read.parquet(path)
     if buckets is not None:
         df = df.filter(F.col("bucket").isin(list(buckets)))
-    return df.select(*cols)
+    return store.live(df).select(*cols)
 
 
 def read_clean(spark: SparkSession, store_dir: str,
@@ -137,32 +138,10 @@ def read_clean(spark: SparkSession, store_dir: str,
                         & F.col("bucket").isin(sorted({b for _, b in slices})))
               .filter(F.struct("month", "bucket").isin(
                   *[F.struct(F.lit(m).alias("month"), F.lit(b).alias("bucket")) for m, b in slices])))
-    return df.select(*schemas.CLEAN_COLUMNS)
+    return store.live(df).select(*schemas.CLEAN_COLUMNS)
 
 
-def _part_text(v) -> str:
-    return v.isoformat() if isinstance(v, dt.date) else str(v)
-
-
-def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, columns: Sequence[str],
-                       values: Sequence) -> None:
-    """Make ``path`` hold exactly ``rows`` for the partition values ``values``.
-
-    ``rows`` must already be materialised (it may have been read from
-    ``path``). Partitions among ``values`` that get no rows are removed; the
-    store created them, so only its own files go.
-    """
-    columns = list(columns)
-    present = {tuple(r) for r in rows.select(*columns).distinct().collect()}
-    if store.table_exists(spark, path):
-        for v in values:
-            key = v if isinstance(v, tuple) else (v,)
-            if key not in present:
-                folder = "/".join(f"{c}={_part_text(x)}" for c, x in zip(columns, key))
-                store.delete_own_folder(spark, f"{path}/{folder}")
-    if present:
-        (rows.repartitionByRange(*columns).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+replace_partitions = store.replace_partitions
 
 
 def _slices(rows: DataFrame) -> list[tuple[dt.date, int]]:
@@ -174,7 +153,8 @@ def read_table(spark: SparkSession, store_dir: str, name: str, schema: StructTyp
     path = f"{store_dir}/{name}"
     if not store.table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return store.live(spark.read.parquet(path)).select(
+        *[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def _merge_additive(spark: SparkSession, store_dir: str, name: str, spec: Additive,
@@ -195,16 +175,15 @@ def _merge_additive(spark: SparkSession, store_dir: str, name: str, spec: Additi
         if not months:
             return
         delta = delta.filter(F.col("month").isin(months))
-        current = stored.filter(F.col("month").isin(months)).select(*key, *measures)
+        current = store.live(stored.filter(F.col("month").isin(months))).select(*key, *measures)
     else:
         current = None
     combined = delta if current is None else current.unionByName(delta)
     types = {f.name: f.dataType for f in added.schema.fields}
     totals = (combined.groupBy(*key).agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures])
               .filter(F.col(spec.count) > 0)
-              .withColumn("_batch", F.lit(batch_id))
               .checkpoint(eager=True))
-    replace_partitions(spark, totals, path, ["month"], months)
+    replace_partitions(spark, totals, path, ["month"], months, extra={"_batch": batch_id})
 
 
 def _rebuild(spark: SparkSession, store_dir: str, name: str, spec: Rebuilt,
@@ -212,7 +191,7 @@ def _rebuild(spark: SparkSession, store_dir: str, name: str, spec: Rebuilt,
     source = sources[spec.source]
     path = f"{store_dir}/{spec.source}"
     if store.table_exists(spark, path):
-        rows = (spark.read.parquet(path).filter(F.col("month").isin(list(months)))
+        rows = (store.live(spark.read.parquet(path).filter(F.col("month").isin(list(months))))
                 .select(*source.key, *source.measures))
     else:
         rows = None

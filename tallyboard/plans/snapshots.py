@@ -4,7 +4,8 @@ A snapshot folder holds ``performance/`` and ``calendar/`` (both partitioned
 by month) and ``manifest/``, one entry per built (kind, month) with its
 build time and row count. Refreshes rebuild chosen months only: the new
 rows replace exactly those month partitions, and a chosen month that no
-longer has rows loses its partition instead of keeping stale files.
+longer has rows is overwritten by an "emptied" marker instead of keeping
+stale rows.
 """
 
 from __future__ import annotations
@@ -54,10 +55,7 @@ def _write_kind(spark: SparkSession, kind: str, rows: DataFrame, folder: str,
     logged come from one computation.
     """
     rows = rows.checkpoint(eager=True)
-    path = f"{folder}/{kind}"
-    if months is not None:
-        _clear_emptied(spark, rows, path, months)
-    store.write_months(rows, path)
+    store.write_months(rows, f"{folder}/{kind}", months)
     stamp = F.current_timestamp() if built_at is None else F.lit(built_at).cast("timestamp")
     counts = rows.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
     if months is not None:
@@ -70,21 +68,6 @@ def _write_kind(spark: SparkSession, kind: str, rows: DataFrame, folder: str,
     return entries
 
 
-def _clear_emptied(spark: SparkSession, rows: DataFrame, path: str, months: Sequence[dt.date]) -> None:
-    """Remove stored partitions of chosen months that the refresh leaves without rows.
-
-    Dynamic overwrite only replaces partitions that receive rows, so an
-    emptied month would otherwise keep its stale files. The partitions
-    removed here are ones this store wrote.
-    """
-    if not store.table_exists(spark, path):
-        return
-    present = {r["month"] for r in rows.select("month").distinct().collect()}
-    for m in months:
-        if m not in present:
-            store.delete_own_folder(spark, f"{path}/month={m.isoformat()}")
-
-
 def build_all(spark: SparkSession, clean: DataFrame, roster: DataFrame, teams: DataFrame,
               folder: str, kinds: Iterable[str] = KINDS, built_at: dt.datetime | None = None) -> None:
     """Build every month of the chosen kinds into the snapshot folder."""

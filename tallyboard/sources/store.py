@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tallyboard import schemas
 from tallyboard.operators.ingest import clean_from_winners, rejected_from_winners, winning_versions
@@ -121,6 +121,19 @@ def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{store_dir}/quarantine")
 
 
+# Marks the one row written for a partition that a rebuild left empty.
+# Overwriting the partition with this row retires its old files without
+# deleting anything; readers drop marked rows.
+EMPTIED = "_emptied"
+
+
+def live(df: DataFrame) -> DataFrame:
+    """Rows of a stored table without the markers of emptied partitions."""
+    if EMPTIED not in df.columns:
+        return df
+    return df.filter(~F.coalesce(F.col(EMPTIED), F.lit(False))).drop(EMPTIED)
+
+
 def by_month(df: DataFrame, *within: str) -> DataFrame:
     """Lay rows out in month ranges before a month-partitioned write.
 
@@ -130,18 +143,53 @@ def by_month(df: DataFrame, *within: str) -> DataFrame:
     return df.repartitionByRange("month", *within)
 
 
-def write_months(df: DataFrame, path: str) -> None:
-    """Replace the month partitions present in ``df``; other months stay as they were."""
-    (by_month(df, "associate_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, columns: Sequence[str],
+                       values: Sequence, extra: dict | None = None) -> None:
+    """Make ``path`` hold exactly ``rows`` for the partition values ``values``.
+
+    Other partitions keep their files. A partition among ``values`` that gets
+    no rows is overwritten by a single ``EMPTIED`` marker row, so its old
+    rows stop being read. ``rows`` must be materialised if it was read from
+    ``path``. ``extra`` adds constant columns to every written row.
+    """
+    columns = list(columns)
+    present = {tuple(r) for r in rows.select(*columns).distinct().collect()}
+    wanted = [v if isinstance(v, tuple) else (v,) for v in values]
+    missing = [v for v in wanted if v not in present]
+    out = rows.withColumn(EMPTIED, F.lit(False))
+    if missing:
+        types = {f.name: f.dataType for f in rows.schema.fields}
+        marker_schema = StructType([StructField(c, types[c]) for c in columns]
+                                   + [StructField(EMPTIED, BooleanType())])
+        markers = spark.createDataFrame([(*v, True) for v in missing], marker_schema)
+        out = out.unionByName(markers, allowMissingColumns=True)
+    for name, value in (extra or {}).items():
+        out = out.withColumn(name, F.lit(value))
+    if present or missing:
+        (out.repartitionByRange(*columns).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+
+
+def write_months(df: DataFrame, path: str, months: Sequence[dt.date] | None = None) -> None:
+    """Replace month partitions of a stored table.
+
+    Without ``months`` the months present in ``df`` are replaced; with it,
+    exactly those months are, and a chosen month without rows is emptied.
+    """
+    if months is not None:
+        replace_partitions(df.sparkSession, df, path, ["month"], list(months))
+        return
+    (by_month(df.withColumn(EMPTIED, F.lit(False)), "associate_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
 
 
 def read_months(spark: SparkSession, path: str, schema, months: Iterable[dt.date] | None = None) -> DataFrame:
     """Read a month-partitioned table; a month list prunes partitions at the scan."""
-    df = spark.read.schema(schema).parquet(path)
+    full = StructType(list(schema.fields) + [StructField(EMPTIED, BooleanType())])
+    df = spark.read.schema(full).parquet(path)
     if months is not None:
         df = df.filter(F.col("month").isin(list(months)))
-    return df
+    return live(df)
 
 
 def append_manifest(spark: SparkSession, path: str, rows: DataFrame) -> None:

@@ -97,3 +97,26 @@ def test_stream_with_restart_equals_batch(spark, raw):
     assert S.spark_bag(prod) == S.spark_bag(monthly.product_mtd(clean))
     grid = deal_store.read_table(spark, folder, "calendar", live_tables.CALENDAR_GRID_SCHEMA)
     assert S.spark_bag(grid) == S.spark_bag(daily.calendar_grid(clean))
+
+
+def test_a_month_emptied_by_reversals(spark):
+    import fixtures as fx
+    day = dt.date(2000, 1, 15)
+    later = dt.datetime(2000, 2, 1, 12, 0, tzinfo=dt.timezone.utc)
+    # made-up sales and their reversals
+    sales = fx.deals(spark, [fx.deal(1, "7", day), fx.deal(2, "8", day, is_used=True),
+                             fx.deal(3, "8", dt.date(2000, 2, 3))])
+    reversals = fx.deals(spark, [fx.deal(1, "7", day, credit="-1.00", received=later),
+                                 fx.deal(2, "8", day, credit="-1.00", received=later)])
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = {"category_mtd": live_tables.CATEGORY_MTD}
+    deal_store.merge_batch(spark, folder, sales, "a", tables, buckets_per_month=2)
+    months = deal_store.merge_batch(spark, folder, reversals, "b", tables, buckets_per_month=2)
+    assert months == [dt.date(2000, 1, 1)]
+    clean = deal_store.read_clean(spark, folder).collect()
+    assert [(r.deal_id, r.associate_id) for r in clean] == [(3, "8")]
+    mtd = deal_store.read_table(spark, folder, "category_mtd", live_tables.CATEGORY_MTD_SCHEMA).collect()
+    assert [(r.month, r.n_rows) for r in mtd] == [(dt.date(2000, 2, 1), 1)]
+    deal_store.merge_batch(spark, folder, reversals, "b-again", tables)
+    assert deal_store.read_clean(spark, folder).count() == 1
+    assert deal_store.read_table(spark, folder, "category_mtd", live_tables.CATEGORY_MTD_SCHEMA).count() == 1
