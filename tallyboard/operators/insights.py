@@ -260,3 +260,22 @@ def split_deal_check(clean: DataFrame) -> DataFrame:
     return (clean.groupBy("deal_id")
             .agg(F.count(F.lit(1)).alias("n_credited"), units(F.sum("credit")).alias("credit_sum"))
             .filter(F.col("credit_sum") != 1))
+
+
+def associate_trend(ranks: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each associate's monthly credit, overall rank and first board position, with the change
+    of credit against their previous selling month, for trend lines.
+
+    ``ranks`` holds one row per (month, associate); ``positions`` the overall
+    board positions. The window runs per associate over their months, a set
+    bounded by the calendar, not by the data size.
+    """
+    first_pos = (positions.filter(F.col("status_mode") == "all")
+                 .groupBy("month", "associate_id").agg(F.min("pos").alias("board_pos")))
+    rows = ranks.join(first_pos, ["month", "associate_id"], "left")
+    previous = Window.partitionBy("associate_id").orderBy("month")
+    return rows.select(
+        "month", "associate_id", "team_code", "personal_total", "rank_all", "board_pos",
+        F.lag("month").over(previous).alias("prev_month"),
+        F.lag("personal_total").over(previous).alias("prev_personal_total"),
+    ).withColumn("credit_change", units(F.col("personal_total") - F.col("prev_personal_total")))

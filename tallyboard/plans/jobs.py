@@ -464,6 +464,12 @@ def late_deals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.late_deals_report(_clean(spark, tables_dir))
 
 
+def associate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly credit, rank and board position of every associate over time."""
+    return insights.associate_trend(_ranks(spark, tables_dir),
+                                    boards.board_positions(_performance(spark, tables_dir)))
+
+
 def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.rank_movement(_ranks(spark, tables_dir))
 

@@ -23,7 +23,7 @@ REPORTS = [
     "team_monthly_summary", "product_attach_rates", "board_demand", "associate_career",
     "tenure_ramp", "late_deals_report", "rank_movement", "make_mix_by_location",
     "split_deal_check", "idle_associates", "feed_repeats_report", "deal_corrections_audit",
-    "forecast_month_end_units",
+    "forecast_month_end_units", "associate_trend", "all_product_boards",
 ]
 
 

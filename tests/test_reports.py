@@ -204,3 +204,25 @@ def test_all_make_boards_hold_each_month_board(spark, small):
     every = jobs.all_make_boards(spark, tables)
     assert S.spark_bag(every.filter(F.col("month") == month)) == S.spark_bag(latest)
     assert every.select("month").distinct().count() > 1
+
+
+def test_associate_trend_follows_ranks_and_positions(spark, medium):
+    tables = medium[0]
+    ranks = {(r.month, r.associate_id): r for r in jobs.team_ranks(spark, tables).collect()}
+    pos = defaultdict(lambda: None)
+    for r in jobs.board_positions(spark, tables).collect():
+        if r.status_mode == "all":
+            key = (r.month, r.associate_id)
+            pos[key] = r.pos if pos[key] is None else min(pos[key], r.pos)
+    months = defaultdict(list)
+    for m, a in ranks:
+        months[a].append(m)
+    got = {(r.month, r.associate_id): r for r in jobs.associate_trend(spark, tables).collect()}
+    assert set(got) == set(ranks)
+    for (m, a), r in got.items():
+        earlier = [x for x in months[a] if x < m]
+        prev = max(earlier) if earlier else None
+        assert r.rank_all == ranks[(m, a)].rank_all and r.board_pos == pos[(m, a)]
+        assert r.prev_month == prev
+        if prev is not None:
+            assert r.credit_change == ranks[(m, a)].personal_total - ranks[(prev, a)].personal_total
