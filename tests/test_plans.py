@@ -40,6 +40,7 @@ def test_plan_has_no_banned_operators(spark, name):
 
 
 def test_feed_scan_prunes_columns_and_pushes_filters(spark):
+    spark.catalog.clearCache()  # cached copies from other tests would hide the scan
     plan = jobs.feed_repeats_report(spark, S.data_dir("sf0.001"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "FileScan parquet" in plan
