@@ -222,7 +222,8 @@ def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id:
         return []
     n_clean = clean_buckets(spark, store_dir, buckets_per_month)
 
-    incoming = winning_versions(batch).withColumn("bucket", _bucket(LATEST_BUCKETS))
+    incoming = (winning_versions(batch).withColumn("bucket", _bucket(LATEST_BUCKETS))
+                .checkpoint(eager=True))
     buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
     stored = read_latest(spark, store_dir, buckets)
     s = stored.select(*KEY, F.col("received_at").alias("_s_at"))
@@ -247,7 +248,8 @@ def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id:
                 .withColumn("bucket", _bucket(n_clean)))
 
     new_clean, old_clean = kept(changed).checkpoint(eager=True), kept(replaced).checkpoint(eager=True)
-    slices = sorted(set(_slices(new_clean)) | set(_slices(old_clean)))
+    slices = sorted(set(_slices(new_clean.select("month", "bucket")
+                                .unionByName(old_clean.select("month", "bucket")))))
     if slices:
         current = (read_clean(spark, store_dir, slices).withColumn("bucket", _bucket(n_clean))
                    .join(changed.select(*KEY), KEY, "left_anti"))
