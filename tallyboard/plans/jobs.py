@@ -386,9 +386,16 @@ def refresh_snapshots(spark: SparkSession, tables_dir: str,
                                            read_teams(spark, tables_dir), folder, months)
 
 
+def _instant(micros: int | None) -> dt.datetime | None:
+    """A UTC instant from microseconds since the epoch (independent of any time zone setting)."""
+    if micros is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(micros))
+
+
 def _now(spark: SparkSession, tables_dir: str) -> dt.datetime:
     """Default clock for freshness checks: the newest build in the build log."""
-    return _latest(read_build_log(spark, tables_dir), "built_at")
+    return _instant(read_build_log(spark, tables_dir).agg(F.max(F.unix_micros("built_at"))).first()[0])
 
 
 def stale_months(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
@@ -485,7 +492,8 @@ def split_deal_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental and streaming
 
 def _even_cutoffs(raw: DataFrame, batches: int) -> list[dt.datetime]:
-    lo, hi = raw.agg(F.min("received_at"), F.max("received_at")).first()
+    lo, hi = (_instant(v) for v in raw.agg(F.min(F.unix_micros("received_at")),
+                                            F.max(F.unix_micros("received_at"))).first())
     if lo is None:
         return []
     step = (hi - lo) / batches
