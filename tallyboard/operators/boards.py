@@ -36,8 +36,8 @@ def status_mode(status) -> Column:
 def normalize_requests(requests: DataFrame) -> DataFrame:
     """Clean board parameters for every raw request."""
     today = utc_date("asked_at")
-    return (requests.select("request_id", "board", today.alias("today"), "dt", "team", "status")
-            .select("request_id", "board", "today",
+    return (requests.select("request_id", "board", "asked_at", today.alias("today"), "dt", "team", "status")
+            .select("request_id", "board", "asked_at", "today",
                     requested_team("team").alias("team_code"),
                     status_mode("status").alias("status_mode"),
                     requested_month("dt", "today").alias("requested_month"),

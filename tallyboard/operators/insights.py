@@ -195,7 +195,7 @@ def product_attach_rates(clean: DataFrame, roster: DataFrame) -> DataFrame:
 
 def board_demand(requests: DataFrame) -> DataFrame:
     """How often each board is asked for, with the first and last request time."""
-    reqs = normalize_requests(requests).join(requests.select("request_id", "asked_at"), "request_id")
+    reqs = normalize_requests(requests)
     return (reqs.groupBy("board", "team_code", "status_mode", "requested_month")
             .agg(F.count(F.lit(1)).alias("n_requests"),
                  F.min("asked_at").alias("first_asked"), F.max("asked_at").alias("last_asked")))
