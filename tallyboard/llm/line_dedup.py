@@ -39,18 +39,15 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """
     lines = _line_sites(docs)
     site = F.when(F.col("known"), F.col("site"))
-    # A line on one site only needs no sketch.
-    shared = (lines.groupBy("line").agg(F.min(site).alias("low"), F.max(site).alias("high"),
-                                        F.min("doc_id").alias("first_doc"))
-              .filter((F.col("low") != F.col("high")) | F.lit(min_sites <= 1)).select("line", "first_doc"))
-    sites = lines.filter("known").join(shared, "line").groupBy("line", "site").agg(F.min("first_doc").alias("first_doc"))
-    sites = sites.checkpoint(eager=True)
-    estimated = sites.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
-                                          F.min("first_doc").alias("first_doc"))
+    estimated = lines.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(site, F.lit(SKETCH_BITS))).alias("sites"),
+        F.min("doc_id").alias("first_doc")).checkpoint(eager=True)
     margin = math.ceil(min_sites * 4 / math.sqrt(2 ** SKETCH_BITS)) + 1
     near = F.abs(F.col("sites") - min_sites) <= margin
-    exact = (sites.join(estimated.filter(near).select("line"), "line", "left_semi")
-             .groupBy("line").agg(F.count_distinct("site").alias("sites"), F.min("first_doc").alias("first_doc")))
+    # One row for each line and site before the join, so a line in very many documents stays small.
+    exact = (lines.filter("known").select("line", "site").distinct()
+             .join(estimated.filter(near).select("line", "first_doc"), "line")
+             .groupBy("line").agg(F.count(F.lit(1)).alias("sites"), F.min("first_doc").alias("first_doc")))
     return (estimated.filter(~near).unionByName(exact)
             .filter(F.col("sites") >= min_sites).select("line", "first_doc"))
 
