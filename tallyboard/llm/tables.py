@@ -28,10 +28,15 @@ def ship_package(spark: SparkSession) -> None:
     sc.addPyFile(str(archive))
 
 
-def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A corpus table, in a session made ready for this package's jobs."""
+def prepare(spark: SparkSession) -> None:
+    """Make a session ready for this package's jobs."""
     shared_folder(spark)
     ship_package(spark)
+
+
+def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A corpus table, in a session made ready for this package's jobs."""
+    prepare(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
