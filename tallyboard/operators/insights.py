@@ -27,11 +27,6 @@ TOP_SELLERS = 10
 QUANTILES = (0.25, 0.5, 0.9)
 QUANTILE_ACCURACY = 10_000
 
-# Relative standard deviation of the distinct-count sketch, and the estimate
-# below which a group is counted exactly instead.
-DISTINCT_RSD = 0.01
-EXACT_BELOW = 32
-
 
 def _team_of(roster: DataFrame) -> DataFrame:
     return roster_teams(roster).select("associate_id", "team_code")
@@ -146,21 +141,13 @@ def team_unit_percentiles(clean: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def approx_active_associates(clean: DataFrame) -> DataFrame:
-    """Approximate distinct associates per month and vehicle category.
+    """Distinct associates per month and vehicle category, counted exactly.
 
-    A HyperLogLog sketch (relative error ``DISTINCT_RSD``) counts every
-    group; groups whose estimate is small are recounted exactly, which
-    touches only their few associates.
+    Deal rows collapse to one row per month, category and associate before
+    the shuffle, so no sketch is needed to keep this cheap.
     """
-    rows = with_category(clean).select("month", "category", "associate_id")
-    est = rows.groupBy("month", "category").agg(
-        F.approx_count_distinct("associate_id", DISTINCT_RSD).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select("month", "category")
-    exact = (null_safe_join(rows, small, ["month", "category"], "left_semi")
-             .distinct().groupBy("month", "category").agg(F.count(F.lit(1)).alias("_exact")))
-    out = null_safe_join(est, exact, ["month", "category"], "left")
-    return out.select("month", "category",
-                      F.coalesce("_exact", "_est").cast("bigint").alias("n_associates"))
+    sellers = with_category(clean).select("month", "category", "associate_id").distinct()
+    return sellers.groupBy("month", "category").agg(F.count(F.lit(1)).alias("n_associates"))
 
 
 def team_monthly_summary(clean: DataFrame, roster: DataFrame, teams: DataFrame) -> DataFrame:

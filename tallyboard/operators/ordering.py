@@ -7,10 +7,10 @@ the operators here avoid that:
 * ``competition_rank`` ranks by counting rows per distinct value first: the
   window then runs over distinct totals of a group (a bounded set), not
   over its members, and the ranks are joined back.
-* ``number_rows`` is ``row_number()`` that stays balanced: groups above a
-  size limit are range partitioned on (group, order), so a large group
-  spreads over many tasks; each task learns how many rows of its group lie
-  in earlier tasks from a small per-task summary.
+* ``number_rows`` is ``row_number()`` that stays balanced: rows are range
+  partitioned on (group, order), so a large group spreads over many tasks;
+  each task learns how many rows of its group lie in earlier tasks from a
+  small per-task summary.
 """
 
 from __future__ import annotations
@@ -63,55 +63,21 @@ def competition_rank(df: DataFrame, group_cols: Sequence[str], value_col: str,
     return out
 
 
-# Groups up to this many rows are numbered with a plain window in one task;
-# larger groups are spread over many tasks.
-WINDOW_GROUP_ROWS = 2_000_000
-
-
 def number_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                name: str = "pos", running: Mapping[str, str] | None = None,
-                window_group_rows: int = WINDOW_GROUP_ROWS) -> DataFrame:
+                name: str = "pos", running: Mapping[str, str] | None = None) -> DataFrame:
     """Add a 1-based position ``name`` within each group, in ``order``.
 
     ``order`` must make rows unique within a group. ``running`` maps output
     names to numeric columns whose running sum (up to and including the row,
     in the same order) is added as well.
 
-    Group sizes are counted first. Groups of at most ``window_group_rows``
-    rows use ``row_number()`` over a window; larger groups go through
-    ``_spread_rows``, which splits them over many tasks.
-    """
-    running = dict(running or {})
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
-    large = sizes.filter(F.col("_size") > window_group_rows).select(*group_cols)
-    if large.limit(1).count() == 0:
-        return _window_rows(df, group_cols, order, name, running)
-    small_rows = null_safe_join(df, large, group_cols, "left_anti")
-    large_rows = null_safe_join(df, large, group_cols, "left_semi")
-    return (_window_rows(small_rows, group_cols, order, name, running)
-            .unionByName(_spread_rows(large_rows, group_cols, order, name, running)))
-
-
-def _window_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                 name: str, running: Mapping[str, str]) -> DataFrame:
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-    out = df.withColumn(name, F.row_number().over(w).cast("int"))
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for out_name, src in running.items():
-        out = out.withColumn(out_name, F.sum(src).over(upto))
-    return out
-
-
-def _spread_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                 name: str, running: Mapping[str, str]) -> DataFrame:
-    """Distributed ``row_number()`` for large groups.
-
-    Rows are range partitioned on (group, order), so a group spans many
+    Rows are range partitioned on (group, order), so a group may span many
     tasks; a small summary per (group, task) gives each task the number of
     the group's rows (and running sums) in earlier tasks. The laid-out rows
     are checkpointed to the shared folder, so positions rest on one
     materialised copy that recomputation after a lost executor cannot reorder.
     """
+    running = dict(running or {})
     shared_folder(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     laid = (df.repartitionByRange(*keys)

@@ -151,10 +151,11 @@ def monthly_team_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- boards
 
-def _latest_month(df: DataFrame) -> DataFrame:
-    """Rows of the latest month in ``df`` (a one-row aggregate joined back)."""
-    latest = df.agg(F.max("month").alias("month"))
-    return df.join(F.broadcast(latest), "month", "left_semi")
+def _one_month(spark: SparkSession, folder: str, month: dt.date | None) -> list[dt.date]:
+    """The month holding ``month``, or the latest one that the snapshot's manifest lists (none if it is empty)."""
+    if month is None:
+        month = _latest(snapshots.read_log(spark, folder), "month")
+    return [] if month is None else [month.replace(day=1)]
 
 
 def _board_context(spark: SparkSession, tables_dir: str, kinds=None, perf: DataFrame | None = None):
@@ -238,7 +239,7 @@ def all_team_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "boards")
     store.by_month(out, "team_code", "status_mode", "pos").write.mode("overwrite") \
         .partitionBy("month").parquet(f"{folder}/team")
-    return spark.read.parquet(f"{folder}/team").select(
+    return spark.read.schema(out.schema).parquet(f"{folder}/team").select(
         "month", "team_code", "status_mode", "pos", "associate_id", "label", "category", "mtd", "slot")
 
 
@@ -261,9 +262,10 @@ def charted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.charted_rows(_performance(spark, tables_dir), read_slot_map(spark, tables_dir))
 
 
-def make_board(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The make board of the latest month with sales."""
-    perf = _latest_month(_performance(spark, tables_dir))
+def make_board(spark: SparkSession, tables_dir: str, month: dt.date | None = None) -> DataFrame:
+    """The make board of one month (default: the latest with sales)."""
+    folder = _snapshot_store(spark, tables_dir, "performance")
+    perf = snapshots.read_performance(spark, folder, _one_month(spark, folder, month))
     return series.make_board(perf, read_slot_map(spark, tables_dir))
 
 
@@ -277,7 +279,7 @@ def all_make_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = series.make_board(_performance(spark, tables_dir), read_slot_map(spark, tables_dir))
     folder = run_folder(spark, "boards")
     store.by_month(out, "pos").write.mode("overwrite").partitionBy("month").parquet(f"{folder}/make")
-    return spark.read.parquet(f"{folder}/make").select(
+    return spark.read.schema(out.schema).parquet(f"{folder}/make").select(
         "month", "pos", "associate_id", "label", "category", "slot", "y")
 
 
@@ -340,14 +342,16 @@ def all_calendar_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "boards")
     store.by_month(out, "scope", "pos").write.mode("overwrite") \
         .partitionBy("month").parquet(f"{folder}/calendar")
-    return spark.read.parquet(f"{folder}/calendar").select(
+    return spark.read.schema(out.schema).parquet(f"{folder}/calendar").select(
         "month", "scope", "pos", "is_top", "location", "associate_id", "category", "mtd",
         "days_in_month")
 
 
-def calendar_board(spark: SparkSession, tables_dir: str, location: str = "") -> DataFrame:
-    """The calendar board of the latest month with sales, for all stores or one store."""
-    return daily.calendar_board(_latest_month(_calendar(spark, tables_dir)), location)
+def calendar_board(spark: SparkSession, tables_dir: str, location: str = "",
+                   month: dt.date | None = None) -> DataFrame:
+    """The calendar board of one month (default: the latest with sales), for all stores or one store."""
+    folder = _snapshot_store(spark, tables_dir, "calendar")
+    return daily.calendar_board(snapshots.read_calendar(spark, folder, _one_month(spark, folder, month)), location)
 
 
 def report_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,14 +368,12 @@ def _latest(df: DataFrame, column: str):
 
 
 def month_snapshot(spark: SparkSession, tables_dir: str, date: dt.date | None = None) -> DataFrame:
-    """Stored performance rows of the month holding ``date`` (default: the latest sale date).
+    """Stored performance rows of the month holding ``date`` (default: the latest month with sales).
 
     Only that month's partition of the snapshot is read.
     """
-    if date is None:
-        date = _latest(_clean(spark, tables_dir), "sale_date")
     folder = _snapshot_store(spark, tables_dir, "performance")
-    return snapshots.read_performance(spark, folder, [date.replace(day=1)])
+    return snapshots.read_performance(spark, folder, _one_month(spark, folder, date))
 
 
 def refresh_snapshots(spark: SparkSession, tables_dir: str,

@@ -129,6 +129,8 @@ def refresh_chosen_months(spark: SparkSession, clean: DataFrame, roster: DataFra
     it was rebuilt.
     """
     months = sorted(set(months))
+    if not months:
+        return stored_counts(spark, folder).withColumn("rebuilt", F.lit(False))
     earlier = clean.filter(F.col("sale_date") < F.lit(months[0]))
     build_all(spark, earlier, roster, teams, folder)
     refresh(spark, clean, roster, teams, folder, months)
