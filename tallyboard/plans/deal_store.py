@@ -2,16 +2,16 @@
 
 Layout of a store folder:
 
-* ``latest/``     the latest raw version of every (deal_id, associate_id)
-                  with its outcome, bucketed by deal id. Reversed and
-                  rejected winners stay here, so an older arrival can never
-                  bring a pair back.
-* ``clean/``      kept rows, partitioned by month and a hash bucket of the
-                  deal id: a batch rewrites only the slices it touches.
-* ``quarantine/`` rejected rows, one partition per batch.
+* ``versions/``   one folder per batch with the versions that won over what was
+                  stored, each beside the version it replaced, and the rows
+                  without an associate. Files are sorted by deal id.
 * ``batches/``    one entry per merged batch with the months it touched.
 * ``<table>/``    monthly tables kept current with the store.
 
+A batch only adds files. Clean and quarantined rows are what the ingest rules
+make of the stored versions, so a rejected version leaves the quarantine as
+soon as a later one wins. ``compact`` folds many small batches into one folder.
+
 Monthly tables come in two kinds. An ``Additive`` table is a sum over clean
 rows (credit, row counts, day counts): each batch adds the rows of the new
 winning versions and subtracts those of the versions they replace, so only
@@ -19,44 +19,36 @@ the changed pairs are aggregated, never whole months of deals. A ``Rebuilt``
 table (the ranked performance relation) is recomputed for the touched months
 from an additive table.
 
-A batch is merged in an order that makes a rerun after a stop harmless:
-quarantine, clean slices, monthly tables, latest versions, and last the batch
-entry. A batch whose entry exists is skipped. Until the latest versions are
-written a rerun finds the same changes; every rewritten month of an additive
-table records the batch that wrote it, so a rerun does not add its changes twice.
+A batch counts from the moment its entry is written, which comes last. Until
+then nothing reads its versions, so a rerun after a stop finds the same
+changes and months as the first run and replaces its files. Every rewritten
+month of an additive table records the batch that wrote it, so a rerun does
+not add its changes twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyboard import schemas
 from tallyboard.functions.dates import month_start
 from tallyboard.operators.ingest import (
-    KEPT, KEY, MISSING_ASSOCIATE, REVERSED, normalise, winning_versions,
+    KEY, MISSING_ASSOCIATE, clean_deals, clean_from_winners, quarantined_deals, winning_versions,
 )
 from tallyboard.sources import store
 
-# Buckets of the latest-version table (hash of deal_id).
-LATEST_BUCKETS = 64
-
-# Default number of deal buckets per month of the clean table; a store keeps
-# the number it was created with (recorded in ``layout/``).
-CLEAN_BUCKETS = 8
-
-# Feed bytes per (month, bucket) slice aimed at when sizing a new store.
-SLICE_BYTES = 256 * 1024 * 1024
-ASSUMED_MONTHS = 100
-MAX_CLEAN_BUCKETS = 1024
-
-CLEAN_STORED = StructType(list(schemas.CLEAN_DEALS.fields) + [StructField("bucket", IntegerType()),
-                                                             StructField(store.EMPTIED, BooleanType())])
+OUTCOME = StructField("outcome", StringType())
+REPLACED = StructType([f for f in schemas.DEALS.fields if f.name != "remarks"] + [OUTCOME])
+VERSIONS = StructType([*schemas.DEALS.fields, OUTCOME, StructField("replaced", REPLACED),
+                       StructField("batch", StringType())])
+BATCHES = "batch_id string, months array<date>, merged array<string>"
 
 
 @dataclass(frozen=True)
@@ -80,72 +72,65 @@ class Rebuilt:
     build: Callable[[DataFrame], DataFrame]
 
 
-def _bucket(n: int) -> F.Column:
-    return F.pmod(F.xxhash64("deal_id"), F.lit(n)).cast("int")
+def _entries(spark: SparkSession, store_dir: str) -> DataFrame:
+    path = f"{store_dir}/batches"
+    if not store.table_exists(spark, path):
+        return spark.createDataFrame([], BATCHES)
+    return spark.read.schema(BATCHES).parquet(path)
 
 
-def suggest_clean_buckets(spark: SparkSession, feed: str) -> int:
-    """Buckets per month so that a month's slice of the feed is about ``SLICE_BYTES``."""
-    hpath, fs = store._fs(spark, feed)
-    size = fs.getContentSummary(hpath).getLength() if fs.exists(hpath) else 0
-    return max(1, min(MAX_CLEAN_BUCKETS, -(-size // (SLICE_BYTES * ASSUMED_MONTHS))))
+def _commit(spark: SparkSession, store_dir: str, batch_id: str, months: Sequence[dt.date] | None,
+            merged: Sequence[str] | None = None) -> None:
+    entry = spark.createDataFrame([(batch_id, months, merged)], BATCHES)
+    entry.coalesce(1).write.mode("append").parquet(f"{store_dir}/batches")
 
 
-def clean_buckets(spark: SparkSession, store_dir: str, wanted: int | None = None) -> int:
-    """The store's deal buckets per month, recorded when the store is created."""
-    path = f"{store_dir}/layout"
-    if store.table_exists(spark, path):
-        return int(spark.read.parquet(path).first()["clean_buckets"])
-    n = int(wanted or CLEAN_BUCKETS)
-    spark.createDataFrame([(n,)], "clean_buckets int").write.mode("overwrite").parquet(path)
-    return n
+def committed_batches(spark: SparkSession, store_dir: str) -> DataFrame:
+    """``batch_id, months`` of every merged batch."""
+    return _entries(spark, store_dir).filter(F.col("merged").isNull()).select("batch_id", "months")
 
 
-def committed_batches(spark: SparkSession, store_dir: str) -> DataFrame:
-    path = f"{store_dir}/batches"
+def read_versions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored versions of all committed batches, with the columns of the feed."""
+    path = f"{store_dir}/versions"
     if not store.table_exists(spark, path):
-        return spark.createDataFrame([], "batch_id string, months array<date>")
-    return spark.read.schema("batch_id string, months array<date>").parquet(path)
+        return spark.createDataFrame([], schemas.DEALS)
+    entries = _entries(spark, store_dir)
+    folded = entries.select(F.explode("merged").alias("batch_id"))
+    current = entries.join(folded, "batch_id", "left_anti").select(F.col("batch_id").alias("batch"))
+    return (spark.read.schema(VERSIONS).parquet(path).join(current, "batch", "left_semi")
+            .select(*schemas.RAW_COLUMNS))
 
 
-def _is_committed(spark: SparkSession, store_dir: str, batch_id: str) -> bool:
-    return committed_batches(spark, store_dir).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+def read_clean(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Clean rows of the store: one per pair whose latest version is valid."""
+    return clean_deals(read_versions(spark, store_dir))
 
 
-def read_latest(spark: SparkSession, store_dir: str, buckets: Sequence[int] | None = None) -> DataFrame:
-    path = f"{store_dir}/latest"
-    cols = schemas.RAW_COLUMNS + ["outcome"]
-    if not store.table_exists(spark, path):
-        empty = spark.createDataFrame([], schemas.DEALS).withColumn("outcome", F.lit(None).cast("string"))
-        return empty.select(*cols)
-    df = spark.read.parquet(path)
-    if buckets is not None:
-        df = df.filter(F.col("bucket").isin(list(buckets)))
-    return store.live(df).select(*cols)
-
-
-def read_clean(spark: SparkSession, store_dir: str,
-               slices: Sequence[tuple[dt.date, int]] | None = None) -> DataFrame:
-    """Clean rows of the store, optionally only some (month, bucket) slices."""
-    path = f"{store_dir}/clean"
-    if not store.table_exists(spark, path):
-        return spark.createDataFrame([], schemas.CLEAN_DEALS)
-    df = spark.read.schema(CLEAN_STORED).parquet(path)
-    if slices is not None:
-        if not slices:
-            return spark.createDataFrame([], schemas.CLEAN_DEALS)
-        df = (df.filter(F.col("month").isin(sorted({m for m, _ in slices}))
-                        & F.col("bucket").isin(sorted({b for _, b in slices})))
-              .filter(F.struct("month", "bucket").isin(
-                  *[F.struct(F.lit(m).alias("month"), F.lit(b).alias("bucket")) for m, b in slices])))
-    return store.live(df).select(*schemas.CLEAN_COLUMNS)
+def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Rejected rows of the store, each once, with the first failing check as ``reason``."""
+    return quarantined_deals(read_versions(spark, store_dir))
 
 
-replace_partitions = store.replace_partitions
+def _write_versions(rows: DataFrame, store_dir: str, batch_id: str) -> None:
+    (rows.repartitionByRange("deal_id", "associate_id").sortWithinPartitions("deal_id", "associate_id")
+     .write.mode("overwrite").parquet(f"{store_dir}/versions/batch={batch_id}"))
 
 
-def _slices(rows: DataFrame) -> list[tuple[dt.date, int]]:
-    return [tuple(r) for r in rows.select("month", "bucket").distinct().collect()]
+def compact(spark: SparkSession, store_dir: str) -> None:
+    """Fold all stored batches into one folder that holds each pair's latest version.
+
+    Readers switch to it when its entry is written. The folders it stands for
+    are not read any more and may be removed by the store's owner.
+    """
+    entries = _entries(spark, store_dir)
+    merged = [r[0] for r in entries.select("batch_id").collect()]
+    versions = read_versions(spark, store_dir)
+    unassigned = versions.filter(F.col("associate_id").isNull()).dropDuplicates()
+    batch_id = f"compacted-{uuid.uuid4().hex}"
+    _write_versions(winning_versions(versions).unionByName(
+        unassigned.withColumn("outcome", F.lit(MISSING_ASSOCIATE))), store_dir, batch_id)
+    _commit(spark, store_dir, batch_id, None, merged)
 
 
 def read_table(spark: SparkSession, store_dir: str, name: str, schema: StructType) -> DataFrame:
@@ -157,6 +142,21 @@ def read_table(spark: SparkSession, store_dir: str, name: str, schema: StructTyp
         *[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def _changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """What a batch changes: versions later than the stored ones, and new rows without an associate."""
+    # Files are sorted by deal id, so the scan skips those outside the batch's range.
+    first, last = batch.agg(F.min("deal_id"), F.max("deal_id")).first()
+    nearby = stored.filter(F.col("deal_id").between(F.lit(first), F.lit(last)))
+    before = winning_versions(nearby.join(batch.select(*KEY), KEY, "left_semi"), with_remarks=False)
+    before = before.select(*KEY, F.struct(*REPLACED.names).alias("replaced"))
+    changed = (winning_versions(batch).join(before, KEY, "left")
+               .filter(F.col("replaced").isNull() | (F.col("received_at") > F.col("replaced.received_at"))))
+    unassigned = (batch.select(*schemas.RAW_COLUMNS).filter(F.col("associate_id").isNull())
+                  .subtract(nearby.filter(F.col("associate_id").isNull()))
+                  .withColumn("outcome", F.lit(MISSING_ASSOCIATE)))
+    return changed.unionByName(unassigned, allowMissingColumns=True)
+
+
 def _merge_additive(spark: SparkSession, store_dir: str, name: str, spec: Additive,
                     old_clean: DataFrame, new_clean: DataFrame, batch_id: str) -> None:
     """Add the batch's signed changes to the months they touch."""
@@ -183,7 +183,8 @@ def _merge_additive(spark: SparkSession, store_dir: str, name: str, spec: Additi
     totals = (combined.groupBy(*key).agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures])
               .filter(F.col(spec.count) > 0)
               .checkpoint(eager=True))
-    replace_partitions(spark, totals, path, ["month"], months, extra={"_batch": batch_id})
+    store.replace_partitions(spark, totals, path, ["month"], months, within=["associate_id"],
+                             extra={"_batch": batch_id})
 
 
 def _rebuild(spark: SparkSession, store_dir: str, name: str, spec: Rebuilt,
@@ -198,7 +199,7 @@ def _rebuild(spark: SparkSession, store_dir: str, name: str, spec: Rebuilt,
     if rows is None:
         return
     built = spec.build(rows).checkpoint(eager=True)
-    replace_partitions(spark, built, f"{store_dir}/{name}", ["month"], months)
+    store.replace_partitions(spark, built, f"{store_dir}/{name}", ["month"], months, within=["associate_id"])
     counts = built.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
     chosen = spark.createDataFrame([(m,) for m in months], "month date")
     entries = (chosen.join(counts, "month", "left")
@@ -208,79 +209,39 @@ def _rebuild(spark: SparkSession, store_dir: str, name: str, spec: Rebuilt,
 
 
 def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id: str,
-                tables: Mapping[str, Additive | Rebuilt] | None = None,
-                buckets_per_month: int | None = None) -> list[dt.date]:
+                tables: Mapping[str, Additive | Rebuilt] | None = None) -> list[dt.date]:
     """Merge one arrival batch into the store; returns the months it touched.
 
     An incoming version replaces the stored one only when it arrived later.
-    Touched months are those of every batch row's sale date and of every
-    stored version it replaces. ``buckets_per_month`` sizes the clean table
-    of a new store; an existing store keeps its own.
+    Touched months are those of the sale dates of new versions and of the
+    versions they replace.
     """
     tables = dict(tables or {})
-    if _is_committed(spark, store_dir, batch_id):
+    if not _entries(spark, store_dir).filter(F.col("batch_id") == batch_id).isEmpty():
         return []
-    n_clean = clean_buckets(spark, store_dir, buckets_per_month)
-
-    incoming = (winning_versions(batch).withColumn("bucket", _bucket(LATEST_BUCKETS))
-                .checkpoint(eager=True))
-    buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    stored = read_latest(spark, store_dir, buckets)
-    s = stored.select(*KEY, F.col("received_at").alias("_s_at"))
-    wins = F.col("_s_at").isNull() | (F.col("received_at") > F.col("_s_at"))
-    changed = incoming.join(s, KEY, "left").filter(wins).drop("_s_at").checkpoint(eager=True)
-    replaced = stored.join(changed.select(*KEY), KEY, "left_semi")
-
-    batch_months = batch.select(month_start("sale_date").alias("m")).filter(F.col("m").isNotNull())
-    old_months = replaced.select(month_start("sale_date").alias("m")).filter(F.col("m").isNotNull())
-    months = sorted(r[0] for r in batch_months.union(old_months).distinct().collect())
-
-    # 1. quarantine: rows without associate, and winning versions that fail a check
-    no_associate = (batch.filter(F.col("associate_id").isNull()).dropDuplicates()
-                    .withColumn("reason", F.lit(MISSING_ASSOCIATE)))
-    rejected = (changed.filter(~F.col("outcome").isin(KEPT, REVERSED))
-                .select(*schemas.RAW_COLUMNS, F.col("outcome").alias("reason")))
-    store.write_quarantine(no_associate.unionByName(rejected), store_dir, batch_id)
-
-    # 2. clean slices: drop replaced pairs, add kept winners
-    def kept(df: DataFrame) -> DataFrame:
-        return (normalise(df.filter(F.col("outcome") == KEPT)).select(*schemas.CLEAN_COLUMNS)
-                .withColumn("bucket", _bucket(n_clean)))
-
-    new_clean, old_clean = kept(changed).checkpoint(eager=True), kept(replaced).checkpoint(eager=True)
-    slices = sorted(set(_slices(new_clean.select("month", "bucket")
-                                .unionByName(old_clean.select("month", "bucket")))))
-    if slices:
-        current = (read_clean(spark, store_dir, slices).withColumn("bucket", _bucket(n_clean))
-                   .join(changed.select(*KEY), KEY, "left_anti"))
-        rows = current.unionByName(new_clean).checkpoint(eager=True)
-        replace_partitions(spark, rows, f"{store_dir}/clean", ["month", "bucket"], slices)
-
-    # 3. monthly tables: additive ones by signed changes, then rebuilt ones
+    _write_versions(_changes(read_versions(spark, store_dir), batch), store_dir, batch_id)
+    changed = spark.read.schema(VERSIONS).parquet(f"{store_dir}/versions/batch={batch_id}")
+    replaced = changed.filter(F.col("replaced").isNotNull()).select("replaced.*")
+    dates = F.explode(F.array("sale_date", "replaced.sale_date"))
+    months = sorted(r[0] for r in changed.filter(F.col("associate_id").isNotNull())
+                    .select(dates.alias("sold")).select(month_start("sold").alias("month"))
+                    .filter(F.col("month").isNotNull()).distinct().collect())
+
     additive = {n: t for n, t in tables.items() if isinstance(t, Additive)}
     for name, spec in additive.items():
-        _merge_additive(spark, store_dir, name, spec, old_clean.drop("bucket"),
-                        new_clean.drop("bucket"), batch_id)
+        _merge_additive(spark, store_dir, name, spec, clean_from_winners(replaced),
+                        clean_from_winners(changed), batch_id)
     for name, spec in tables.items():
         if isinstance(spec, Rebuilt) and months:
             _rebuild(spark, store_dir, name, spec, additive, months)
 
-    # 4. latest versions of the touched buckets
-    keep_stored = stored.join(changed.select(*KEY), KEY, "left_anti")
-    new_latest = (keep_stored.unionByName(changed.select(*schemas.RAW_COLUMNS, "outcome"))
-                  .withColumn("bucket", _bucket(LATEST_BUCKETS)).checkpoint(eager=True))
-    replace_partitions(spark, new_latest, f"{store_dir}/latest", ["bucket"], buckets)
-
-    # 5. commit
-    entry = spark.createDataFrame([(batch_id, months)], "batch_id string, months array<date>")
-    entry.write.mode("append").parquet(f"{store_dir}/batches")
+    _commit(spark, store_dir, batch_id, months)
     return months
 
 
 def merge_in_batches(spark: SparkSession, raw: DataFrame, store_dir: str,
                      cutoffs: Sequence[dt.datetime],
-                     tables: Mapping[str, Additive | Rebuilt] | None = None,
-                     buckets_per_month: int | None = None) -> None:
+                     tables: Mapping[str, Additive | Rebuilt] | None = None) -> None:
     """Split the feed at ascending ``received_at`` cut-offs and merge the batches in order."""
     bounds = [None, *cutoffs, None]
     for i in range(len(bounds) - 1):
@@ -290,4 +251,4 @@ def merge_in_batches(spark: SparkSession, raw: DataFrame, store_dir: str,
             part = part.filter(F.col("received_at") > F.lit(lo).cast("timestamp"))
         if hi is not None:
             part = part.filter(F.col("received_at") <= F.lit(hi).cast("timestamp"))
-        merge_batch(spark, store_dir, part, f"batch-{i:05d}", tables, buckets_per_month)
+        merge_batch(spark, store_dir, part, f"batch-{i:05d}", tables)

@@ -144,13 +144,14 @@ def by_month(df: DataFrame, *within: str) -> DataFrame:
 
 
 def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, columns: Sequence[str],
-                       values: Sequence, extra: dict | None = None) -> None:
+                       values: Sequence, within: Sequence[str] = (), extra: dict | None = None) -> None:
     """Make ``path`` hold exactly ``rows`` for the partition values ``values``.
 
     Other partitions keep their files. A partition among ``values`` that gets
     no rows is overwritten by a single ``EMPTIED`` marker row, so its old
     rows stop being read. ``rows`` must be materialised if it was read from
-    ``path``. ``extra`` adds constant columns to every written row.
+    ``path``. A large partition is spread over several tasks by ranges of the
+    columns ``within``. ``extra`` adds constant columns to every written row.
     """
     columns = list(columns)
     present = {tuple(r) for r in rows.select(*columns).distinct().collect()}
@@ -166,7 +167,7 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, columns:
     for name, value in (extra or {}).items():
         out = out.withColumn(name, F.lit(value))
     if present or missing:
-        (out.repartitionByRange(*columns).write.mode("overwrite")
+        (out.repartitionByRange(*columns, *within).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
 
 
@@ -177,7 +178,7 @@ def write_months(df: DataFrame, path: str, months: Sequence[dt.date] | None = No
     exactly those months are, and a chosen month without rows is emptied.
     """
     if months is not None:
-        replace_partitions(df.sparkSession, df, path, ["month"], list(months))
+        replace_partitions(df.sparkSession, df, path, ["month"], list(months), within=["associate_id"])
         return
     (by_month(df.withColumn(EMPTIED, F.lit(False)), "associate_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))

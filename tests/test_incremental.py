@@ -7,10 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+import fixtures as fx
 import support as S
 from tallyboard.operators import daily, ingest, monthly
 from tallyboard.plans import deal_store, live_tables, snapshots
-from tallyboard.sources import store
 from tallyboard.sources.tables import read_deals, read_roster, read_teams
 from tallyboard.streaming.deal_stream import run_deal_stream
 
@@ -52,7 +52,7 @@ def test_batches_end_like_a_full_ingest(spark, raw):
     assert S.spark_bag(got) == S.spark_bag(monthly.category_mtd(clean))
     perf = deal_store.read_table(spark, folder, "performance", snapshots.PERFORMANCE_SCHEMA)
     assert S.spark_bag(perf) == S.spark_bag(monthly.build_performance(clean, roster, teams))
-    quarantined = store.read_quarantine(spark, folder).drop("batch")
+    quarantined = deal_store.read_quarantine(spark, folder)
     assert S.spark_bag(quarantined) == S.spark_bag(ingest.quarantined_deals(raw))
     touched = deal_store.committed_batches(spark, folder).collect()
     assert len(touched) == 4 and all(r.months for r in touched)
@@ -100,7 +100,6 @@ def test_stream_with_restart_equals_batch(spark, raw):
 
 
 def test_a_month_emptied_by_reversals(spark):
-    import fixtures as fx
     day = dt.date(2000, 1, 15)
     later = dt.datetime(2000, 2, 1, 12, 0, tzinfo=dt.timezone.utc)
     # made-up sales and their reversals
@@ -110,8 +109,8 @@ def test_a_month_emptied_by_reversals(spark):
                                  fx.deal(2, "8", day, credit="-1.00", received=later)])
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     tables = {"category_mtd": live_tables.CATEGORY_MTD}
-    deal_store.merge_batch(spark, folder, sales, "a", tables, buckets_per_month=2)
-    months = deal_store.merge_batch(spark, folder, reversals, "b", tables, buckets_per_month=2)
+    deal_store.merge_batch(spark, folder, sales, "a", tables)
+    months = deal_store.merge_batch(spark, folder, reversals, "b", tables)
     assert months == [dt.date(2000, 1, 1)]
     clean = deal_store.read_clean(spark, folder).collect()
     assert [(r.deal_id, r.associate_id) for r in clean] == [(3, "8")]
@@ -120,3 +119,70 @@ def test_a_month_emptied_by_reversals(spark):
     deal_store.merge_batch(spark, folder, reversals, "b-again", tables)
     assert deal_store.read_clean(spark, folder).count() == 1
     assert deal_store.read_table(spark, folder, "category_mtd", live_tables.CATEGORY_MTD_SCHEMA).count() == 1
+
+
+JAN, FEB = dt.date(2000, 1, 15), dt.date(2000, 2, 3)
+LATER = dt.datetime(2000, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+
+
+def _two_batches(spark):
+    """Made-up sales, then corrections: a moved sale, a rejected one, a repaired one and a repeated orphan."""
+    orphan = fx.deal(9, None, JAN)
+    return (fx.deals(spark, [fx.deal(1, "7", JAN), fx.deal(2, "8", JAN), fx.deal(3, "8", None), orphan]),
+            fx.deals(spark, [fx.deal(1, "7", FEB, received=LATER), fx.deal(2, "8", None, received=LATER),
+                             fx.deal(3, "8", FEB, received=LATER), orphan]))
+
+
+def _outcome(spark, folder):
+    months = {r.batch_id: r.months for r in deal_store.committed_batches(spark, folder).collect()}
+    mtd = deal_store.read_table(spark, folder, "category_mtd", live_tables.CATEGORY_MTD_SCHEMA)
+    return (S.spark_bag(deal_store.read_clean(spark, folder)), S.spark_bag(deal_store.read_quarantine(spark, folder)),
+            S.spark_bag(mtd), months)
+
+
+@pytest.mark.parametrize("stop_at", [None, "_write_versions", "_merge_additive", "_commit"])
+def test_a_batch_stopped_after_any_step_ends_like_an_unbroken_run(spark, monkeypatch, stop_at):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first, second = _two_batches(spark)
+    tables = {"category_mtd": live_tables.CATEGORY_MTD}
+    deal_store.merge_batch(spark, folder, first, "a", tables)
+    if stop_at:
+        step = getattr(deal_store, stop_at)
+
+        def stopped(*args):
+            if stop_at != "_commit":
+                step(*args)
+            raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(deal_store, stop_at, stopped)
+            deal_store.merge_batch(spark, folder, second, "b", tables)
+        assert deal_store.read_clean(spark, folder).count() == 2
+    deal_store.merge_batch(spark, folder, second, "b", tables)
+    clean, quarantine, mtd, months = _outcome(spark, folder)
+    everything = first.unionByName(second)
+    assert clean == S.spark_bag(ingest.clean_deals(everything)) and len(clean) == 2
+    assert quarantine == S.spark_bag(ingest.quarantined_deals(everything)) and len(quarantine) == 2
+    assert mtd == S.spark_bag(monthly.category_mtd(ingest.clean_deals(everything)))
+    assert months["b"] == [dt.date(2000, 1, 1), dt.date(2000, 2, 1)]
+
+
+def test_batches_only_add_files_and_can_be_compacted(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first, second = _two_batches(spark)
+
+    def files():
+        return {(p, os.stat(os.path.join(p, f)).st_mtime_ns, f)
+                for p, _, names in os.walk(os.path.join(folder, "versions")) for f in names}
+
+    deal_store.merge_batch(spark, folder, first, "a")
+    before = files()
+    deal_store.merge_batch(spark, folder, second, "b")
+    assert before < files()
+    expected = _outcome(spark, folder)
+    deal_store.compact(spark, folder)
+    assert _outcome(spark, folder) == expected
+    assert deal_store.read_versions(spark, folder).count() == 4
+    assert deal_store.merge_batch(spark, folder, second, "b") == []
+    deal_store.merge_batch(spark, folder, fx.deals(spark, []), "c")
+    assert _outcome(spark, folder)[:2] == expected[:2]
