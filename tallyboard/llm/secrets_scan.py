@@ -3,10 +3,10 @@
 Three patterns (assignments to password-like names, access keys, long
 hexadecimal strings) give certain findings. Every further run of key-like
 characters that holds a digit is a candidate. A character-level convolutional
-network reads each candidate with the text around it. It is trained on a
-bounded sample in which pattern findings are the positive cases and all other
-candidates the negative ones; its outputs are calibrated on a part of the
-sample that it has not seen, and the threshold is the highest one that still
+network reads each candidate with the text around it. It is trained on two
+bounded samples: pattern findings are the positive cases, other candidates the
+negative ones. Its outputs are calibrated on cases that it has not seen, with
+the true shares of both, and the threshold is the highest one that still
 recalls the wanted share of known secrets there.
 """
 
@@ -15,6 +15,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import batched
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +32,13 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 DIGIT = re.compile("[0-9]")
 KINDS = ("assign", "access", "hex", "network")
 
-SAMPLE = 8000                   # most candidates that the network is trained and calibrated on
+SAMPLE = 8000                   # most known secrets, and most other candidates, to train and calibrate on
+AT_ONCE = 4096                  # windows that the network reads together
 BEFORE, INSIDE, AFTER = 20, 36, 8
 LETTERS, DEPTH, REACH, FILTERS = 128, 8, 5, 24
 RECALL = 0.95
 LEAST_PROBABILITY = 0.9         # whatever the recall, less certain candidates are no findings
 
-SCANNED = "doc_id long, spans array<struct<start:long,kind:int,end:long>>, candidates array<struct<start:long,end:long,known:boolean,window:string>>"
-
 
 def patterns(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every pattern finding, in order."""
@@ -54,31 +55,68 @@ def window(text: str, start: int, end: int) -> str:
             + text[end:end + AFTER].ljust(AFTER))
 
 
-def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id, spans, candidates`` of every row; NULL texts count as empty.
+def candidates(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """``(start, end)`` of every candidate that overlaps none of the pattern findings."""
+    for m in CANDIDATE.finditer(text):
+        if DIGIT.search(m[0]) and not any(a < m.end() and m.start() < b for a, _, b in found):
+            yield m.span()
+
+
+class Smallest:
+    """The texts with the smallest hashes among all offered, each with one of its windows."""
+
+    def __init__(self, size: int):
+        self.size, self.limit, self.seen = size, 1 << 32, 0
+        self.windows: dict[int, str] = {}
+
+    def offer(self, text: str, start: int, end: int) -> None:
+        self.seen += 1
+        number = crc32(text[start:end].encode())
+        if number < self.limit:
+            shown = window(text, start, end)
+            self.windows[number] = min(shown, self.windows.get(number, shown))
+            if len(self.windows) > 2 * self.size:
+                self.cut()
+
+    def cut(self) -> None:
+        kept = sorted(self.windows)[:self.size]
+        self.windows = {n: self.windows[n] for n in kept}
+        if len(kept) == self.size:
+            self.limit = kept[-1] + 1
+
 
-    A candidate is ``known`` if it overlaps a pattern finding.
+def cases(docs: DataFrame, size: int) -> tuple[list[str], list[str], float]:
+    """Windows of at most ``size`` known secrets and of as many other candidates, and how many
+    known secrets there are for each other candidate.
+
+    Both are chosen by the hash of the text found, so repeated texts count once.
     """
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = pa.schema([("doc_id", pa.int64()),
-                           ("spans", pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))),
-                           ("candidates", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()),
-                                                              ("known", pa.bool_()), ("window", pa.string())])))])
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = Smallest(size), Smallest(size)
         for batch in batches:
-            spans, candidates = [], []
             for value in batch.column("text"):
                 text = value.as_py() or ""
                 found = patterns(text)
-                spans.append([{"start": a, "kind": k, "end": b} for a, k, b in found])
-                candidates.append([
-                    {"start": m.start(), "end": m.end(), "window": window(text, *m.span()),
-                     "known": any(a < m.end() and m.start() < b for a, _, b in found)}
-                    for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, kinds.types[1]),
-                                              pa.array(candidates, kinds.types[2])], schema=kinds)
-
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(compute, SCANNED)
+                for start, _, end in found:
+                    drawn[1].offer(text, start, end)
+                for start, end in candidates(text, found):
+                    drawn[0].offer(text, start, end)
+        for known, part in enumerate(drawn):
+            part.cut()
+            rows = [*part.windows.items(), (None, None)]         # the last row holds the count
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([known] * len(rows), pa.int32()), pa.array([n for n, _ in rows], pa.int64()),
+                 pa.array([w for _, w in rows], pa.string()), pa.array([0] * (len(rows) - 1) + [part.seen], pa.int64())],
+                ["known", "number", "window", "seen"])
+
+    drawn = (docs.select(F.col("text").cast("string").alias("text"))
+             .mapInArrow(draw, "known int, number long, window string, seen long")
+             .groupBy("known", "number").agg(F.min("window").alias("window"), F.sum("seen").alias("seen"))
+             .checkpoint(eager=True))
+    seen = {r["known"]: r["seen"] for r in drawn.filter("number is null").collect()}
+    other, known = ([r["window"] for r in drawn.filter((F.col("known") == kind) & F.col("number").isNotNull())
+                     .orderBy("number").limit(size).collect()] for kind in (0, 1))
+    return known, other, seen.get(1, 0) / max(seen.get(0, 0), 1)
 
 
 def _codes(windows: list[str]) -> np.ndarray:
@@ -134,13 +172,19 @@ class Network:
                     second += 0.001 * (slope**2 - second)
                     self.weights[name] -= 0.005 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
 
-    def calibrate(self, codes: np.ndarray, labels: np.ndarray, recall: float) -> None:
-        """Fit the logistic curve of outputs, then the highest threshold with the wanted recall."""
+    def calibrate(self, codes: np.ndarray, labels: np.ndarray, recall: float, odds: float | None = None) -> None:
+        """Fit the logistic curve of outputs, then the highest threshold with the wanted recall.
+
+        ``odds`` is how many secrets there are for each other candidate where
+        the network will be used; by default, as many as in ``labels``.
+        """
         raw = self._forward(codes)[-1]
         for _ in range(500):
             error = 1 / (1 + np.exp(-np.clip(self.slope * raw + self.shift, -30, 30))) - labels
             self.slope -= 0.05 * (error * raw).mean()
             self.shift -= 0.05 * error.mean()
+        if odds:
+            self.shift += np.log(odds * (labels == 0).sum() / max((labels == 1).sum(), 1))
         if (labels == 1).any():
             known = np.sort(self.probabilities(codes)[labels == 1])
             self.threshold = max(known[int((1 - recall) * len(known))], LEAST_PROBABILITY)
@@ -149,48 +193,55 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.slope * self._forward(codes)[-1] + self.shift, -30, 30)))
 
 
-def fit(scanned: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> Network:
-    """Train on at most ``sample`` candidates, chosen by the hash of their text.
+def fit(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> Network:
+    """Train on at most ``sample`` known secrets and as many other candidates.
 
-    With fewer than ten candidates of either kind the network finds nothing.
+    With fewer than ten of either kind the network finds nothing.
     """
-    cases = (scanned.select(F.explode("candidates").alias("c")).select("c.window", F.col("c.known").cast("int").alias("known"))
-             .distinct().orderBy(F.xxhash64("window"), "window").limit(sample).collect())
+    known, other, odds = cases(docs, sample)
     network = Network()
-    labels = np.array([r["known"] for r in cases], dtype=float)
-    if min((labels == 1).sum(), (labels == 0).sum()) < 10:
+    if min(len(known), len(other)) < 10:
         return network
-    codes = _codes([r["window"] for r in cases])
+    codes, labels = _codes(known + other), np.repeat([1.0, 0.0], [len(known), len(other)])
     unseen = np.arange(len(codes)) % 4 == 0
     network.train(codes[~unseen], labels[~unseen])
-    network.calibrate(codes[unseen], labels[unseen], recall)
+    network.calibrate(codes[unseen], labels[unseen], recall, odds)
     return network
 
 
 def find(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> DataFrame:
     """``doc_id, spans``: every secret's ``start``, ``kind`` (a place in ``KINDS``) and ``end``.
 
-    Positions count characters; ``end`` is exclusive. Pattern findings always
-    stay; the network adds candidates that overlap none of them.
+    Positions count characters; ``end`` is exclusive. NULL texts count as
+    empty. Pattern findings always stay; the network adds candidates that
+    overlap none of them.
     """
-    scanned = scan(docs).checkpoint(eager=True)
-    network = fit(scanned, sample, recall)
+    network = fit(docs, sample, recall)
+    kinds = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("candidates").to_pylist()
-            new = [(row, c) for row, found in enumerate(lists) for c in found if not c["known"]]
-            spans = batch.column("spans").to_pylist()
-            if new and network.weights:
-                sure = network.probabilities(_codes([c["window"] for _, c in new])) >= network.threshold
-                for (row, c), taken in zip(new, sure.tolist(), strict=True):
-                    if taken:
-                        spans[row].append({"start": c["start"], "kind": len(KINDS) - 1, "end": c["end"]})
-            spans = [sorted(s, key=lambda x: (x["start"], x["kind"])) for s in spans]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, batch.schema.field("spans").type)],
-                                             ["doc_id", "spans"])
-
-    return scanned.mapInArrow(add, SCANNED.rsplit(", candidates", 1)[0])
+            spans: list[set[tuple[int, int, int]]] = []
+
+            def unknown(texts: pa.Array, spans=spans) -> Iterator[tuple[int, int, int, str]]:
+                for row, value in enumerate(texts):
+                    text = value.as_py() or ""
+                    found = patterns(text)
+                    spans.append(set(found))
+                    if network.weights:
+                        for start, end in candidates(text, found):
+                            yield row, start, end, window(text, start, end)
+
+            for part in batched(unknown(batch.column("text")), AT_ONCE):
+                sure = network.probabilities(_codes([c[-1] for c in part])) >= network.threshold
+                for i in np.flatnonzero(sure).tolist():
+                    row, start, end, _ = part[i]
+                    spans[row].add((start, len(KINDS) - 1, end))
+            listed = [[{"start": a, "kind": k, "end": b} for a, k, b in sorted(s)] for s in spans]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(listed, kinds)], ["doc_id", "spans"])
+
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return docs.mapInArrow(scan, "doc_id long, spans array<struct<start:long,kind:int,end:long>>")
 
 
 def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
