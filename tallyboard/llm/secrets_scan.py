@@ -2,8 +2,9 @@
 
 Three patterns (assignments to password-like names, access keys, long
 hexadecimal strings) give certain findings. Every further run of key-like
-characters that holds a digit is a candidate. A character-level convolutional
-network reads each candidate with the text around it. It is trained on two
+characters is a candidate. A character-level convolutional network reads each
+candidate with the text around it, a long one in overlapping parts of which the
+most suspicious counts. It is trained on two
 bounded samples: pattern findings are the positive cases, other candidates the
 negative ones. Its outputs are calibrated on cases that it has not seen, with
 the true shares of both, and the threshold is the highest one that still
@@ -28,8 +29,7 @@ from tallyboard.llm.tables import read
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-DIGIT = re.compile("[0-9]")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")        # as short as the shortest password of a pattern
 KINDS = ("assign", "access", "hex", "network")
 
 SAMPLE = 8000                   # most known secrets, and most other candidates, to train and calibrate on
@@ -55,11 +55,19 @@ def window(text: str, start: int, end: int) -> str:
             + text[end:end + AFTER].ljust(AFTER))
 
 
+def parts(start: int, end: int) -> Iterator[tuple[int, int]]:
+    """A candidate in parts that fit into a window, each overlapping half of the one before."""
+    for at in range(start, max(end - INSIDE // 2, start + 1), INSIDE // 2):
+        yield at, min(at + INSIDE, end)
+
+
 def candidates(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """``(start, end)`` of every candidate that overlaps none of the pattern findings."""
-    for m in CANDIDATE.finditer(text):
-        if DIGIT.search(m[0]) and not any(a < m.end() and m.start() < b for a, _, b in found):
+    """``(start, end)`` of every candidate in the text between the pattern findings."""
+    at = 0
+    for start, _, end in [*found, (len(text), 0, len(text))]:
+        for m in CANDIDATE.finditer(text, at, max(at, start)):
             yield m.span()
+        at = max(at, end)
 
 
 class Smallest:
@@ -99,8 +107,9 @@ def cases(docs: DataFrame, size: int) -> tuple[list[str], list[str], float]:
                 found = patterns(text)
                 for start, _, end in found:
                     drawn[1].offer(text, start, end)
-                for start, end in candidates(text, found):
-                    drawn[0].offer(text, start, end)
+                for candidate in candidates(text, found):
+                    for start, end in parts(*candidate):
+                        drawn[0].offer(text, start, end)
         for known, part in enumerate(drawn):
             part.cut()
             rows = [*part.windows.items(), (None, None)]         # the last row holds the count
@@ -189,8 +198,23 @@ class Network:
             known = np.sort(self.probabilities(codes)[labels == 1])
             self.threshold = max(known[int((1 - recall) * len(known))], LEAST_PROBABILITY)
 
+    def _outputs(self, codes: np.ndarray) -> np.ndarray:
+        """The last result of ``_forward``, from each letter's share in each filter."""
+        w = self.weights
+        shares = np.einsum("ld,drf->rlf", w["letters"], w["filters"].reshape(DEPTH, REACH, FILTERS)).astype(np.float32)
+        wide, result = codes.shape[1] - REACH + 1, np.zeros(len(codes))
+        for at in range(0, len(codes), 128):                     # few enough for the processor's cache
+            part = codes[at:at + 128]
+            responses = shares[0].take(part[:, :wide], axis=0)
+            for place in range(1, REACH):
+                responses += shares[place].take(part[:, place:place + wide], axis=0)
+            half = -(-wide // 2)                                 # two halves first: much faster than one maximum
+            peak = np.maximum(responses[:, :half], responses[:, -half:]).max(axis=1)
+            result[at:at + 128] = np.maximum(peak + w["bias"], 0) @ w["out"] + w["out_bias"]
+        return result
+
     def probabilities(self, codes: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self._forward(codes)[-1] + self.shift, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * self._outputs(codes) + self.shift, -30, 30)))
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> Network:
@@ -230,7 +254,8 @@ def find(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> DataF
                     spans.append(set(found))
                     if network.weights:
                         for start, end in candidates(text, found):
-                            yield row, start, end, window(text, start, end)
+                            for part in parts(start, end):
+                                yield row, start, end, window(text, *part)
 
             for part in batched(unknown(batch.column("text")), AT_ONCE):
                 sure = network.probabilities(_codes([c[-1] for c in part])) >= network.threshold
