@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tallyboard.llm.tables import read
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+NAMES = ("passw", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")        # as short as the shortest password of a pattern
@@ -35,30 +36,37 @@ KINDS = ("assign", "access", "hex", "network")
 SAMPLE = 8000                   # most known secrets, and most other candidates, to train and calibrate on
 AT_ONCE = 4096                  # windows that the network reads together
 BEFORE, INSIDE, AFTER = 20, 36, 8
+SHORT = (8, 13)                 # sizes of candidates that are read in narrower windows
 LETTERS, DEPTH, REACH, FILTERS = 128, 8, 5, 24
 RECALL = 0.95
-LEAST_PROBABILITY = 0.9         # whatever the recall, less certain candidates are no findings
 
 
 def patterns(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every pattern finding, in order."""
-    found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+    found, lower = [], text.lower()
+    if any(name in lower for name in NAMES):     # much faster than the pattern, which most texts do not need
+        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     return sorted(found)
 
 
-def window(text: str, start: int, end: int) -> str:
-    """A candidate's beginning with its surroundings, in fixed places."""
-    return (text[max(0, start - BEFORE):start].rjust(BEFORE) + text[start:min(end, start + INSIDE)].ljust(INSIDE)
+def window(text: str, start: int, end: int, name: int | None = None) -> str:
+    """A candidate's beginning with its surroundings, in fixed places.
+
+    What stands from ``name`` to ``start`` is left out.
+    """
+    name = start if name is None else name
+    return (text[max(0, name - BEFORE):name].rjust(BEFORE) + text[start:min(end, start + INSIDE)].ljust(INSIDE)
             + text[end:end + AFTER].ljust(AFTER))
 
 
-def parts(start: int, end: int) -> Iterator[tuple[int, int]]:
+def parts(start: int, end: int) -> list[tuple[int, int]]:
     """A candidate in parts that fit into a window, each overlapping half of the one before."""
-    for at in range(start, max(end - INSIDE // 2, start + 1), INSIDE // 2):
-        yield at, min(at + INSIDE, end)
+    if end - start <= INSIDE:
+        return [(start, end)]
+    return [(at, min(at + INSIDE, end)) for at in range(start, end - INSIDE // 2, INSIDE // 2)]
 
 
 def candidates(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
@@ -77,11 +85,11 @@ class Smallest:
         self.size, self.limit, self.seen = size, 1 << 32, 0
         self.windows: dict[int, str] = {}
 
-    def offer(self, text: str, start: int, end: int) -> None:
+    def offer(self, text: str, start: int, end: int, name: int | None = None) -> None:
         self.seen += 1
         number = crc32(text[start:end].encode())
         if number < self.limit:
-            shown = window(text, start, end)
+            shown = window(text, start, end, name)
             self.windows[number] = min(shown, self.windows.get(number, shown))
             if len(self.windows) > 2 * self.size:
                 self.cut()
@@ -98,6 +106,8 @@ def cases(docs: DataFrame, size: int) -> tuple[list[str], list[str], float]:
     known secrets there are for each other candidate.
 
     Both are chosen by the hash of the text found, so repeated texts count once.
+    Names like ``password=`` are left out of the windows: the network is to
+    learn what secrets look like, not what the patterns look for.
     """
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn = Smallest(size), Smallest(size)
@@ -105,8 +115,9 @@ def cases(docs: DataFrame, size: int) -> tuple[list[str], list[str], float]:
             for value in batch.column("text"):
                 text = value.as_py() or ""
                 found = patterns(text)
-                for start, _, end in found:
-                    drawn[1].offer(text, start, end)
+                for name, kind, end in found:
+                    start = ASSIGN.match(text, name).start(2) if kind == 0 else name
+                    drawn[1].offer(text, start, end, name)
                 for candidate in candidates(text, found):
                     for start, end in parts(*candidate):
                         drawn[0].offer(text, start, end)
@@ -130,7 +141,10 @@ def cases(docs: DataFrame, size: int) -> tuple[list[str], list[str], float]:
 
 def _codes(windows: list[str]) -> np.ndarray:
     points = np.frombuffer("".join(windows).encode("utf-32-le"), np.uint32).reshape(len(windows), -1)
-    return np.minimum(points, LETTERS - 1).astype(np.int64)
+    codes = np.minimum(points, LETTERS - 1).astype(np.int64)
+    codes[:, :BEFORE] += LETTERS                # a letter beside a candidate is not one inside it
+    codes[:, BEFORE + INSIDE:] += LETTERS
+    return codes
 
 
 @dataclass
@@ -155,7 +169,7 @@ class Network:
     def train(self, codes: np.ndarray, labels: np.ndarray, epochs: int = 12, batch: int = 64) -> None:
         """Adam on the cross-entropy; both classes weigh the same."""
         random = np.random.default_rng(3)
-        self.weights = {"letters": random.normal(0, 0.5, (LETTERS, DEPTH)), "bias": np.zeros(FILTERS),
+        self.weights = {"letters": random.normal(0, 0.5, (2 * LETTERS, DEPTH)), "bias": np.zeros(FILTERS),
                         "filters": random.normal(0, (DEPTH * REACH) ** -0.5, (DEPTH * REACH, FILTERS)),
                         "out": random.normal(0, FILTERS ** -0.5, FILTERS), "out_bias": np.zeros(1)}
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
@@ -196,21 +210,33 @@ class Network:
             self.shift += np.log(odds * (labels == 0).sum() / max((labels == 1).sum(), 1))
         if (labels == 1).any():
             known = np.sort(self.probabilities(codes)[labels == 1])
-            self.threshold = max(known[int((1 - recall) * len(known))], LEAST_PROBABILITY)
+            self.threshold = known[int((1 - recall) * len(known))]
 
     def _outputs(self, codes: np.ndarray) -> np.ndarray:
         """The last result of ``_forward``, from each letter's share in each filter."""
         w = self.weights
         shares = np.einsum("ld,drf->rlf", w["letters"], w["filters"].reshape(DEPTH, REACH, FILTERS)).astype(np.float32)
-        wide, result = codes.shape[1] - REACH + 1, np.zeros(len(codes))
-        for at in range(0, len(codes), 128):                     # few enough for the processor's cache
-            part = codes[at:at + 128]
-            responses = shares[0].take(part[:, :wide], axis=0)
-            for place in range(1, REACH):
-                responses += shares[place].take(part[:, place:place + wide], axis=0)
-            half = -(-wide // 2)                                 # two halves first: much faster than one maximum
-            peak = np.maximum(responses[:, :half], responses[:, -half:]).max(axis=1)
-            result[at:at + 128] = np.maximum(peak + w["bias"], 0) @ w["out"] + w["out_bias"]
+        result = np.zeros(len(codes))
+
+        def fill(rows: np.ndarray, columns: np.ndarray) -> None:
+            wide = len(columns) - REACH + 1
+            half = -(-wide // 2)
+            for at in range(0, len(rows), 128):                  # few enough for the processor's cache
+                part = codes[rows[at:at + 128, None], columns]
+                responses = shares[0].take(part[:, :wide], axis=0)
+                for place in range(1, REACH):
+                    responses += shares[place].take(part[:, place:place + wide], axis=0)
+                peak = np.maximum(responses[:, :half], responses[:, -half:]).max(axis=1)     # faster than one maximum
+                result[rows[at:at + 128]] = np.maximum(peak + w["bias"], 0) @ w["out"] + w["out_bias"]
+
+        # Of the blanks behind a short candidate, a filter's reach gives the same maximum as all.
+        columns = np.arange(codes.shape[1])
+        left = np.full(len(codes), True)
+        for size in SHORT:
+            short = left & (codes[:, BEFORE + size:BEFORE + INSIDE] == ord(" ")).all(axis=1)
+            fill(np.flatnonzero(short), np.delete(columns, slice(BEFORE + size + REACH, BEFORE + INSIDE)))
+            left &= ~short
+        fill(np.flatnonzero(left), columns)
         return result
 
     def probabilities(self, codes: np.ndarray) -> np.ndarray:
