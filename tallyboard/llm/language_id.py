@@ -9,6 +9,7 @@ language whose prototype has the largest cosine with its own vector.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,7 @@ from tallyboard.llm.token_counts import slices
 DIMENSIONS = 1024
 UNDETERMINED = "und"
 LOWEST_SCORE = 0.1              # three times what unrelated vectors reach by chance
+ENOUGH_TRIPLES = 100            # in shorter texts, even a known language can score lower
 HELD_OUT_FOLD, FOLDS = 0, 5
 
 GAP = 0                         # stands for everything between words
@@ -51,7 +53,7 @@ def _bound(code: int) -> np.ndarray:
 
 
 def _profiles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's vector, scaled to length 1 (0 without letters)."""
+    """Each text's vector, scaled to length 1 (0 without letters), and its number of letter triples."""
     result = np.zeros((len(texts), DIMENSIONS), np.float32)
     chars = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
     letters = _alphabet()[0][chars]
@@ -59,8 +61,8 @@ def _profiles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     kept = np.ones(len(letters), dtype=bool)         # one gap between words
     kept[1:] = (letters[1:] != GAP) | (letters[:-1] != GAP)
     letters, owner = letters[kept], owner[kept]
-    if len(letters) < 3:
-        return result, np.zeros(len(texts), dtype=bool)
+    if not len(letters):
+        return result, np.zeros(len(texts), dtype=np.int64)
     padded = np.concatenate([[GAP], letters, [GAP]])
     codes = (padded[:-2] * LETTERS + padded[1:-1]) * LETTERS + padded[2:]
     inside = letters != GAP
@@ -74,7 +76,7 @@ def _profiles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if a < b:
             result[i] = counts[a:b].astype(np.float32) @ vectors[gram[a:b]].astype(np.float32)
     length = np.linalg.norm(result, axis=1, keepdims=True)
-    return result / np.where(length, length, 1), np.diff(edges) > 0
+    return result / np.where(length, length, 1), np.bincount(owner, minlength=len(texts))
 
 
 def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -116,16 +118,17 @@ class Judge:
         self.names = np.array([*prototypes, UNDETERMINED], dtype=object)
         self.matrix = np.stack([*prototypes.values(), np.zeros(DIMENSIONS)]).astype(np.float32)
 
-    def judge(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Language and score of each text."""
-        langs, scores = [], [np.zeros(0)]
-        for vectors, lettered in _chunks(texts):
+    def judge(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, score and number of letter triples of each text."""
+        langs, scores, sizes = [], [np.zeros(0)], [np.zeros(0, np.int64)]
+        for vectors, triples in _chunks(texts):
             cosines = np.clip(vectors @ self.matrix.T, 0, 1).astype(float)
-            cosines[:, -1] = np.where(lettered & (len(self.names) > 1), -1, 2)
+            cosines[:, -1] = np.where((triples > 0) & (len(self.names) > 1), -1, 2)
             best = cosines.argmax(axis=1)
             langs.extend(self.names[best])
             scores.append(np.where(best < len(self.names) - 1, cosines[np.arange(len(best)), best], 0))
-        return langs, np.concatenate(scores)
+            sizes.append(triples)
+        return langs, np.concatenate(scores), np.concatenate(sizes)
 
 
 def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
@@ -139,7 +142,7 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, scores = judge.judge(batch.column("text"))
+            langs, scores, _ = judge.judge(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs, pa.string()),
                                               pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
@@ -155,15 +158,20 @@ def held_out(doc_id):
 def in_known_language(docs: DataFrame, lowest_score: float = LOWEST_SCORE) -> DataFrame:
     """The rows of ``docs`` that read like one of its languages.
 
-    Texts without letters and those whose best cosine is below
-    ``lowest_score`` go; the others keep all their columns.
+    Texts without letters go, and so do those whose best cosine is below
+    ``lowest_score`` if they have enough letter triples to judge by. Without
+    any labelled document there is nothing to compare with, and all texts with
+    letters stay. Rows keep all their columns.
     """
-    judge = Judge(learn(docs.filter(~held_out(F.col("doc_id")))))
+    prototypes = learn(docs.filter(~held_out(F.col("doc_id"))))
+    judge = Judge(prototypes)
+    enough = ENOUGH_TRIPLES if prototypes else math.inf
     at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(judge.judge(batch.column(at))[1] >= lowest_score))
+            _, scores, triples = judge.judge(batch.column(at))
+            yield batch.filter(pa.array((triples > 0) & ((triples < enough) | (scores >= lowest_score))))
 
     return docs.mapInArrow(keep, docs.schema)
 
