@@ -91,7 +91,8 @@ class Queries:
             return
         with np.errstate(divide="ignore", invalid="ignore"):
             needed = self.floor / self.lengths                   # length a vector needs at cosine 1
-            cosine = np.where(self.lengths > 0, needed / lengths[0], -1)
+            every = (self.lengths == 0) | ((lengths[0] == 0) & (self.floor <= 0))       # zero vectors score 0
+            cosine = np.where(every, -1, needed / lengths[0])
         steep = (cosine >= STEEP) & (cosine <= 1 + SLACK)
         if steep.any():
             directions = vectors / np.maximum(lengths, 1e-300)[:, None]

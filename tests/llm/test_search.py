@@ -27,6 +27,14 @@ def test_largest_products_are_exact(spark, rows_of, kind, monkeypatch):
     assert rows_of(found, "query_id", "rank", "vec_id", "score") == sorted(expected, key=repr)
 
 
+def test_zero_vectors_tie_with_unrelated_ones(spark, rows_of, monkeypatch):
+    monkeypatch.setattr(vector_search, "BUCKET", 64)
+    rows = [(i, [0.0] * 64) for i in range(200)] + [(1000 + i, [float(i == j) for j in range(64)]) for i in range(64)]
+    vectors = vector_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = vector_search.largest_products(vectors, vectors.filter("vec_id = 1000"))
+    assert rows_of(found, "rank", "vec_id", "score") == sorted([(i + 1, i, 0) for i in range(10)], key=repr)
+
+
 def test_few_and_no_vectors(spark):
     vectors = vector_search.whole_vectors(spark.createDataFrame(
         [(1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, [])], "vec_id long, embedding array<double>"))
