@@ -10,6 +10,7 @@ every possible place; each is verified with Myers' bit-parallel edit distance.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from tallyboard.llm.tables import read
 
 EDIT_SHARE = 0.08
-SHORTEST_ITEM = 20              # shorter items occur in ordinary text by chance
+SHORT_ITEM = 20                 # shorter items must occur as they are, in whole words
+FEWEST_WORDS = 3                # short items of fewer words occur in ordinary text by chance
 LONGEST_PASSAGE = 500
+WORD = re.compile(r"\w+")
 ITEM_BYTES_AT_ONCE = 16 << 20   # most benchmark text that is sent to the executors together
 
 
@@ -32,6 +35,11 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def in_whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` is cut at ``start`` or ``end``."""
+    return not any(text[max(0, at - 1):at].isalnum() and text[at:at + 1].isalnum() for at in (start, end))
+
+
 def edit_distance_inside(passage: str, text: str) -> int:
     """The fewest edits that turn ``passage`` into some part of ``text``."""
     size = len(passage)
@@ -62,20 +70,21 @@ class Matcher:
     """Finds items in texts, each within its edit budget."""
 
     def __init__(self, items: tuple[tuple[int, str], ...], edit_share: float):
-        self.passages: list[tuple[int, str, int]] = []
+        self.passages: list[tuple[int, str, int, bool]] = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item, text in items:
             text = plain(text)
-            if len(text) < SHORTEST_ITEM:
+            short = len(text) < SHORT_ITEM
+            if short and len(WORD.findall(text)) < FEWEST_WORDS:
                 continue
             parts = math.ceil(len(text) / LONGEST_PASSAGE)
             for p in range(parts):
                 passage = text[p * len(text) // parts:(p + 1) * len(text) // parts]
-                budget = int(len(passage) * edit_share)
+                budget = 0 if short else int(len(passage) * edit_share)
                 cuts = [i * len(passage) // (budget + 1) for i in range(budget + 2)]
                 for a, b in zip(cuts, cuts[1:], strict=False):
                     pieces.setdefault(passage[a:b], []).append((len(self.passages), a))
-                self.passages.append((item, passage, budget))
+                self.passages.append((item, passage, budget, short))
         self.search = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.search.add_word(piece, (len(piece), places))
@@ -90,10 +99,12 @@ class Matcher:
         for end, (size, places) in self.search.iter(text):
             for number, offset in places:
                 start = end + 1 - size - offset
-                item, passage, budget = self.passages[number]
+                item, passage, budget, short = self.passages[number]
                 if (number, start) in tried or found.get(item) == 0:
                     continue
                 tried.add((number, start))
+                if short and not in_whole_words(text, start, end + 1):
+                    continue
                 if text.startswith(passage, max(start, 0)):
                     edits = 0
                 else:
@@ -126,8 +137,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE)
     ``benchmark`` has columns ``item_id`` and ``text``. An item of ``n``
     characters may differ in ``edit_share * n`` edits. Items longer than
     ``LONGEST_PASSAGE`` are looked for passage by passage, and any passage
-    counts; those shorter than ``SHORTEST_ITEM`` are not looked for. NULL
-    texts contain nothing. A benchmark too large to send at once is worked
+    counts. Items shorter than ``SHORT_ITEM`` must occur without an edit and in
+    whole words; those of them with fewer than ``FEWEST_WORDS`` words are not
+    looked for. NULL texts contain nothing. A benchmark too large to send at once is worked
     through in blocks of bounded size, each against all documents.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -74,6 +74,14 @@ def test_edited_items_are_found_and_clean_documents_stay(spark, docs, no_docs, r
     assert decontamination.leaks(own, benchmark.filter("false")).count() == 0
 
 
+def test_short_items_are_found_in_whole_words(spark, rows_of):
+    benchmark = spark.createDataFrame([(1, "Who won it?"), (2, "is 2 a prime"), (3, "of the")], "item_id long, text string")
+    texts = ["Quiz: who  won it? Nobody.", "Is 2 a prime", "this 2 a prime", "is 2 a primer", "is 2 a prime.", "who wins it? one of the"]
+    own = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert rows_of(decontamination.leaks(own, benchmark), "doc_id", "item_id", "edits") == [(0, 1, 0), (1, 2, 0), (4, 2, 0)]
+    assert rows_of(decontamination.without_leaks(own, benchmark), "doc_id") == [(2,), (3,), (5,)]
+
+
 def test_a_large_benchmark_is_worked_through_in_blocks(spark, rows_of, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEM_BYTES_AT_ONCE", 400)
     items = [(i, f"benchmark question number {i} about {'abcdefghij'[i] * 9}") for i in range(10)]
