@@ -13,8 +13,10 @@ Texts are laid end to end and cut into equal chunks that advance in step, one
 array operation per character position. No piece continues across the start
 of a word, so from its first word start on, a chunk's state no longer depends
 on where it was entered: its state map is a constant, except for the opening
-fragment. A prefix scan over the chunks passes exit states on to the next
-chunk's fragment, and a prefix sum of the emitted counts gives each text's total.
+fragment. All fragments are repeated together from their left neighbours' exit
+states, until no exit state changes: mostly once or twice, as states forget what
+lies further back than a few tokens. A prefix sum of the emitted counts gives
+each text's total.
 """
 
 from __future__ import annotations
@@ -171,19 +173,21 @@ class Transducer:
         for i in range(steps):
             packed = self._advance(state, by_step[i])
             gained[i], state = (packed & 63) - OFFSET, packed >> 6
-        # Fragments before a chunk's first word start, again from the state they are entered in.
+        # Fragments before a chunk's first word start, again from the state they are entered in. A chunk without
+        # a word start may then be left in another state, and the next one is repeated, too.
         entered = np.concatenate([[0], state[:-1]])
         again = np.flatnonzero((opening > 0) & (entered > 0))
-        whole = set(again[opening[again] == steps].tolist())
-        rounds = [again] if not whole else [np.array([c]) for c in again.tolist()]
-        for chunk in rounds:
-            inside = state[chunk - 1]
-            for i in range(int(opening[chunk].max(initial=0))):
-                chunk, inside = chunk[opening[chunk] > i], inside[opening[chunk] > i]
+        while len(again):
+            chunk, inside, left = again, state[again - 1], state.copy()
+            for i in range(int(opening[again].max())):
+                going = opening[chunk] > i
+                chunk, inside = chunk[going], inside[going]
                 packed = self._advance(inside, by_step[i, chunk])
                 gained[i, chunk], inside = (packed & 63) - OFFSET, packed >> 6
-            if whole and int(chunk[0]) in whole:
-                state[chunk] = inside
+                if i == steps - 1:
+                    left[chunk] = inside
+            again = np.flatnonzero(left[:-1] != state[:-1]) + 1
+            again, state = again[opening[again] > 0], left
         total = np.concatenate([[0], np.cumsum(gained.T.ravel(), dtype=np.int64)])
         return np.diff(total[np.concatenate([[0], ends + 1])])
 

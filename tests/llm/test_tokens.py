@@ -1,6 +1,7 @@
 """Token counts and byte-pair coding against the tokenizer libraries."""
 
 import os
+from pathlib import Path
 
 import numpy as np
 import sentencepiece
@@ -18,6 +19,18 @@ def test_counts_equal_the_library(docs, no_docs, rows_of):
     assert token_counts.count_tokens(no_docs, path).count() == 0
 
 
+def test_texts_without_word_starts_are_not_replayed_chunk_by_chunk(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE)
+    random = np.random.default_rng(3)
+    texts = ["".join(random.choice(list(letters), 30_000)) for letters in ("etaoinshrdlu", "ab", "漢字かな")] + ["two words"]
+    transducer, calls = token_counts._transducer(Path(path).read_bytes()), []
+    advance = transducer._advance
+    monkeypatch.setattr(transducer, "_advance", lambda *x: calls.append(1) or advance(*x))
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert transducer.count(texts).tolist() == [len(library.encode(t)) for t in texts]
+    assert len(calls) < 5_000        # one after another, they take about 90,000
+
+
 def test_ids_and_decoded_texts_equal_the_library(docs, no_docs, rows_of):
     library = Tokenizer.from_file(bpe.vocabulary_path())
     expected = []
