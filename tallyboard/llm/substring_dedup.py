@@ -1,17 +1,15 @@
-"""Substring deduplication by relative Lempel-Ziv parsing against indexed reference blocks.
+"""Substring deduplication by looking up word windows in indexed reference blocks.
 
 Documents are cut into blocks of consecutive ids. Every block is at once a
-reference for the later ones and a text to be factored:
+reference for the later ones and a text to be searched for repeats:
 
 1. A block publishes the hashes of its seeds (every window of ``seed_words``
    words), each once however often it occurs, dealt out by hash range.
 2. Each range of the index answers every block with one bit per seed: does an
    earlier block hold it?
-3. The block is parsed greedily. A factor starts at a seed that occurs in an
-   earlier document and grows word by word while the next seed does, too. At
-   a factor's boundary the following seeds are looked up again, so repeats
-   that overlap two factors are found. Factors hold ``seed_words`` words or
-   more; their words are the duplicate spans.
+3. All words of seeds that occur in an earlier document are duplicates. A
+   factor is a run of such words, ``seed_words`` or more. Its seeds may come
+   from different documents: where a repeat was first seen is not kept.
 
 A passage repeated in very many documents costs one index entry per block,
 not per document. Seeds are compared by 64-bit hashes: two different windows
@@ -118,7 +116,7 @@ def parse(docs: DataFrame, seed_words: int = 13, block_bytes: int = BLOCK_BYTES)
 
 
 def _parsed(ids: pa.ChunkedArray, slabs: list[words.Slab], opens: list[np.ndarray], width: int) -> pa.Table:
-    """Greedy parse of every text of a block; ``opens`` are the first words of seeds that occur earlier."""
+    """Every text of a block without its repeats; ``opens`` are the first words of seeds that occur earlier."""
     pieces, lengths, totals, removed, spans = [], [], [], [], []
     for slab, open_at in zip(slabs, opens, strict=True):
         n = len(slab.starts)
