@@ -20,7 +20,6 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallyboard.llm.bpe import Codec, vocabulary_path
 from tallyboard.llm.tables import read
@@ -67,34 +66,29 @@ class Aligner:
     """Encodes texts with a byte-level vocabulary (A) and a piece vocabulary (B), and aligns the tokens."""
 
     def __init__(self, vocabulary: str, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"           # a task has one core
-        self.a = Tokenizer.from_str(vocabulary)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
+        self.a = Codec(vocabulary)
+        self.a.marks = None                      # names of special tokens are plain text here
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.vocab_size())]
-        self.strings = (Codec(vocabulary).strings,
-                        [bytes([int(p[1:-1], 16)]) if byte else p.replace(BLANK, " ").encode() for p, byte in pieces])
-        self.sizes = tuple(np.array([len(s) for s in strings]) for strings in self.strings)
-        self.digits = _decimals(max(map(len, self.strings)))
-
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Both token lists of each text, or none where one of them doesn't spell the text."""
-        found = []
-        for text, a, b in zip(texts, self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False),
-                              self.b.encode(texts, num_threads=1), strict=True):
-            ids, whole = (a.ids, b), (" " + text).encode()
-            spelt = text and all(b"".join(map(strings.__getitem__, i)) == whole
-                                 for strings, i in zip(self.strings, ids, strict=True))
-            found.append(ids if spelt else ([], []))
+        self.pieces = [bytes([int(p[1:-1], 16)]) if byte else p.replace(BLANK, " ").encode() for p, byte in pieces]
+        self.sizes = tuple(np.array([len(s) for s in strings]) for strings in (self.a.strings, self.pieces))
+        self.digits = _decimals(max(map(len, self.sizes)))
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The token ids of each text on both sides, or none where B doesn't spell the text (A always does)."""
+        found = [], []
+        for text, ids in zip(texts, self.b.encode(texts, num_threads=1), strict=True):
+            whole = " " + text
+            spelt = text and b"".join(map(self.pieces.__getitem__, ids)) == whole.encode()
+            found[0].append(np.frombuffer(self.a.encode(whole) if spelt else b"", "<u4"))
+            found[1].append(np.array(ids if spelt else [], np.uint32))
         return found
 
     def align(self, texts: list[str]) -> list[pa.Array]:
         """``n_a, n_b, n_links, links, groups`` of each text."""
         encoded = self.encode(texts)
-        counts = [np.array([len(ids[side]) for ids in encoded]) for side in (0, 1)]
-        a, b = (np.fromiter((i for ids in encoded for i in ids[side]), np.int64, counts[side].sum()) for side in (0, 1))
+        counts = [np.array([len(ids) for ids in side]) for side in encoded]
+        a, b = (np.concatenate(side).astype(np.int64) for side in encoded)
         ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         # The texts lie end to end, so their borders are the ends of their last tokens.
         borders = np.concatenate([[0], ends_a])[np.concatenate([[0], np.cumsum(counts[0])])]
