@@ -18,10 +18,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.llm.bpe import Codec, vocabulary_path
+from tallyboard.llm.bpe import WORDS, Codec, vocabulary_path
 from tallyboard.llm.tables import read
 from tallyboard.llm.token_counts import BLANK, MODEL_FILE, slices
 from tallyboard.session import run_folder
@@ -66,21 +67,30 @@ class Aligner:
     """Encodes texts with a byte-level vocabulary (A) and a piece vocabulary (B), and aligns the tokens."""
 
     def __init__(self, vocabulary: str, model: bytes):
-        self.a = Codec(vocabulary)
-        self.a.marks = None                      # names of special tokens are plain text here
+        source = self.patient = Codec(vocabulary)
+        ranks = {string: i for i, string in enumerate(source.strings) if string and string.decode("latin-1") not in source.added}
+        source.marks = None                      # names of special tokens are plain text here
+        self.a = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.vocab_size())]
         self.pieces = [bytes([int(p[1:-1], 16)]) if byte else p.replace(BLANK, " ").encode() for p, byte in pieces]
-        self.sizes = tuple(np.array([len(s) for s in strings]) for strings in (self.a.strings, self.pieces))
+        self.sizes = tuple(np.array([len(s) for s in strings]) for strings in (source.strings, self.pieces))
         self.digits = _decimals(max(map(len, self.sizes)))
 
+    def encode_a(self, text: str) -> np.ndarray:
+        """Token ids of one text on side A."""
+        try:
+            return self.a.encode_to_numpy(text)
+        except ValueError:                       # the library gives up on blanks by the million
+            return np.frombuffer(self.patient.encode(text), "<u4")
+
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The token ids of each text on both sides, or none where B doesn't spell the text (A always does)."""
         found = [], []
         for text, ids in zip(texts, self.b.encode(texts, num_threads=1), strict=True):
             whole = " " + text
             spelt = text and b"".join(map(self.pieces.__getitem__, ids)) == whole.encode()
-            found[0].append(np.frombuffer(self.a.encode(whole) if spelt else b"", "<u4"))
+            found[0].append(self.encode_a(whole) if spelt else np.zeros(0, np.uint32))
             found[1].append(np.array(ids if spelt else [], np.uint32))
         return found
 

@@ -54,6 +54,14 @@ def test_groups_equal_the_plain_merge(docs, no_docs, rows_of, monkeypatch):
     assert token_alignment.align(no_docs, vocabulary_path(), MODEL).count() == 0
 
 
+def test_blanks_by_the_million():
+    aligner = token_alignment.Aligner(open(vocabulary_path(), encoding="utf-8").read(), open(MODEL, "rb").read())
+    text = "a" + " " * 3_000_000 + "<|endoftext|>"
+    library = Tokenizer.from_file(vocabulary_path())
+    library.encode_special_tokens = True
+    assert aligner.encode_a(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_common_ends_of_many_texts():
     random = np.random.default_rng(2)
     for _ in range(50):
