@@ -4,26 +4,33 @@ Layout of a store folder:
 
 * ``versions/``   one folder per batch with the versions that won over what was
                   stored, each beside the version it replaced, and the rows
-                  without an associate. Files are sorted by deal id.
+                  without an associate.
+* ``index/``      Bloom filters over the deal ids in each version file. A batch
+                  opens only the files that may hold one of its deals.
 * ``batches/``    one entry per merged batch with the months it touched.
-* ``<table>/``    monthly tables kept current with the store.
+* ``<table>/``    tables kept current with the store.
 
-A batch only adds files. Clean and quarantined rows are what the ingest rules
+A batch only adds versions. Clean and quarantined rows are what the ingest rules
 make of the stored versions, so a rejected version leaves the quarantine as
-soon as a later one wins. ``compact`` folds many small batches into one folder.
+soon as a later one wins.
 
-Monthly tables come in two kinds. An ``Additive`` table is a sum over clean
-rows (credit, row counts, day counts): each batch adds the rows of the new
-winning versions and subtracts those of the versions they replace, so only
-the changed pairs are aggregated, never whole months of deals. A ``Rebuilt``
-table (the ranked performance relation) is recomputed for the touched months
-from an additive table.
+Tables come in two kinds. An ``Additive`` table is a sum over clean rows
+(credit, row counts, day counts): each batch adds the rows of the new winning
+versions and subtracts those of the versions they replace. The groups that this
+changes are published in ``<table>_changes``, with their values before and after
+the batch, and then written to the months they belong to. A ``Ranked`` table is
+recomputed group by group (a team's month, say): a batch writes the groups in
+which an additive table has changed to a folder of its own, and leaves the files
+of all others as they are.
 
 A batch counts from the moment its entry is written, which comes last. Until
-then nothing reads its versions, so a rerun after a stop finds the same
-changes and months as the first run and replaces its files. Every rewritten
-month of an additive table records the batch that wrote it, so a rerun does
-not add its changes twice.
+then nothing reads what it adds, so a rerun after a stop finds the same
+changes and months as the first run and replaces its files. Months of an additive
+table take over the values after the batch, however often that is repeated.
+
+Many small batches are folded into larger ones: as soon as ``FOLD`` batches of one
+size stand side by side, they become one of the next size. So a store never has
+more than a few dozen folders, and a row is rewritten only a few times.
 """
 
 from __future__ import annotations
@@ -33,7 +40,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -42,13 +49,16 @@ from tallyboard.functions.dates import month_start
 from tallyboard.operators.ingest import (
     KEY, MISSING_ASSOCIATE, clean_deals, clean_from_winners, quarantined_deals, winning_versions,
 )
-from tallyboard.sources import store
+from tallyboard.operators.ordering import null_safe_join
+from tallyboard.sources import file_index, store
 
 OUTCOME = StructField("outcome", StringType())
 REPLACED = StructType([f for f in schemas.DEALS.fields if f.name != "remarks"] + [OUTCOME])
-VERSIONS = StructType([*schemas.DEALS.fields, OUTCOME, StructField("replaced", REPLACED),
-                       StructField("batch", StringType())])
-BATCHES = "batch_id string, months array<date>, merged array<string>"
+VERSIONS = StructType([*schemas.DEALS.fields, OUTCOME, StructField("replaced", REPLACED)])
+BATCHES = "batch_id string, seq long, level int, depth int, months array<date>, merged array<string>"
+
+FOLD = 8                        # batches of one size that are folded into one
+FILE_BYTES = 128 << 20          # size of the files that folding aims at
 
 
 @dataclass(frozen=True)
@@ -66,12 +76,27 @@ class Additive:
 
 
 @dataclass(frozen=True)
-class Rebuilt:
-    """A monthly table recomputed for the touched months from the additive table ``source``."""
+class Ranked:
+    """A table of (month, ``team``) groups, recomputed whole from the additive table ``source``.
+
+    ``members`` lists the ``team`` of every ``associate_id``; an associate
+    without one belongs to the NULL team.
+    """
     source: str
+    members: DataFrame
+    team: str
     build: Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Batch:
+    """A folder of stored versions that readers use: its place in time, size class and index depth."""
+    name: str
+    seq: int
+    level: int
+    depth: int
+
+
 def _entries(spark: SparkSession, store_dir: str) -> DataFrame:
     path = f"{store_dir}/batches"
     if not store.table_exists(spark, path):
@@ -79,9 +104,9 @@ def _entries(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.schema(BATCHES).parquet(path)
 
 
-def _commit(spark: SparkSession, store_dir: str, batch_id: str, months: Sequence[dt.date] | None,
+def _commit(spark: SparkSession, store_dir: str, batch: Batch, months: Sequence[dt.date] | None,
             merged: Sequence[str] | None = None) -> None:
-    entry = spark.createDataFrame([(batch_id, months, merged)], BATCHES)
+    entry = spark.createDataFrame([(batch.name, batch.seq, batch.level, batch.depth, months, merged)], BATCHES)
     entry.coalesce(1).write.mode("append").parquet(f"{store_dir}/batches")
 
 
@@ -90,16 +115,22 @@ def committed_batches(spark: SparkSession, store_dir: str) -> DataFrame:
     return _entries(spark, store_dir).filter(F.col("merged").isNull()).select("batch_id", "months")
 
 
-def read_versions(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored versions of all committed batches, with the columns of the feed."""
-    path = f"{store_dir}/versions"
-    if not store.table_exists(spark, path):
-        return spark.createDataFrame([], schemas.DEALS)
+def live_batches(spark: SparkSession, store_dir: str) -> list[Batch]:
+    """The batches that hold the store's rows, oldest first: those not folded into another (a few dozen)."""
     entries = _entries(spark, store_dir)
     folded = entries.select(F.explode("merged").alias("batch_id"))
-    current = entries.join(folded, "batch_id", "left_anti").select(F.col("batch_id").alias("batch"))
-    return (spark.read.schema(VERSIONS).parquet(path).join(current, "batch", "left_semi")
-            .select(*schemas.RAW_COLUMNS))
+    live = entries.join(folded, "batch_id", "left_anti").select("batch_id", "seq", "level", "depth")
+    return sorted((Batch(*r) for r in live.collect()), key=lambda b: b.seq)
+
+
+def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_versions(spark: SparkSession, store_dir: str, batches: Sequence[Batch] | None = None) -> DataFrame:
+    """The stored versions of all committed batches (or of those given), with the columns of the feed."""
+    batches = live_batches(spark, store_dir) if batches is None else batches
+    return _read(spark, VERSIONS, [f"{store_dir}/versions/batch={b.name}" for b in batches]).select(*schemas.RAW_COLUMNS)
 
 
 def read_clean(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -112,104 +143,186 @@ def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     return quarantined_deals(read_versions(spark, store_dir))
 
 
-def _write_versions(rows: DataFrame, store_dir: str, batch_id: str) -> None:
-    (rows.repartitionByRange("deal_id", "associate_id").sortWithinPartitions("deal_id", "associate_id")
-     .write.mode("overwrite").parquet(f"{store_dir}/versions/batch={batch_id}"))
-
+def _write_versions(rows: DataFrame, store_dir: str, batch_id: str, files: int | None = None) -> int:
+    """Store a batch's versions and their index; returns the index depth."""
+    spark, place = rows.sparkSession, F.xxhash64("deal_id")
+    folder = f"{store_dir}/versions/batch={batch_id}"
+    laid = rows.repartitionByRange(place) if files is None else rows.repartitionByRange(files, place)
+    laid.sortWithinPartitions(place, "associate_id").write.mode("overwrite").parquet(folder)
+    written = spark.read.schema(VERSIONS).parquet(folder)
+    depth = file_index.depth_for(written.count())
+    file_index.build(written, "deal_id", depth).write.mode("overwrite").parquet(f"{store_dir}/index/folder={batch_id}")
+    return depth
 
-def compact(spark: SparkSession, store_dir: str) -> None:
-    """Fold all stored batches into one folder that holds each pair's latest version.
 
-    Readers switch to it when its entry is written. The folders it stands for
-    are not read any more and may be removed by the store's owner.
-    """
-    entries = _entries(spark, store_dir)
-    merged = [r[0] for r in entries.select("batch_id").collect()]
-    versions = read_versions(spark, store_dir)
-    unassigned = versions.filter(F.col("associate_id").isNull()).dropDuplicates()
-    batch_id = f"compacted-{uuid.uuid4().hex}"
-    _write_versions(winning_versions(versions).unionByName(
-        unassigned.withColumn("outcome", F.lit(MISSING_ASSOCIATE))), store_dir, batch_id)
-    _commit(spark, store_dir, batch_id, None, merged)
-
-
-def read_table(spark: SparkSession, store_dir: str, name: str, schema: StructType) -> DataFrame:
-    """A monthly table of the store with the given schema (empty before the first batch)."""
-    path = f"{store_dir}/{name}"
-    if not store.table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return store.live(spark.read.parquet(path)).select(
-        *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+def version_files(spark: SparkSession, store_dir: str, deals: DataFrame, batches: Sequence[Batch] | None = None) -> list[str]:
+    """The stored version files that may hold one of the ``deal_id`` values in ``deals``."""
+    batches = live_batches(spark, store_dir) if batches is None else batches
+    folders = {b.name: b.depth for b in batches}
+    if not folders:
+        return []
+    index = (spark.read.schema(file_index.SCHEMA + ", folder string").parquet(f"{store_dir}/index")
+             .filter(F.col("folder").isin(list(folders))))
+    found = file_index.files_with(index, folders, deals, "deal_id")
+    return [f"{store_dir}/versions/batch={path}" for path in found]
 
 
 def _changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """What a batch changes: versions later than the stored ones, and new rows without an associate."""
-    # Files are sorted by deal id, so the scan skips those outside the batch's range.
-    first, last = batch.agg(F.min("deal_id"), F.max("deal_id")).first()
-    nearby = stored.filter(F.col("deal_id").between(F.lit(first), F.lit(last)))
-    before = winning_versions(nearby.join(batch.select(*KEY), KEY, "left_semi"), with_remarks=False)
+    before = winning_versions(stored.join(batch.select(*KEY), KEY, "left_semi"), with_remarks=False)
     before = before.select(*KEY, F.struct(*REPLACED.names).alias("replaced"))
     changed = (winning_versions(batch).join(before, KEY, "left")
                .filter(F.col("replaced").isNull() | (F.col("received_at") > F.col("replaced.received_at"))))
     unassigned = (batch.select(*schemas.RAW_COLUMNS).filter(F.col("associate_id").isNull())
-                  .subtract(nearby.filter(F.col("associate_id").isNull()))
+                  .subtract(stored.filter(F.col("associate_id").isNull()))
                   .withColumn("outcome", F.lit(MISSING_ASSOCIATE)))
     return changed.unionByName(unassigned, allowMissingColumns=True)
 
 
+def _changes_folder(store_dir: str, name: str, batch_id: str) -> str:
+    return f"{store_dir}/{name}_changes/batch={batch_id}"
+
+
+def read_changes(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
+    """Every change that committed batches made to an additive table.
+
+    One row per ``seq`` (the batches' order) and changed group, with each measure
+    as ``<measure>_before`` (NULL for a new group) and ``<measure>_after``.
+    Batches only add files here, so readers can follow the table by its changes.
+    """
+    order = committed_batches(spark, store_dir).join(_entries(spark, store_dir).select("batch_id", "seq"), "batch_id")
+    return (spark.read.parquet(f"{store_dir}/{name}_changes")
+            .join(order.select(F.col("batch_id").alias("batch"), "seq"), "batch").drop("batch"))
+
+
 def _merge_additive(spark: SparkSession, store_dir: str, name: str, spec: Additive,
                     old_clean: DataFrame, new_clean: DataFrame, batch_id: str) -> None:
-    """Add the batch's signed changes to the months they touch."""
-    key, measures = list(spec.key), list(spec.measures)
+    """Publish the groups that the batch changes, then bring their months up to date."""
+    key, measures, path = list(spec.key), list(spec.measures), f"{store_dir}/{name}"
     added = spec.build(new_clean).select(*key, *measures)
-    removed = spec.build(old_clean).select(*key, *[(-F.col(m)).alias(m) for m in measures])
-    delta = added.unionByName(removed).checkpoint(eager=True)
-    months = sorted(r[0] for r in delta.select("month").distinct().collect())
-    if not months:
-        return
-    path = f"{store_dir}/{name}"
-    if store.table_exists(spark, path):
-        stored = spark.read.parquet(path).filter(F.col("month").isin(months))
-        done = {r[0] for r in stored.filter(F.col("_batch") == batch_id).select("month").distinct().collect()}
-        months = [m for m in months if m not in done]
-        if not months:
-            return
-        delta = delta.filter(F.col("month").isin(months))
-        current = store.live(stored.filter(F.col("month").isin(months))).select(*key, *measures)
-    else:
-        current = None
-    combined = delta if current is None else current.unionByName(delta)
     types = {f.name: f.dataType for f in added.schema.fields}
-    totals = (combined.groupBy(*key).agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures])
-              .filter(F.col(spec.count) > 0)
-              .checkpoint(eager=True))
-    store.replace_partitions(spark, totals, path, ["month"], months, within=["associate_id"],
-                             extra={"_batch": batch_id})
-
-
-def _rebuild(spark: SparkSession, store_dir: str, name: str, spec: Rebuilt,
-             sources: Mapping[str, Additive], months: Sequence[dt.date]) -> None:
-    source = sources[spec.source]
-    path = f"{store_dir}/{spec.source}"
-    if store.table_exists(spark, path):
-        rows = (store.live(spark.read.parquet(path).filter(F.col("month").isin(list(months))))
-                .select(*source.key, *source.measures))
-    else:
-        rows = None
-    if rows is None:
+
+    def stored(months: Sequence[dt.date]) -> DataFrame:
+        if not store.table_exists(spark, path):
+            return spark.createDataFrame([], added.schema)
+        return store.live(spark.read.parquet(path).filter(F.col("month").isin(list(months)))).select(*key, *measures)
+
+    def months_of(rows: DataFrame) -> list[dt.date]:
+        return sorted(r[0] for r in rows.select("month").distinct().collect())
+
+    folder = _changes_folder(store_dir, name, batch_id)
+    if not store.table_exists(spark, f"{folder}/_SUCCESS"):
+        removed = spec.build(old_clean).select(*key, *[(-F.col(m)).alias(m) for m in measures])
+        delta = added.unionByName(removed).withColumn("_new", F.lit(True)).checkpoint(eager=True)
+        both = delta.unionByName(stored(months_of(delta)).withColumn("_new", F.lit(False)))
+
+        def total(measure: str, name: str, rows: Column) -> Column:
+            return F.sum(F.when(rows, F.col(measure))).cast(types[measure]).alias(name)
+
+        changes = both.groupBy(*key).agg(
+            F.max("_new").alias("_new"),
+            *[total(m, f"{m}_before", ~F.col("_new")) for m in measures],
+            *[total(m, f"{m}_after", F.lit(True)) for m in measures])
+        differs = F.exists(F.array(*[F.coalesce(f"{m}_before", F.lit(0)) != F.coalesce(f"{m}_after", F.lit(0))
+                                     for m in measures]), lambda x: x)
+        changes.filter(F.col("_new") & differs).drop("_new").write.mode("overwrite").parquet(folder)
+
+    after = spark.read.parquet(folder).select(*key, *[F.col(f"{m}_after").alias(m) for m in measures])
+    months = months_of(after)
+    if months:
+        rows = stored(months).withColumn("_at", F.lit(0)).unionByName(after.withColumn("_at", F.lit(1)))
+        latest = (rows.groupBy(*key).agg(F.max(F.struct("_at", *measures)).alias("_v"))
+                  .select(*key, *[F.col("_v")[m].alias(m) for m in measures]).filter(F.col(spec.count) > 0)
+                  .checkpoint(eager=True))
+        store.replace_partitions(spark, latest, path, ["month"], months, within=["associate_id"])
+
+
+def _write_groups(rows: DataFrame, groups: DataFrame, store_dir: str, name: str, batch_id: str) -> None:
+    """Store whole groups of a ranked table and the list of them, which names emptied groups, too."""
+    (rows.repartitionByRange("month", "associate_id").sortWithinPartitions("month", "associate_id")
+     .write.mode("overwrite").parquet(f"{store_dir}/{name}/batch={batch_id}"))
+    groups.coalesce(1).write.mode("overwrite").parquet(f"{store_dir}/{name}_groups/batch={batch_id}")
+
+
+def _merge_ranked(spark: SparkSession, store_dir: str, name: str, spec: Ranked, source: Additive, batch_id: str) -> None:
+    """Recompute the groups with an associate whose figures the batch has changed."""
+    changed = spark.read.parquet(_changes_folder(store_dir, spec.source, batch_id)).select("month", "associate_id").distinct()
+    members = spec.members.select("associate_id", F.col(spec.team).alias("_team"))
+    groups = (changed.join(members, "associate_id", "left").select("month", F.col("_team").alias(spec.team))
+              .distinct().checkpoint(eager=True))
+    months = [r[0] for r in groups.select("month").distinct().collect()]
+    if not months:
         return
-    built = spec.build(rows).checkpoint(eager=True)
-    store.replace_partitions(spark, built, f"{store_dir}/{name}", ["month"], months, within=["associate_id"])
-    counts = built.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
-    chosen = spark.createDataFrame([(m,) for m in months], "month date")
-    entries = (chosen.join(counts, "month", "left")
+    facts = store.live(spark.read.parquet(f"{store_dir}/{spec.source}").filter(F.col("month").isin(months)))
+    facts = facts.select(*source.key, *source.measures).join(members, "associate_id", "left")
+    facts = null_safe_join(facts, groups.withColumnRenamed(spec.team, "_team"), ["month", "_team"], "left_semi").drop("_team")
+    built = spec.build(facts)
+    _write_groups(built, groups, store_dir, name, batch_id)
+    counts = (_read(spark, StructType([built.schema["month"]]), [f"{store_dir}/{name}/batch={batch_id}"])
+              .groupBy("month").agg(F.count(F.lit(1)).alias("row_count")))
+    entries = (groups.select("month").distinct().join(counts, "month", "left")
                .select(F.lit(name).alias("kind"), "month", F.current_timestamp().alias("built_at"),
                        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
     store.append_manifest(spark, f"{store_dir}/manifest", entries)
 
 
+def _current_groups(spark: SparkSession, store_dir: str, name: str,
+                    batches: Sequence[Batch]) -> tuple[DataFrame, DataFrame]:
+    """Rows of a ranked table as the latest of the given batches left each group, and the groups."""
+    order = spark.createDataFrame([(b.name, b.seq) for b in batches], "batch string, _seq long")
+    groups = spark.read.parquet(f"{store_dir}/{name}_groups").join(F.broadcast(order), "batch").drop("batch")
+    key = [c for c in groups.columns if c != "_seq"]
+    groups = groups.groupBy(*key).agg(F.max("_seq").alias("_seq"))
+    rows = spark.read.parquet(f"{store_dir}/{name}").join(F.broadcast(order), "batch").drop("batch")
+    return null_safe_join(rows, groups, [*key, "_seq"], "left_semi").drop("_seq"), groups.drop("_seq")
+
+
+def read_table(spark: SparkSession, store_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A table of the store with the given schema (empty before the first batch)."""
+    path = f"{store_dir}/{name}"
+    if not store.table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    if store.table_exists(spark, f"{path}_groups"):
+        rows, _ = _current_groups(spark, store_dir, name, live_batches(spark, store_dir))
+    else:
+        rows = store.live(spark.read.parquet(path))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def compact(spark: SparkSession, store_dir: str, batches: Sequence[Batch] | None = None) -> None:
+    """Fold stored batches (default: all) into one that holds each pair's latest version.
+
+    The batches must follow each other in time. Readers switch to the new folder
+    when its entry is written, and see the same rows before and after. The folders
+    it stands for are not read any more and may be removed by the store's owner.
+    """
+    batches = live_batches(spark, store_dir) if batches is None else batches
+    if len(batches) < 2:
+        return
+    versions = read_versions(spark, store_dir, batches)
+    unassigned = versions.filter(F.col("associate_id").isNull()).dropDuplicates()
+    folders = [f"{store_dir}/versions/batch={b.name}" for b in batches]
+    name = f"folded-{uuid.uuid4().hex}"
+    depth = _write_versions(
+        winning_versions(versions).unionByName(unassigned.withColumn("outcome", F.lit(MISSING_ASSOCIATE))),
+        store_dir, name, max(1, sum(store.stored_bytes(spark, f) for f in folders) // FILE_BYTES))
+    for table in store.subfolders(spark, store_dir):
+        if table.endswith("_groups"):
+            table = table.removesuffix("_groups")
+            _write_groups(*_current_groups(spark, store_dir, table, batches), store_dir, table, name)
+    _commit(spark, store_dir, Batch(name, batches[-1].seq, max(b.level for b in batches) + 1, depth), None,
+            [b.name for b in batches])
+
+
+def fold_small_batches(spark: SparkSession, store_dir: str, batches: Sequence[Batch]) -> None:
+    """Fold the newest of the store's ``batches`` as long as ``FOLD`` of one size stand side by side."""
+    while len(batches) >= FOLD and len({b.level for b in batches[-FOLD:]}) == 1:
+        compact(spark, store_dir, batches[-FOLD:])
+        batches = live_batches(spark, store_dir)
+
+
 def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id: str,
-                tables: Mapping[str, Additive | Rebuilt] | None = None) -> list[dt.date]:
+                tables: Mapping[str, Additive | Ranked] | None = None) -> list[dt.date]:
     """Merge one arrival batch into the store; returns the months it touched.
 
     An incoming version replaces the stored one only when it arrived later.
@@ -217,9 +330,14 @@ def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id:
     versions they replace.
     """
     tables = dict(tables or {})
-    if not _entries(spark, store_dir).filter(F.col("batch_id") == batch_id).isEmpty():
+    seq, known = _entries(spark, store_dir).agg(F.count(F.lit(1)), F.count_if(F.col("batch_id") == batch_id)).first()
+    if known:
         return []
-    _write_versions(_changes(read_versions(spark, store_dir), batch), store_dir, batch_id)
+    batches = live_batches(spark, store_dir) if seq else []
+    batch = batch.select(*schemas.RAW_COLUMNS).persist()
+    stored = _read(spark, VERSIONS, version_files(spark, store_dir, batch, batches)).select(*schemas.RAW_COLUMNS)
+    depth = _write_versions(_changes(stored, batch), store_dir, batch_id)
+    batch.unpersist()
     changed = spark.read.schema(VERSIONS).parquet(f"{store_dir}/versions/batch={batch_id}")
     replaced = changed.filter(F.col("replaced").isNotNull()).select("replaced.*")
     dates = F.explode(F.array("sale_date", "replaced.sale_date"))
@@ -232,16 +350,18 @@ def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id:
         _merge_additive(spark, store_dir, name, spec, clean_from_winners(replaced),
                         clean_from_winners(changed), batch_id)
     for name, spec in tables.items():
-        if isinstance(spec, Rebuilt) and months:
-            _rebuild(spark, store_dir, name, spec, additive, months)
+        if isinstance(spec, Ranked):
+            _merge_ranked(spark, store_dir, name, spec, additive[spec.source], batch_id)
 
-    _commit(spark, store_dir, batch_id, months)
+    new = Batch(batch_id, seq, 0, depth)
+    _commit(spark, store_dir, new, months)
+    fold_small_batches(spark, store_dir, [*batches, new])
     return months
 
 
 def merge_in_batches(spark: SparkSession, raw: DataFrame, store_dir: str,
                      cutoffs: Sequence[dt.datetime],
-                     tables: Mapping[str, Additive | Rebuilt] | None = None) -> None:
+                     tables: Mapping[str, Additive | Ranked] | None = None) -> None:
     """Split the feed at ascending ``received_at`` cut-offs and merge the batches in order."""
     bounds = [None, *cutoffs, None]
     for i in range(len(bounds) - 1):

@@ -1,9 +1,9 @@
 """Monthly tables that the incremental deal store keeps current.
 
 Sums over clean rows are ``Additive``: a batch adds the rows of new winning
-versions and subtracts those of the versions they replace. The ranked
-performance relation is ``Rebuilt`` for touched months from the additive
-category facts.
+versions and subtracts those of the versions they replace. The performance
+relation is ``Ranked``: the teams that a batch touches are ranked again, month by
+month, from the additive category facts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql.types import (
 )
 
 from tallyboard.operators import daily, monthly
-from tallyboard.plans.deal_store import Additive, Rebuilt
+from tallyboard.operators.roster import roster_teams
+from tallyboard.plans.deal_store import Additive, Ranked
 from tallyboard.schemas import DAY_COLUMNS
 
 CATEGORY_KEY = ("month", "associate_id", "category")
@@ -27,9 +28,10 @@ CATEGORY_FACTS = Additive(monthly.category_facts, CATEGORY_KEY,
                           "n_rows")
 
 
-def performance(roster: DataFrame, teams: DataFrame) -> Rebuilt:
-    """The performance relation, rebuilt for touched months from the ``facts`` table."""
-    return Rebuilt("facts", lambda facts: monthly.performance_from_facts(facts, roster, teams))
+def performance(roster: DataFrame, teams: DataFrame) -> Ranked:
+    """The performance relation, computed again for each team's month with changed ``facts``."""
+    return Ranked("facts", roster_teams(roster), "team_code",
+                  lambda facts: monthly.performance_from_facts(facts, roster, teams))
 
 
 _UNITS = DecimalType(18, 2)

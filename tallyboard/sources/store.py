@@ -81,6 +81,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``."""
+    hpath, fs = _fs(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below ``path``."""
+    hpath, fs = _fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory())
+
+
 def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (staging data only)."""
     jvm = spark.sparkContext._jvm

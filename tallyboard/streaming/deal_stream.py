@@ -5,8 +5,8 @@ micro-batch is merged into an incremental deal store (see
 ``tallyboard.plans.deal_store``) by ``foreachBatch``: late rows and
 corrections replace older versions, reversals remove pairs, and each
 monthly table (category totals, calendar, product counts) takes the signed
-changes of the batch, while the ranked performance relation is rebuilt for
-exactly the months the batch touched. The
+changes of the batch, while the performance relation is ranked again for
+exactly the teams and months the batch touched. The
 stream's checkpoint records which batches ran; a batch replayed after a
 stop carries the same id and is either skipped or merged to the same result.
 """
@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard import schemas
-from tallyboard.plans.deal_store import Additive, Rebuilt, merge_batch
+from tallyboard.plans.deal_store import Additive, Ranked, merge_batch
 
 
 def deal_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def run_deal_stream(spark: SparkSession, source: str, store_dir: str,
-                    tables: Mapping[str, Additive | Rebuilt] | None = None,
+                    tables: Mapping[str, Additive | Ranked] | None = None,
                     checkpoint: str | None = None, max_files_per_trigger: int | None = None,
                     processing_time: str | None = None):
     """Merge the feed into the store until it is drained (or keep running on a timer).

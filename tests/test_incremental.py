@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 import fixtures as fx
 import support as S
+from tallyboard import schemas
 from tallyboard.operators import daily, ingest, monthly
 from tallyboard.plans import deal_store, live_tables, snapshots
+from tallyboard.sources import file_index
 from tallyboard.sources.tables import read_deals, read_roster, read_teams
 from tallyboard.streaming.deal_stream import run_deal_stream
 
@@ -186,3 +188,99 @@ def test_batches_only_add_files_and_can_be_compacted(spark):
     assert deal_store.merge_batch(spark, folder, second, "b") == []
     deal_store.merge_batch(spark, folder, fx.deals(spark, []), "c")
     assert _outcome(spark, folder)[:2] == expected[:2]
+
+
+def _version_files(folder):
+    return {os.path.join(p, f) for p, _, names in os.walk(os.path.join(folder, "versions")) for f in names if f.endswith(".parquet")}
+
+
+def test_a_batch_opens_only_files_that_may_hold_its_deals(spark, monkeypatch):
+    """Made-up sales, in four batches of 300 deals with interleaved numbers."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    holds = []
+    for i in range(4):
+        before = _version_files(folder)
+        deal_store.merge_batch(spark, folder, fx.deals(spark, [fx.deal(n, "7", JAN) for n in range(i, 1200, 4)]), f"b{i}")
+        holds.append(_version_files(folder) - before)
+    opened = []
+    read = deal_store._read
+    monkeypatch.setattr(deal_store, "_read", lambda s, schema, paths: opened.extend(paths) or read(s, schema, paths))
+    late = fx.deals(spark, [fx.deal(402, "7", FEB, received=LATER), fx.deal(9_999, "7", FEB, received=LATER)])
+    assert deal_store.merge_batch(spark, folder, late, "late") == [dt.date(2000, 1, 1), dt.date(2000, 2, 1)]
+    assert opened and set(opened) <= holds[2] and len(opened) == 1
+    assert deal_store.read_clean(spark, folder).filter("month = '2000-02-01'").count() == 2
+
+
+def test_no_stored_deal_is_missed_by_the_index(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    deals = spark.range(0, 20_000, 2).select((F.col("id") * 7_919).alias("deal_id"))
+    deals.repartitionByRange(4, F.xxhash64("deal_id")).write.parquet(f"{folder}/t")
+    table = spark.read.schema("deal_id long").parquet(f"{folder}/t")
+    depth = file_index.depth_for(10_000)
+    assert depth == 2
+    index = file_index.build(table, "deal_id", depth).withColumn("folder", F.lit("t")).cache()
+    assert len(file_index.files_with(index, {"t": depth}, deals, "deal_id")) == 4
+    for n in (0, 7_919 * 200):
+        one = spark.createDataFrame([(n,)], "deal_id long")
+        own = table.filter(F.col("deal_id") == n).select("_metadata.file_name").first()[0]
+        assert f"t/{own}" in file_index.files_with(index, {"t": depth}, one, "deal_id")
+    others = spark.range(500).select((F.col("id") * 2 + 1).alias("deal_id")).collect()
+    wrong = sum(bool(file_index.files_with(index, {"t": depth}, spark.createDataFrame([r], "deal_id long"), "deal_id"))
+                for r in others[:20])
+    assert wrong <= 2
+
+
+def test_changes_add_up_to_the_totals_after_a_restart(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = {"category_mtd": live_tables.CATEGORY_MTD}
+    first, second = _two_batches(spark)
+    deal_store.merge_batch(spark, folder, first, "a", tables)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        def stopped(*args, **kwargs):
+            raise InterruptedError
+        patch.setattr(deal_store.store, "replace_partitions", stopped)
+        deal_store.merge_batch(spark, folder, second, "b", tables)
+    deal_store.merge_batch(spark, folder, second, "b", tables)
+    changes = deal_store.read_changes(spark, folder, "category_mtd")
+    zero = F.lit(0)
+    summed = (changes.groupBy("month", "associate_id", "category")
+              .agg(F.sum(F.col("mtd_after") - F.coalesce("mtd_before", zero)).cast("decimal(18,2)").alias("mtd"),
+                   F.sum(F.col("n_rows_after") - F.coalesce("n_rows_before", zero)).alias("n_rows")).filter("n_rows > 0"))
+    totals = deal_store.read_table(spark, folder, "category_mtd", live_tables.CATEGORY_MTD_SCHEMA)
+    assert S.spark_bag(summed) == S.spark_bag(totals) and totals.count() == 2
+    gone = [(r.associate_id, r.n_rows_before, r.n_rows_after) for r in changes.filter("seq = 1").orderBy("associate_id", "month").collect()]
+    assert gone == [("7", 1, 0), ("7", None, 1), ("8", 1, 0), ("8", None, 1)]
+
+
+def test_a_sale_in_one_team_leaves_the_files_of_others(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    people = [("7", "Ann", "A", "D1", None), ("8", "Bo", "B", "D1", None), ("9", "Cy", "C", "D2", None)]
+    roster = spark.createDataFrame(people, schemas.ROSTER)
+    teams = spark.createDataFrame([("D1", "One"), ("D2", "Two")], schemas.TEAMS)
+    tables = {"facts": live_tables.CATEGORY_FACTS, "performance": live_tables.performance(roster, teams)}
+    sales = [fx.deal(n, who, JAN) for n, who in enumerate("778999")] + [fx.deal(20, "unknown", JAN)]
+    deal_store.merge_batch(spark, folder, fx.deals(spark, sales), "a", tables)
+    late = [fx.deal(n, "8", JAN, received=LATER) for n in (30, 31)]
+    deal_store.merge_batch(spark, folder, fx.deals(spark, late), "b", tables)
+    new = spark.read.parquet(f"{folder}/performance/batch=b")
+    assert {r.team_code for r in new.collect()} == {"D1"} and new.count() == 2
+    expected = monthly.build_performance(ingest.clean_deals(fx.deals(spark, sales + late)), roster, teams)
+    found = deal_store.read_table(spark, folder, "performance", snapshots.PERFORMANCE_SCHEMA)
+    assert S.spark_bag(found) == S.spark_bag(expected)
+    undone = [fx.deal(n, "9", JAN, credit="-1.00", received=LATER) for n in (3, 4, 5)]
+    deal_store.merge_batch(spark, folder, fx.deals(spark, undone), "c", tables)
+    left = deal_store.read_table(spark, folder, "performance", snapshots.PERFORMANCE_SCHEMA)
+    assert S.spark_bag(left) == S.spark_bag(expected.filter("team_code is null or team_code = 'D1'"))
+    deal_store.compact(spark, folder)
+    assert S.spark_bag(deal_store.read_table(spark, folder, "performance", snapshots.PERFORMANCE_SCHEMA)) == S.spark_bag(left)
+
+
+def test_small_batches_are_folded_as_they_come(spark, monkeypatch):
+    monkeypatch.setattr(deal_store, "FOLD", 2)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sales = [fx.deal(n % 5, "7", JAN if n % 2 else FEB, received=LATER + dt.timedelta(hours=n)) for n in range(7)]
+    for n, sale in enumerate(sales):
+        deal_store.merge_batch(spark, folder, fx.deals(spark, [sale]), f"b{n}")
+    assert [b.level for b in deal_store.live_batches(spark, folder)] == [2, 1, 0]
+    assert deal_store.committed_batches(spark, folder).count() == 7
+    assert S.spark_bag(deal_store.read_clean(spark, folder)) == S.spark_bag(ingest.clean_deals(fx.deals(spark, sales)))
