@@ -70,7 +70,12 @@ def board_order() -> list[Column]:
 
 
 def position_boards(rows: DataFrame) -> DataFrame:
-    return number_rows(rows, BOARD_KEY, board_order())
+    """Add each row's position on its board, its label, and the number of names shown up to it.
+
+    Names are counted as a reader sees them: adjacent rows with one label count once.
+    """
+    return number_rows(rows.withColumn("label", short_label("first_name", "last_name")), BOARD_KEY, board_order(),
+                       changes={"run": "label"})
 
 
 def board_positions(perf: DataFrame) -> DataFrame:
@@ -121,9 +126,7 @@ def requested_boards(resolved: DataFrame, status: DataFrame) -> DataFrame:
     wanted = (resolved.filter(F.col("row_count") > 0)
               .select(F.col("effective_month").alias("month"), "team_code", "status_mode")
               .distinct())
-    placed = position_boards(status.join(wanted, BOARD_KEY, "left_semi"))
-    return (placed.withColumn("label", short_label("first_name", "last_name"))
-            .withColumnRenamed("month", "effective_month"))
+    return position_boards(status.join(wanted, BOARD_KEY, "left_semi")).withColumnRenamed("month", "effective_month")
 
 
 def rows_for_requests(resolved: DataFrame, boards: DataFrame) -> DataFrame:
@@ -167,33 +170,16 @@ def product_board(resolved: DataFrame, boards: DataFrame, product: str) -> DataF
                     "with_product", "without_product"))
 
 
-def label_changes(placed: DataFrame, key: list[str]) -> DataFrame:
-    """Flag rows whose label differs from the previous row's on the same board.
-
-    The first row is compared with the empty string; NULL equals NULL and
-    differs from any text.
-    """
-    previous = placed.select(*key, (F.col("pos") + 1).alias("pos"), F.col("label").alias("_prev"))
-    joined = null_safe_join(placed, previous, key + ["pos"], "left")
-    prev = F.when(F.col("pos") == 1, F.lit("")).otherwise(F.col("_prev"))
-    return joined.withColumn("change", (~F.col("label").eqNullSafe(prev)).cast("int")).drop("_prev")
-
-
 def label_runs(positions: DataFrame) -> DataFrame:
     """Running count of label changes down every board."""
-    labelled = positions.withColumn("label", short_label("first_name", "last_name"))
-    flagged = label_changes(labelled.select(*BOARD_KEY, "pos", "label"), BOARD_KEY)
-    counted = number_rows(flagged, BOARD_KEY, [F.col("pos").asc()], name="_pos2",
-                          running={"run": "change"})
-    return counted.select(*BOARD_KEY, "pos", "label", F.col("run").cast("int").alias("run"))
+    return positions.select(*BOARD_KEY, "pos", "label", F.col("run").cast("int").alias("run"))
 
 
 def board_headers(resolved: DataFrame, boards: DataFrame) -> DataFrame:
     """Title, name count, label size tier and row count of every requested board."""
     key = REQUEST_BOARD_KEY
-    flagged = label_changes(boards.select(*key, "pos", "label", "team_name"), key)
-    per_board = flagged.groupBy(*key).agg(
-        F.sum("change").cast("int").alias("name_count"),
+    per_board = boards.groupBy(*key).agg(
+        F.max("run").cast("int").alias("name_count"),
         F.max(F.when(F.col("pos") == 1, F.coalesce(F.trim("team_name"), F.lit("")))).alias("_team"))
     out = resolved.join(per_board, key, "left")
     return out.select(

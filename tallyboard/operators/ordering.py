@@ -64,20 +64,24 @@ def competition_rank(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
 
 def number_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                name: str = "pos", running: Mapping[str, str] | None = None) -> DataFrame:
+                name: str = "pos", running: Mapping[str, str] | None = None,
+                changes: Mapping[str, str] | None = None) -> DataFrame:
     """Add a 1-based position ``name`` within each group, in ``order``.
 
     ``order`` must make rows unique within a group. ``running`` maps output
     names to numeric columns whose running sum (up to and including the row,
-    in the same order) is added as well.
+    in the same order) is added as well. ``changes`` maps output names to text
+    columns, for a running count of the rows whose text differs from that of the
+    row before; a group's first row is compared with the empty text.
 
     Rows are range partitioned on (group, order), so a group may span many
     tasks; a small summary per (group, task) gives each task the number of
-    the group's rows (and running sums) in earlier tasks. The laid-out rows
+    the group's rows (and running sums) in earlier tasks, and the text that the
+    last of them ended with. The laid-out rows
     are checkpointed to the shared folder, so positions rest on one
     materialised copy that recomputation after a lost executor cannot reorder.
     """
-    running = dict(running or {})
+    running, changes = dict(running or {}), dict(changes or {})
     shared_folder(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     laid = (df.repartitionByRange(*keys)
@@ -86,23 +90,36 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
             .withColumn("_seq", F.monotonically_increasing_id())
             .checkpoint(eager=True))
 
+    in_task = Window.partitionBy(*group_cols, "_part").orderBy("_seq")
+    for out_name, src in changes.items():
+        before = F.lag(F.struct(src)).over(in_task)
+        differs = before.isNotNull() & ~F.col(src).eqNullSafe(before[src])
+        laid = laid.withColumn(f"_c_{out_name}", differs.cast("int"))
+        running[out_name] = f"_c_{out_name}"
+
     summary = laid.groupBy(*group_cols, "_part").agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"),
-        *[F.sum(src).alias(f"_t_{out}") for out, src in running.items()])
-    earlier = Window.partitionBy(*group_cols).orderBy("_part") \
-        .rowsBetween(Window.unboundedPreceding, -1)
+        *[F.sum(src).alias(f"_t_{out}") for out, src in running.items()],
+        *[f(F.struct(src), "_seq").alias(f"_{end}_{out}") for out, src in changes.items()
+          for end, f in (("begin", F.min_by), ("end", F.max_by))])
+    by_task = Window.partitionBy(*group_cols).orderBy("_part")
+    earlier = by_task.rowsBetween(Window.unboundedPreceding, -1)
+    for out_name, src in changes.items():
+        before = F.lag(f"_end_{out_name}").over(by_task)
+        text = F.when(before.isNull(), F.lit("")).otherwise(before[src])
+        summary = summary.withColumn(f"_new_{out_name}", (~F.col(f"_begin_{out_name}")[src].eqNullSafe(text)).cast("int"))
+        summary = summary.withColumn(f"_t_{out_name}", F.col(f"_t_{out_name}") + F.col(f"_new_{out_name}"))
     summary = summary.select(
         *group_cols, "_part", "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-        *[F.coalesce(F.sum(f"_t_{out}").over(earlier), F.lit(0)).alias(f"_b_{out}")
-          for out in running])
+        *[(F.coalesce(F.sum(f"_t_{out}").over(earlier), F.lit(0))
+           + (F.col(f"_new_{out}") if out in changes else F.lit(0))).alias(f"_b_{out}") for out in running])
 
     out = null_safe_join(laid, summary, list(group_cols) + ["_part"])
     out = out.withColumn(name, (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int"))
     if running:
-        within = Window.partitionBy(*group_cols, "_part").orderBy("_seq") \
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        within = in_task.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         for out_name, src in running.items():
             out = out.withColumn(out_name, F.col(f"_b_{out_name}") + F.sum(src).over(within))
     return out.drop("_part", "_seq", "_first", "_before",
-                    *[f"_b_{o}" for o in running])
+                    *[f"_b_{o}" for o in running], *[f"_c_{o}" for o in changes])

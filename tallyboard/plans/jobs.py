@@ -303,7 +303,7 @@ def export_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     perf = _performance(spark, tables_dir)
     slot_map = read_slot_map(spark, tables_dir)
     status, resolved = _board_context(spark, tables_dir, perf=perf)
-    placed = boards.requested_boards(resolved, status).checkpoint(eager=True)
+    placed = boards.requested_boards(resolved, status).drop("run").checkpoint(eager=True)
     kind = F.col("board")
     parts = [series.team_series(boards.with_slots(placed, series.board_slots(slot_map, series.TEAM)),
                                 resolved.filter(kind == "team"))]

@@ -27,11 +27,28 @@ def test_number_rows_matches_row_number(spark):
     assert sorted(map(tuple, ours.select("k", "pos", "run").collect())) == sorted(map(tuple, ref.collect()))
 
 
+def test_changes_are_counted_across_tasks(spark):
+    label = F.element_at(F.array(F.lit("a"), F.lit(""), F.lit(None), F.lit("b")), (F.col("v") % 4 + 1).cast("int"))
+    df = _data(spark).select("g", "k", (F.col("v") / 100).cast("int").alias("v")).withColumn("t", label)
+    order = [F.col("v").desc(), F.col("k").asc()]
+    ours = number_rows(df, ["g"], order, changes={"run": "t"})
+    w = Window.partitionBy("g").orderBy(*order)
+    changed = ~F.col("t").eqNullSafe(F.when(F.row_number().over(w) == 1, "").otherwise(F.lag("t").over(w)))
+    ref = df.withColumn("c", changed.cast("int")).select("k", F.sum("c").over(w).alias("run"))
+    assert sorted(map(tuple, ours.select("k", "run").collect())) == sorted(map(tuple, ref.collect()))
+    assert "run" not in ours.drop("run").columns and "lag(" not in _plan(ours.select("k", "pos"))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_number_rows_over_many_small_tasks(spark):
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "37")
     try:
         test_number_rows_matches_row_number(spark)
+        test_changes_are_counted_across_tasks(spark)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
