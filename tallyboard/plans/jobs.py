@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.dates import days_in_month, month_key, month_label
 from tallyboard.functions.measures import BPP, ZURICH, remainder_clamped, remainder_signed
 from tallyboard.functions.text import short_label
-from tallyboard.operators import boards, daily, forecast, graph, ingest, insights, monthly, series
+from tallyboard.operators import boards, daily, forecast, graph, history, ingest, insights, monthly, series
 from tallyboard.operators import roster as roster_ops
 from tallyboard.operators.ordering import number_rows
 from tallyboard.plans import deal_store, live_tables, snapshots
@@ -483,6 +483,29 @@ def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.rank_movement(_ranks(spark, tables_dir))
 
 
+def lead_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The race within each team and month: every day that brought a new leader, and from whom they took over."""
+    return history.lead_changes(insights.running_mtd(_clean(spark, tables_dir)), read_roster(spark, tables_dir)).select(
+        "month", "team_code", "sale_date", "associate_id", "mtd_credit", "prev_associate_id")
+
+
+def month_close_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team standings as known when each month closed, beside the final ones."""
+    return history.month_close_standings(read_deals(spark, tables_dir), read_roster(spark, tables_dir))
+
+
+def snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which figures of the stored monthly snapshots no longer hold, because of later arrivals."""
+    return history.snapshot_drift(read_deals(spark, tables_dir), read_build_log(spark, tables_dir)).select(
+        "month", "associate_id", "category", "built_at", "stored_mtd", "current_mtd")
+
+
+def double_sold_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles credited under more than one deal, to find units that boards count twice."""
+    return history.double_sold_vehicles(_clean(spark, tables_dir)).select(
+        "stock_no", "deal_id", "sale_date", "credit", "n_deals")
+
+
 def make_mix_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.make_mix_by_location(_clean(spark, tables_dir))
 

@@ -33,6 +33,10 @@ CASES = {
     "associate_career": ("operators/associate_career.sql", ["clean_deals", "team_ranks"]),
     "rank_movement": ("operators/rank_movement.sql", ["clean_deals", "team_ranks"]),
     "calendar_top_rows": ("operators/calendar_top_rows.sql", ["clean_deals", "calendar"]),
+    "lead_changes": ("operators/lead_changes.sql", ["clean_deals"]),
+    "double_sold_vehicles": ("operators/double_sold_vehicles.sql", ["clean_deals"]),
+    "month_close_standings": ("operators/month_close_standings.sql", []),
+    "snapshot_drift": ("operators/snapshot_drift.sql", []),
     "associate_streaks": ("operators/associate_streaks.sql", ["clean_deals"]),
 }
 
