@@ -3,9 +3,10 @@ tables, and returns the report as a DataFrame.
 
 The clean deal store and the monthly snapshots of a set of input files are
 built once and stored in the shared folder named by ``spark.checkpoint.dir``
-(keyed by a fingerprint of the input files); reports read them from there.
-Jobs that keep their own state (refreshed snapshots, merged batches, streams,
-exported series) write to a fresh run folder inside the same shared folder.
+(keyed by a fingerprint of the input files); reports of this and later
+applications read them from there, refreshed months included. Jobs that keep
+their own state (merged batches, streams, exported series) write to a fresh run
+folder inside the same shared folder.
 """
 
 from __future__ import annotations
@@ -407,11 +408,14 @@ def stale_months(spark: SparkSession, tables_dir: str, now: dt.datetime | None =
 
 def refresh_stale_snapshots(spark: SparkSession, tables_dir: str,
                             now: dt.datetime | None = None) -> DataFrame:
+    """Rebuild the stale months of the snapshots that all boards read; returns the build log afterwards."""
     now = _now(spark, tables_dir) if now is None else now
-    folder = run_folder(spark, "snapshots")
-    return snapshots.refresh_stale(spark, _clean(spark, tables_dir), read_roster(spark, tables_dir),
-                                   read_teams(spark, tables_dir), read_build_log(spark, tables_dir),
-                                   folder, now)
+    log = read_build_log(spark, tables_dir)
+    for kind in snapshots.KINDS:
+        log = snapshots.refresh_stale(spark, _clean(spark, tables_dir), read_roster(spark, tables_dir),
+                                      read_teams(spark, tables_dir), log, _snapshot_store(spark, tables_dir, kind),
+                                      now, kinds=(kind,))
+    return log
 
 
 # ---------------------------------------------------------------- reports
@@ -479,6 +483,13 @@ def associate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     boards.board_positions(_performance(spark, tables_dir)))
 
 
+def associate_month_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each associate's monthly trend, with the change against their previous selling month."""
+    return associate_trend(spark, tables_dir).select(
+        "month", "associate_id", "team_code", F.col("personal_total").alias("credit"), "rank_all",
+        F.col("board_pos").alias("first_pos"), "prev_month", "credit_change")
+
+
 def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.rank_movement(_ranks(spark, tables_dir))
 

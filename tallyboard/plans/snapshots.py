@@ -1,16 +1,19 @@
 """Stored monthly snapshots of the performance relation and the calendar.
 
-A snapshot folder holds ``performance/`` and ``calendar/`` (both partitioned
-by month) and ``manifest/``, one entry per built (kind, month) with its
-build time and row count. Refreshes rebuild chosen months only: the new
-rows replace exactly those month partitions, and a chosen month that no
-longer has rows is overwritten by an "emptied" marker instead of keeping
-stale rows.
+Every build writes a folder of its own below ``performance/`` or ``calendar/``,
+partitioned by month, and then one ``manifest/`` entry for each month it covers, with
+its build time and row count. Readers look up each month's latest entry and read that
+build's partition. So a refresh replaces exactly the chosen months for everyone who reads
+the folder, all at once, and a month that no longer has rows stops being shown.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
+import time
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,23 +52,45 @@ def compute(kind: str, clean: DataFrame, roster: DataFrame, teams: DataFrame) ->
 
 def _write_kind(spark: SparkSession, kind: str, rows: DataFrame, folder: str,
                 built_at: dt.datetime | None, months: Sequence[dt.date] | None) -> DataFrame:
-    """Write one kind's rows and its manifest entries; returns the entries.
+    """Write one build of a kind and its manifest entries; returns the entries.
 
-    The rows are checkpointed first, so the data written and the row counts
-    logged come from one computation.
+    Names of builds sort by the time they began.
     """
-    rows = rows.checkpoint(eager=True)
-    store.write_months(rows, f"{folder}/{kind}", months)
-    stamp = F.current_timestamp() if built_at is None else F.lit(built_at).cast("timestamp")
-    counts = rows.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
+    build = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{folder}/{kind}/build={build}"
+    store.by_month(rows, "associate_id").write.partitionBy("month").parquet(path)
+    counts = (spark.read.schema(rows.schema).parquet(path).groupBy("month").agg(F.count(F.lit(1)).alias("row_count")))
     if months is not None:
         chosen = spark.createDataFrame([(m,) for m in months], "month date")
         counts = chosen.join(counts, "month", "left").fillna(0, ["row_count"])
+    stamp = F.current_timestamp() if built_at is None else F.lit(built_at).cast("timestamp")
     entries = counts.select(F.lit(kind).alias("kind"), "month", stamp.alias("built_at"),
-                            F.col("row_count").cast("bigint"))
-    entries = entries.checkpoint(eager=True)
-    store.append_manifest(spark, f"{folder}/manifest", entries)
-    return entries
+                            F.col("row_count").cast("bigint").alias("row_count"), F.lit(build).alias("build"))
+    entries = entries.coalesce(1).checkpoint(eager=True)
+    entries.write.mode("append").parquet(f"{folder}/manifest")
+    return entries.drop("build")
+
+
+def _read_kind(spark: SparkSession, kind: str, folder: str, schema: StructType,
+               months: Sequence[dt.date] | None) -> DataFrame:
+    """Each month as its latest build left it; only the months asked for are read.
+
+    The manifest is reduced to one row a month for the driver.
+    """
+    latest = (_manifest(spark, folder).filter(F.col("kind") == kind).groupBy("month")
+              .agg(F.max(F.struct("build", "row_count")).alias("latest")).select("month", "latest.*"))
+    builds: dict[str, list[dt.date]] = {}
+    for month, build, row_count in latest.orderBy("month").collect():
+        if row_count and (months is None or month in months):
+            builds.setdefault(build, []).append(month)
+    if not builds:
+        return spark.createDataFrame([], schema)
+    rows = (spark.read.schema(schema).option("basePath", f"{folder}/{kind}")
+            .parquet(*[f"{folder}/{kind}/build={b}" for b in builds]))
+    chosen = F.col("month").isin([m for of_build in builds.values() for m in of_build])
+    if len(builds) > 1:
+        chosen &= functools.reduce(operator.or_, [(F.col("build") == b) & F.col("month").isin(m) for b, m in builds.items()])
+    return rows.filter(chosen).select(*schema.names)
 
 
 def build_all(spark: SparkSession, clean: DataFrame, roster: DataFrame, teams: DataFrame,
@@ -91,34 +116,29 @@ def refresh(spark: SparkSession, clean: DataFrame, roster: DataFrame, teams: Dat
 
 
 def read_performance(spark: SparkSession, folder: str, months: Sequence[dt.date] | None = None) -> DataFrame:
-    return store.read_months(spark, f"{folder}/performance", PERFORMANCE_SCHEMA, months) \
-        .select(*schemas.PERFORMANCE_COLUMNS)
+    return _read_kind(spark, "performance", folder, PERFORMANCE_SCHEMA, months)
 
 
 def read_calendar(spark: SparkSession, folder: str, months: Sequence[dt.date] | None = None) -> DataFrame:
-    return store.read_months(spark, f"{folder}/calendar", CALENDAR_SCHEMA, months) \
-        .select(*schemas.CALENDAR_COLUMNS)
+    return _read_kind(spark, "calendar", folder, CALENDAR_SCHEMA, months)
+
+
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    schema = StructType([*schemas.MANIFEST.fields, StructField("build", StringType())])
+    path = f"{folder}/manifest"
+    return spark.read.schema(schema).parquet(path) if store.table_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
-    return store.read_manifest(spark, f"{folder}/manifest")
+    """One entry per build and month: ``kind, month, built_at, row_count``."""
+    return _manifest(spark, folder).drop("build")
 
 
 def stored_counts(spark: SparkSession, folder: str, kinds: Iterable[str] = KINDS) -> DataFrame:
     """Rows stored per (kind, month)."""
-    parts = []
-    for kind in kinds:
-        reader = read_performance if kind == "performance" else read_calendar
-        if store.table_exists(spark, f"{folder}/{kind}"):
-            parts.append(reader(spark, folder).groupBy("month")
-                         .agg(F.count(F.lit(1)).alias("row_count"))
-                         .withColumn("kind", F.lit(kind)))
-    if not parts:
-        return spark.createDataFrame([], "kind string, month date, row_count bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("kind", "month", "row_count")
+    latest = _manifest(spark, folder).filter(F.col("kind").isin(list(kinds))).groupBy("kind", "month") \
+        .agg(F.max(F.struct("build", "row_count")).alias("latest"))
+    return latest.select("kind", "month", "latest.row_count").filter("row_count > 0")
 
 
 def refresh_chosen_months(spark: SparkSession, clean: DataFrame, roster: DataFrame, teams: DataFrame,
@@ -162,13 +182,13 @@ def stale_months(clean: DataFrame, build_log: DataFrame, now: dt.datetime,
 
 
 def refresh_stale(spark: SparkSession, clean: DataFrame, roster: DataFrame, teams: DataFrame,
-                  build_log: DataFrame, folder: str, now: dt.datetime) -> DataFrame:
-    """Rebuild exactly the stale (kind, month) snapshots and return the extended build log.
+                  build_log: DataFrame, folder: str, now: dt.datetime, kinds: Iterable[str] = KINDS) -> DataFrame:
+    """Rebuild exactly the stale (kind, month) snapshots in ``folder`` and return the extended build log.
 
     The stale list has at most one row per kind and month, so it is brought
     to the driver to drive the partition overwrites.
     """
-    stale = stale_months(clean, build_log, now).select("kind", "month").collect()
+    stale = stale_months(clean, build_log, now).filter(F.col("kind").isin(list(kinds))).select("kind", "month").collect()
     by_kind: dict[str, list[dt.date]] = {}
     for row in stale:
         by_kind.setdefault(row["kind"], []).append(row["month"])

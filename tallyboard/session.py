@@ -39,16 +39,6 @@ def build_session(master: str | None = None, app_name: str = "tallyboard",
     return builder.getOrCreate()
 
 
-def apply_job_settings(spark: SparkSession) -> None:
-    """Make a running session follow the settings that jobs depend on.
-
-    Only runtime SQL settings are touched; the time zone is pinned because
-    month boundaries are computed from UTC timestamps.
-    """
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -67,6 +57,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which all applications share.
+
+    :func:`shared_folder` lies inside it and belongs to one application.
+    """
+    return shared_folder(spark).rpartition("/")[0]
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_folder(spark)}/tallyboard/{job}/{uuid.uuid4().hex}"

@@ -1,16 +1,15 @@
 """Stored tables: the clean deal store, quarantine, monthly snapshots and manifests.
 
 Stores are Parquet folders partitioned by ``month`` (or by batch for the
-quarantine). Monthly refreshes overwrite only the partitions they rebuild
-(dynamic partition overwrite), so months not chosen keep their files.
+quarantine). Where months are replaced, only their partitions are overwritten
+(dynamic partition overwrite), so other months keep their files.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,10 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tallyboard import schemas
 from tallyboard.operators.ingest import clean_from_winners, rejected_from_winners, winning_versions
-from tallyboard.session import shared_folder
+from tallyboard.session import lasting_folder
+
+# Changes whenever stored tables get another layout or other contents from the same input.
+LAYOUT = 2
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -57,23 +59,27 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
 
 def materialised(spark: SparkSession, kind: str, inputs: Sequence[str],
                  build: Callable[[str], None]) -> str:
-    """Folder of a stored table derived from ``inputs``, built on first use.
+    """Folder of a stored table derived from ``inputs``, built on first use and kept for later applications.
 
-    The folder is named by a fingerprint of the input files, so a changed
+    Builds are filed under a fingerprint of the input files, so a changed
     input gets a new build while every report over the same inputs reads
-    the one already stored. A build goes to a private folder that is renamed
-    into place when complete, so readers never see half a build and two
-    concurrent builders cannot mix their files.
+    the one already stored. A build counts once its name stands in ``ready``,
+    which is written last, so readers never see half a build. Of two
+    concurrent builds the first to be ready is used. Nothing is renamed,
+    which object stores would carry out as a copy.
     """
-    folder = f"{shared_folder(spark)}/tallyboard/stores/{kind}-{fingerprint(spark, inputs)}"
-    final, fs = _fs(spark, folder)
-    if not fs.exists(final):
-        staging = f"{folder}.build-{uuid.uuid4().hex}"
-        build(staging)
-        moved = fs.rename(_fs(spark, staging)[0], final)
-        if not moved or fs.exists(_fs(spark, staging)[0]):
-            delete_own_folder(spark, staging)
-    return folder
+    folder = f"{lasting_folder(spark)}/tallyboard/stores-{LAYOUT}/{kind}-{fingerprint(spark, inputs)}"
+    listed, fs = _fs(spark, f"{folder}/ready")
+
+    def ready() -> list[str]:
+        found = fs.listStatus(listed) if fs.exists(listed) else []
+        return [name for _, name in sorted((f.getModificationTime(), f.getPath().getName()) for f in found)]
+
+    if not ready():
+        name = uuid.uuid4().hex
+        build(f"{folder}/{name}")
+        fs.create(_fs(spark, f"{folder}/ready/{name}")[0]).close()
+    return f"{folder}/{ready()[0]}"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -93,15 +99,6 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory())
 
 
-def delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (staging data only)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def write_ingest(raw: DataFrame, store_dir: str, batch: str = "full") -> None:
     """Ingest a whole feed: the clean store (by month) and its quarantine (by batch).
 
@@ -183,28 +180,6 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, columns:
          .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
 
 
-def write_months(df: DataFrame, path: str, months: Sequence[dt.date] | None = None) -> None:
-    """Replace month partitions of a stored table.
-
-    Without ``months`` the months present in ``df`` are replaced; with it,
-    exactly those months are, and a chosen month without rows is emptied.
-    """
-    if months is not None:
-        replace_partitions(df.sparkSession, df, path, ["month"], list(months), within=["associate_id"])
-        return
-    (by_month(df.withColumn(EMPTIED, F.lit(False)), "associate_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
-
-
-def read_months(spark: SparkSession, path: str, schema, months: Iterable[dt.date] | None = None) -> DataFrame:
-    """Read a month-partitioned table; a month list prunes partitions at the scan."""
-    full = StructType(list(schema.fields) + [StructField(EMPTIED, BooleanType())])
-    df = spark.read.schema(full).parquet(path)
-    if months is not None:
-        df = df.filter(F.col("month").isin(list(months)))
-    return live(df)
-
-
 def append_manifest(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Append build entries ``(kind, month, built_at, row_count)`` to a manifest."""
     rows.select("kind", "month", "built_at", "row_count").write.mode("append").parquet(path)

@@ -6,9 +6,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+import fixtures as fx
 import support as S
+from tallyboard import schemas
 from tallyboard.operators import ingest, monthly
-from tallyboard.plans import snapshots
+from tallyboard.plans import jobs, snapshots
 from tallyboard.sources.tables import read_build_log, read_deals, read_roster, read_teams
 
 
@@ -89,3 +91,27 @@ def test_refresh_stale_is_idempotent_at_the_same_time(spark, inputs):
     assert snapshots.stale_months(clean, after, now).count() == 0
     again = snapshots.refresh_stale(spark, clean, roster, teams, after, folder, now)
     assert again.count() == after.count()
+
+
+def test_boards_show_refreshed_months_in_this_and_later_applications(spark):
+    """Made-up tables whose snapshot is refreshed from a feed with one more sale."""
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    month, sold = dt.date(2000, 1, 1), [fx.deal(n, "7", dt.date(2000, 1 + n % 2, 5)) for n in range(4)]
+    for name, rows in (("deals", sold), ("roster", [("7", "Ann", "A", "D1", None)]), ("teams", [("D1", "One")])):
+        table = fx.deals(spark, rows) if name == "deals" else spark.createDataFrame(rows, schemas.TABLES[name])
+        table.write.parquet(f"{tables}/{name}.parquet")
+
+    def shown():
+        return {r.month: float(r.mtd) for r in jobs.monthly_team_leaders(spark, tables).collect()}
+
+    assert shown() == {month: 2.0, dt.date(2000, 2, 1): 2.0}
+    clean = ingest.clean_deals(fx.deals(spark, [*sold, fx.deal(9, "7", month), fx.deal(10, "7", dt.date(2000, 2, 9))]))
+    roster, teams = read_roster(spark, tables), read_teams(spark, tables)
+    snapshots.refresh(spark, clean, roster, teams, jobs._snapshot_store(spark, tables, "performance"), [month], ("performance",))
+    expected = {month: 3.0, dt.date(2000, 2, 1): 2.0}
+    assert shown() == expected
+    assert jobs.month_snapshot(spark, tables, month).first().personal_total == 3
+    own = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(own.rpartition("/")[0])      # as another application would
+    assert spark.sparkContext.getCheckpointDir() != own
+    assert shown() == expected
