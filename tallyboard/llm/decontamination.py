@@ -25,7 +25,6 @@ from tallyboard.llm.tables import read
 EDIT_SHARE = 0.08
 SHORT_ITEM = 20                 # shorter items must occur as they are, in whole words
 FEWEST_WORDS = 3                # short items of fewer words occur in ordinary text by chance
-LONGEST_PASSAGE = 500
 WORD = re.compile(r"\w+")
 ITEM_BYTES_AT_ONCE = 16 << 20   # most benchmark text that is sent to the executors together
 
@@ -69,29 +68,26 @@ def edit_distance_inside(passage: str, text: str) -> int:
 class Matcher:
     """Finds items in texts, each within its edit budget."""
 
-    def __init__(self, items: tuple[tuple[int, str], ...], edit_share: float):
+    def __init__(self, items: tuple[tuple[int, str], ...], edit_share: float, fewest_words: int = FEWEST_WORDS):
         self.passages: list[tuple[int, str, int, bool]] = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item, text in items:
             text = plain(text)
             short = len(text) < SHORT_ITEM
-            if short and len(WORD.findall(text)) < FEWEST_WORDS:
+            if not text or short and len(WORD.findall(text)) < fewest_words:
                 continue
-            parts = math.ceil(len(text) / LONGEST_PASSAGE)
-            for p in range(parts):
-                passage = text[p * len(text) // parts:(p + 1) * len(text) // parts]
-                budget = 0 if short else int(len(passage) * edit_share)
-                cuts = [i * len(passage) // (budget + 1) for i in range(budget + 2)]
-                for a, b in zip(cuts, cuts[1:], strict=False):
-                    pieces.setdefault(passage[a:b], []).append((len(self.passages), a))
-                self.passages.append((item, passage, budget, short))
+            budget = 0 if short else int(len(text) * edit_share)
+            cuts = [i * len(text) // (budget + 1) for i in range(budget + 2)]
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                pieces.setdefault(text[a:b], []).append((len(self.passages), a))
+            self.passages.append((item, text, budget, short))
         self.search = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.search.add_word(piece, (len(piece), places))
         self.search.make_automaton()
 
     def find(self, text: str) -> dict[int, int]:
-        """Items in ``text``, each with the edits of its closest passage."""
+        """Items in ``text``, each with the edits of its closest occurrence."""
         found: dict[int, int] = {}
         if not self.passages:
             return found
@@ -116,8 +112,8 @@ class Matcher:
 
 
 @lru_cache(maxsize=2)
-def _matcher(items: tuple[tuple[int, str], ...], edit_share: float) -> Matcher:
-    return Matcher(items, edit_share)
+def _matcher(items: tuple[tuple[int, str], ...], edit_share: float, fewest_words: int) -> Matcher:
+    return Matcher(items, edit_share, fewest_words)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
@@ -131,22 +127,23 @@ def _blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
         yield benchmark.sparkSession.sparkContext.broadcast(tuple(sorted((r[0], r[1]) for r in block.collect())))
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
+          fewest_words: int = FEWEST_WORDS) -> DataFrame:
     """``doc_id, item_id, edits``: every benchmark item that a document contains.
 
     ``benchmark`` has columns ``item_id`` and ``text``. An item of ``n``
-    characters may differ in ``edit_share * n`` edits. Items longer than
-    ``LONGEST_PASSAGE`` are looked for passage by passage, and any passage
-    counts. Items shorter than ``SHORT_ITEM`` must occur without an edit and in
-    whole words; those of them with fewer than ``FEWEST_WORDS`` words are not
-    looked for. NULL texts contain nothing. A benchmark too large to send at once is worked
-    through in blocks of bounded size, each against all documents.
+    characters may differ in ``edit_share * n`` edits, however long it is. Items
+    shorter than ``SHORT_ITEM`` must occur without an edit and in whole words.
+    Those of them with fewer than ``fewest_words`` words, which ordinary text holds
+    by chance, are not looked for; with 1, all are. NULL texts contain nothing. A
+    benchmark too large to send at once is worked through in blocks of bounded
+    size, each against all documents.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def one_block(items: Broadcast) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matcher = _matcher(items.value, edit_share)
+            matcher = _matcher(items.value, edit_share, fewest_words)
             for batch in batches:
                 rows = [(doc, item, edits) for doc, text in zip(*batch.columns, strict=True)
                         for item, edits in matcher.find(text.as_py()).items()]
@@ -160,13 +157,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE)
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
+                  fewest_words: int = FEWEST_WORDS) -> DataFrame:
     """The rows of ``docs`` whose text contains no benchmark item, with all their columns."""
     at = docs.columns.index("text")
 
     def clean_of(items: Broadcast):
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matcher = _matcher(items.value, edit_share)
+            matcher = _matcher(items.value, edit_share, fewest_words)
             for batch in batches:
                 yield batch.filter(pa.array([not matcher.find(t.as_py()) for t in batch.column(at)], pa.bool_()))
         return keep

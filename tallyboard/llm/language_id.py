@@ -30,6 +30,7 @@ HELD_OUT_FOLD, FOLDS = 0, 5
 GAP = 0                         # stands for everything between words
 LETTERS = 1 << 12               # letter numbers; rare letters of large alphabets may share one
 CHUNK_CHARS = 1 << 20
+TRIPLES_AT_ONCE = 1 << 14       # vectors of letter triples held together, which texts in large alphabets have many of
 
 
 @lru_cache(maxsize=1)
@@ -69,12 +70,15 @@ def _profiles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     codes, owner = codes[inside], owner[inside]
     distinct, which = np.unique(codes, return_inverse=True)
     pairs, counts = np.unique(owner * len(distinct) + which, return_counts=True)
-    vectors = np.stack([_bound(c) for c in distinct.tolist()]) if len(distinct) else np.zeros((0, DIMENSIONS), np.int8)
     text, gram = np.divmod(pairs, max(len(distinct), 1))
-    edges = np.searchsorted(text, np.arange(len(texts) + 1))
-    for i, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)):
-        if a < b:
-            result[i] = counts[a:b].astype(np.float32) @ vectors[gram[a:b]].astype(np.float32)
+    for first in range(0, len(distinct), TRIPLES_AT_ONCE):
+        vectors = np.stack([_bound(c) for c in distinct[first:first + TRIPLES_AT_ONCE].tolist()])
+        here = (gram >= first) & (gram < first + TRIPLES_AT_ONCE)
+        row, at, count = text[here], gram[here] - first, counts[here].astype(np.float32)
+        edges = np.searchsorted(row, np.arange(len(texts) + 1))
+        for i, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)):
+            if a < b:
+                result[i] += count[a:b] @ vectors[at[a:b]].astype(np.float32)
     length = np.linalg.norm(result, axis=1, keepdims=True)
     return result / np.where(length, length, 1), np.bincount(owner, minlength=len(texts))
 

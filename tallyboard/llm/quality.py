@@ -33,6 +33,7 @@ for _kind, _members in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLM
                                   b" \t\r\v\f", b".,;:?'\"-()", b"!#$%&*+/<=>@[\\]^_`{|}~", b"\n"), start=1):
     KINDS[list(_members)] = _kind
 CLASSES = 8
+LINE_END = KINDS[10]
 STATISTICS = CLASSES + 7
 
 
@@ -41,17 +42,15 @@ def statistics(texts: pa.Array) -> np.ndarray:
     rows = [np.zeros((0, STATISTICS))]
     for slab in words.slabs(texts):
         n = slab.count
-        line_ends = np.flatnonzero(slab.data == 10)
         hashes = slab.word_hashes()
         size = np.bincount(slab.texts, minlength=n)
         some = np.maximum(size, 1)
         length = slab.ends - slab.starts
-        begins = np.searchsorted(slab.texts, np.arange(n + 1))
-        # Bytes up to the start of the next text that has words belong to the text before it.
-        first_byte = np.append(slab.starts, len(slab.data))[begins]
-        owner = np.repeat(np.arange(n), np.diff(first_byte))
-        shares = np.bincount(owner * CLASSES + KINDS[slab.data[first_byte[0]:]], minlength=n * CLASSES)
-        shares = shares.reshape(n, CLASSES) / np.maximum(np.diff(first_byte), 1)[:, None]
+        sizes = np.diff(slab.stops, prepend=-1)               # with the newline that joins the texts,
+        kinds = np.bincount(np.repeat(np.arange(n), sizes) * CLASSES + KINDS[slab.data], minlength=n * CLASSES)
+        kinds = kinds.reshape(n, CLASSES)
+        kinds[:, LINE_END] -= 1                               # which belongs to none of them
+        shares, lines = kinds / np.maximum(sizes - 1, 1)[:, None], kinds[:, LINE_END]
         same = np.zeros(len(hashes), dtype=bool)
         same[1:] = (hashes[1:] == hashes[:-1]) & (slab.texts[1:] == slab.texts[:-1])
         keyed = np.unique(np.stack([slab.texts.astype(np.uint64), hashes], axis=1).view("u8,u8").ravel())
@@ -59,7 +58,6 @@ def statistics(texts: pa.Array) -> np.ndarray:
         mean = np.bincount(slab.texts, weights=length, minlength=n) / some
         square = np.bincount(slab.texts, weights=length.astype(float) ** 2, minlength=n) / some
         marked = ~np.isin(KINDS[slab.data[slab.ends - 1]], (0, 1, 2, 3, 5))
-        lines = np.bincount(np.clip(np.searchsorted(first_byte, line_ends, side="right") - 1, 0, n - 1), minlength=n)
         rows.append(np.column_stack([
             shares, np.log1p(size), np.minimum(mean, 50), np.minimum(np.sqrt(np.maximum(square - mean**2, 0)), 50),
             distinct / some, np.bincount(slab.texts, weights=same, minlength=n) / some,

@@ -67,6 +67,7 @@ class Slab:
     starts: np.ndarray    # first byte of each word
     ends: np.ndarray      # byte after each word
     texts: np.ndarray     # text of each word, counted from ``first``
+    stops: np.ndarray     # byte after each text, where the newline stands
 
     @property
     def count(self) -> int:
@@ -110,7 +111,7 @@ def slabs(texts: pa.Array, lower: bool = False) -> Iterator[Slab]:
         edges = np.flatnonzero(blank[1:] != blank[:-1])
         starts, ends = edges[::2], edges[1::2]
         yield Slab(first, last, data, starts, ends,
-                   np.searchsorted(reach[first:last] - done, starts, side="right"))
+                   np.searchsorted(reach[first:last] - done, starts, side="right"), reach[first:last] - done - 1)
         first = last
 
 

@@ -74,6 +74,23 @@ def test_edited_items_are_found_and_clean_documents_stay(spark, docs, no_docs, r
     assert decontamination.leaks(own, benchmark.filter("false")).count() == 0
 
 
+@pytest.mark.parametrize("size", [5, 19, 20, 60, 499, 501, 2000])
+def test_items_of_every_length_follow_one_rule(size):
+    """Whole items within their budget are found, halves and items with more edits are not."""
+    random = np.random.default_rng(size)
+    item = "".join(random.choice(list("abcdefgh"), size))
+    matcher = decontamination.Matcher(((1, item),), 0.08, fewest_words=1)
+    budget = int(size * 0.08) if size >= 20 else 0
+    for edits in sorted({0, budget, budget + 1, 2 * budget + 2}):
+        chars = list(item)
+        for i in random.choice(size, min(edits, size), replace=False):
+            chars[i] = "z"
+        text = f"before {''.join(chars)} after"
+        nearest = distance_inside(item, text)
+        assert matcher.find(text) == ({1: nearest} if nearest <= budget else {})
+    assert matcher.find(f"before {item[:size // 2]} after") == {}
+
+
 def test_short_items_are_found_in_whole_words(spark, rows_of):
     benchmark = spark.createDataFrame([(1, "Who won it?"), (2, "is 2 a prime"), (3, "of the")], "item_id long, text string")
     texts = ["Quiz: who  won it? Nobody.", "Is 2 a prime", "this 2 a prime", "is 2 a primer", "is 2 a prime.", "who wins it? one of the"]
