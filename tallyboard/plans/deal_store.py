@@ -133,6 +133,11 @@ def read_versions(spark: SparkSession, store_dir: str, batches: Sequence[Batch]
     return _read(spark, VERSIONS, [f"{store_dir}/versions/batch={b.name}" for b in batches]).select(*schemas.RAW_COLUMNS)
 
 
+def count_files(spark: SparkSession, store_dir: str) -> int:
+    """How many version files readers of the clean rows open."""
+    return len(read_versions(spark, store_dir).inputFiles())
+
+
 def read_clean(spark: SparkSession, store_dir: str) -> DataFrame:
     """Clean rows of the store: one per pair whose latest version is valid."""
     return clean_deals(read_versions(spark, store_dir))

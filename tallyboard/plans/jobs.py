@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import days_in_month, month_key, month_label
-from tallyboard.functions.measures import BPP, ZURICH, remainder_clamped, remainder_signed
+from tallyboard.functions.measures import BPP, ZURICH, remainder_clamped, remainder_signed, units
 from tallyboard.functions.text import short_label
 from tallyboard.operators import boards, daily, forecast, graph, history, ingest, insights, monthly, series
 from tallyboard.operators import roster as roster_ops
@@ -546,6 +546,21 @@ def upsert_deals(spark: SparkSession, tables_dir: str,
     return deal_store.read_clean(spark, folder)
 
 
+def compact_deal_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill a clean store batch by batch, fold the batches, and report each month with the files readers open.
+
+    Replaced files stay for the store's owner to remove, as readers may still be using them.
+    """
+    raw, folder = read_deals(spark, tables_dir), run_folder(spark, "deal_store")
+    deal_store.merge_in_batches(spark, raw, folder, _even_cutoffs(raw, 5))
+    before = deal_store.count_files(spark, folder)
+    deal_store.compact(spark, folder)
+    after = deal_store.count_files(spark, folder)
+    return deal_store.read_clean(spark, folder).groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_rows"), units(F.sum("credit")).alias("credit"),
+        F.lit(before).cast("bigint").alias("files_before"), F.lit(after).cast("bigint").alias("files_after"))
+
+
 def _stream(spark: SparkSession, tables_dir: str, tables) -> str:
     folder = run_folder(spark, "deal_store")
     deal_stream.run_deal_stream(spark, table_path(tables_dir, "deals"), folder, tables)

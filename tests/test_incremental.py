@@ -11,7 +11,7 @@ import fixtures as fx
 import support as S
 from tallyboard import schemas
 from tallyboard.operators import daily, ingest, monthly
-from tallyboard.plans import deal_store, live_tables, snapshots
+from tallyboard.plans import deal_store, jobs, live_tables, snapshots
 from tallyboard.sources import file_index
 from tallyboard.sources.tables import read_deals, read_roster, read_teams
 from tallyboard.streaming.deal_stream import run_deal_stream
@@ -284,3 +284,13 @@ def test_small_batches_are_folded_as_they_come(spark, monkeypatch):
     assert [b.level for b in deal_store.live_batches(spark, folder)] == [2, 1, 0]
     assert deal_store.committed_batches(spark, folder).count() == 7
     assert S.spark_bag(deal_store.read_clean(spark, folder)) == S.spark_bag(ingest.clean_deals(fx.deals(spark, sales)))
+
+
+def test_folding_leaves_one_small_file_and_the_same_months(spark):
+    tables = S.data_dir("sf0.001")
+    found = jobs.compact_deal_store(spark, tables)
+    months = ingest.clean_deals(read_deals(spark, tables)).groupBy("month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("credit").cast("decimal(18,2)").alias("credit"))
+    assert S.spark_bag(found.select("month", "n_rows", "credit")) == S.spark_bag(months)
+    files = found.select("files_before", "files_after").distinct().collect()
+    assert len(files) == 1 and files[0].files_before >= 5 and files[0].files_after == 1

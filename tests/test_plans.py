@@ -24,6 +24,7 @@ REPORTS = [
     "tenure_ramp", "late_deals_report", "rank_movement", "make_mix_by_location",
     "split_deal_check", "idle_associates", "feed_repeats_report", "deal_corrections_audit",
     "forecast_month_end_units", "associate_trend", "all_product_boards",
+    "associate_month_series", "lead_changes", "month_close_standings", "snapshot_drift", "double_sold_vehicles",
 ]
 
 

@@ -226,3 +226,13 @@ def test_associate_trend_follows_ranks_and_positions(spark, medium):
         assert r.prev_month == prev
         if prev is not None:
             assert r.credit_change == ranks[(m, a)].personal_total - ranks[(prev, a)].personal_total
+
+
+def test_the_last_leader_of_a_month_heads_the_board(spark, small):
+    tables, *_ = small
+    last = {}
+    for r in jobs.lead_changes(spark, tables).orderBy("sale_date").collect():
+        assert r.prev_associate_id == last.get((r.month, r.team_code))
+        last[r.month, r.team_code] = r.associate_id
+    heads = jobs.board_positions(spark, tables).filter("status_mode = 'all' and pos = 1").collect()
+    assert last == {(r.month, r.team_code): r.associate_id for r in heads}
