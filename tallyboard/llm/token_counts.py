@@ -39,12 +39,12 @@ MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 
 BLANK = "▁"
-FENCE = 0            # character class between texts; classes 1 to 4 are characters of
-FIRST_CLASS = 5      # that many bytes which no piece holds, classes from 5 on are characters
+FENCE = 0            # character class between texts; classes 1 to 4 are characters that always make
+FIRST_CLASS = 5      # so many tokens of their own, classes from 5 on are characters that may merge
 CHUNKS = 4096
 SLAB_CHARS = 4 << 20
-MAX_STATES = 400_000
-ROWS, COLUMNS = 1 << 16, 16     # how the table grows
+MAX_CELLS = 1 << 26             # of the transition table (4 bytes each), before it is started anew
+ROWS, COLUMNS = 1 << 10, 16     # the table starts with so many rows, which double, and gets so many columns at a time
 OFFSET = 32          # counts in the table are shifted to be positive
 
 
@@ -66,8 +66,10 @@ class Transducer:
         for size, low in enumerate((0, 0x80, 0x800, 0x10000), start=1):
             self.classes[points >= low] = size
         self.known: dict[int, str] = {}
-        self.singles = np.array(sorted(ord(p) for p in self.scores if len(p) == 1))
-        self.classes[self.singles] = -1
+        joining = set("".join(p for p in self.scores if len(p) > 1))
+        for piece in self.scores:
+            if len(piece) == 1:      # one that is in no longer piece is a token by itself wherever it stands
+                self.classes[ord(piece)] = -1 if piece in joining else 1
         self._restart()
 
     def _restart(self) -> None:
@@ -121,8 +123,7 @@ class Transducer:
         if at == len(self.states):
             self.states.append(new)
             if at == len(self.table):
-                more = np.full((ROWS, self.table.shape[1]), -1, np.int32)
-                self.table = np.vstack([self.table, more])
+                self.table = np.vstack([self.table, np.full_like(self.table, -1)])
         return at << 6 | gain + OFFSET
 
     def _advance(self, state: np.ndarray, kinds: np.ndarray) -> np.ndarray:
@@ -149,7 +150,7 @@ class Transducer:
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Number of tokens of each text."""
-        if len(self.states) > MAX_STATES:
+        if len(self.states) * self.table.shape[1] > MAX_CELLS:
             self._restart()
         joined = "\0".join(BLANK + t if t else "" for t in texts).replace(" ", BLANK) + "\0"
         chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)

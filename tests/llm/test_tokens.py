@@ -31,6 +31,16 @@ def test_texts_without_word_starts_are_not_replayed_chunk_by_chunk(monkeypatch):
     assert len(calls) < 5_000        # one after another, they take about 90,000
 
 
+def test_large_alphabets_need_little_memory():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE)
+    transducer = token_counts.Transducer(Path(path).read_bytes())
+    singles = [piece for piece in transducer.scores if len(piece) == 1]
+    text = "".join(np.random.default_rng(5).choice(singles, 3_000_000))
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert transducer.count([text, "plain words"]).tolist() == [len(library.encode(t)) for t in (text, "plain words")]
+    assert len(singles) > 3000 and transducer.table.nbytes < 300 << 20
+
+
 def test_ids_and_decoded_texts_equal_the_library(docs, no_docs, rows_of):
     library = Tokenizer.from_file(bpe.vocabulary_path())
     expected = []
