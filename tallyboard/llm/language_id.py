@@ -30,7 +30,7 @@ HELD_OUT_FOLD, FOLDS = 0, 5
 GAP = 0                         # stands for everything between words
 LETTERS = 1 << 12               # letter numbers; rare letters of large alphabets may share one
 CHUNK_CHARS = 1 << 20
-TRIPLES_AT_ONCE = 1 << 14       # vectors of letter triples held together, which texts in large alphabets have many of
+TRIPLES_AT_ONCE = 1 << 16       # vectors of letter triples held together, which texts in large alphabets have many of
 
 
 @lru_cache(maxsize=1)
