@@ -37,10 +37,19 @@ def standing_versions(raw: DataFrame, period: Column) -> DataFrame:
     following = Window.partitionBy(*KEY).orderBy("since")
     return (last.select(*KEY, "since", F.lead("since").over(following).alias("until"), "_v.*")
             .filter(outcome() == KEPT)
-            .select("since", "until", month_start("sale_date").alias("month"), "associate_id", "credit",
+            .select("since", "until", month_start("sale_date").alias("month"), "associate_id", "credit", "is_used",
                     sale_category(make=tidy_upper("make")).alias("category"), clean_products().alias("products")))
 
 
+def beginnings_and_ends(versions: DataFrame) -> DataFrame:
+    """Every version when it begins to stand (``sign`` 1) and again when it ends (-1), with the period as ``at``.
+
+    Any sum over the versions standing at the end of a period is then a running sum over periods.
+    """
+    ends = F.array(*[F.struct(F.col(c).alias("at"), F.lit(sign).alias("sign")) for c, sign in (("since", 1), ("until", -1))])
+    return versions.select("*", F.inline(ends)).filter(F.col("at").isNotNull())
+
+
 def month_close_standings(raw: DataFrame, roster: DataFrame) -> DataFrame:
     """Each associate's credit and team rank as known when a month closed, beside the final ones.
 

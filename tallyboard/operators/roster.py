@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.text import clean_code, full_label, label_form, short_label
+from tallyboard.operators.ordering import null_safe_join
 
 
 def roster_teams(roster: DataFrame) -> DataFrame:
@@ -35,6 +36,25 @@ def associate_labels(roster: DataFrame) -> DataFrame:
     )
 
 
+def ambiguous_labels(perf: DataFrame, roster: DataFrame) -> DataFrame:
+    """Associates whose short label also stands for someone else on their team's board of the month.
+
+    ``n_associates`` counts everyone with that label, and ``full_label_unique``
+    tells whether the full name would tell them apart. Members are counted by
+    label before anything is joined, so a large team is spread over many tasks.
+    """
+    board = ["month", "team_code"]
+    labels = associate_labels(roster).filter(F.col("short_label").isNotNull()).drop("label_form")
+    members = perf.select(*board, "associate_id").distinct().join(labels, "associate_id")
+    shared = (members.groupBy(*board, "short_label").agg(F.count(F.lit(1)).alias("n_associates"))
+              .filter(F.col("n_associates") > 1))
+    namesakes = members.groupBy(*board, "full_label").agg(F.count(F.lit(1)).alias("_same"))
+    found = null_safe_join(members, shared, [*board, "short_label"])
+    return null_safe_join(found, namesakes, [*board, "full_label"]).select(
+        *board, "short_label", "associate_id", "full_label", "n_associates",
+        (F.col("_same") == 1).alias("full_label_unique"))
+
+
 def enrich_roster(clean: DataFrame, roster: DataFrame, teams: DataFrame) -> DataFrame:
     """Names, team code and team name for every clean deal row; no row lost or repeated."""
     people = roster_teams(roster).select(

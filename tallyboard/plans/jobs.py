@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from tallyboard.functions.dates import days_in_month, month_key, month_label
 from tallyboard.functions.measures import BPP, ZURICH, remainder_clamped, remainder_signed, units
 from tallyboard.functions.text import short_label
-from tallyboard.operators import boards, daily, forecast, graph, history, ingest, insights, monthly, series
+from tallyboard.operators import boards, daily, forecast, graph, history, ingest, insights, monthly, replay, series
 from tallyboard.operators import roster as roster_ops
 from tallyboard.operators.ordering import number_rows
 from tallyboard.plans import deal_store, live_tables, snapshots
 from tallyboard.session import run_folder
 from tallyboard.sources import store
+from tallyboard.streaming import credit_journal as journal
 from tallyboard.streaming import deal_stream
 from tallyboard.sources.tables import (
     table_path, read_build_log, read_deals, read_requests, read_roster, read_slot_map, read_teams,
@@ -116,6 +117,11 @@ def associate_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roster_ops.associate_labels(read_roster(spark, tables_dir))
 
 
+def ambiguous_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Associates whose short label also stands for someone else on the same team board."""
+    return roster_ops.ambiguous_labels(_performance(spark, tables_dir), read_roster(spark, tables_dir))
+
+
 def team_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roster_ops.team_list(read_teams(spark, tables_dir))
 
@@ -179,6 +185,21 @@ def request_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return boards.request_fallback(resolved)
 
 
+def boards_as_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every requested board as it stood when it was asked for, beside today's figures, to settle disputes."""
+    return replay.boards_as_seen(
+        read_deals(spark, tables_dir), read_roster(spark, tables_dir), read_teams(spark, tables_dir),
+        boards.normalize_requests(read_requests(spark, tables_dir)),
+        boards.status_rows(_performance(spark, tables_dir)))
+
+
+def snapshot_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which board requests would cause a snapshot build, and the build that serves each of the others."""
+    _, resolved = _board_context(spark, tables_dir)
+    return replay.snapshot_reuse(resolved, snapshots.FRESH_MINUTES).select(
+        "request_id", "lookup_no", "asked_at", "month", "caused_build", "built_at")
+
+
 def empty_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, resolved = _board_context(spark, tables_dir)
     return boards.empty_boards(resolved)
@@ -572,6 +593,13 @@ def stream_ingest_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deal_store.read_clean(spark, folder)
 
 
+def credit_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change to monthly credit by arrival day, so that payroll can follow totals without rereading them."""
+    folder = run_folder(spark, "credit_journal")
+    journal.follow_deals(spark, table_path(tables_dir, "deals"), folder)
+    return journal.publish(spark, folder, f"{folder}/journal")
+
+
 def stream_mtd(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = _stream(spark, tables_dir, {"category_mtd": live_tables.CATEGORY_MTD})
     return deal_store.read_table(spark, folder, "category_mtd", live_tables.CATEGORY_MTD_SCHEMA)

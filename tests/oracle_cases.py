@@ -37,6 +37,7 @@ CASES = {
     "double_sold_vehicles": ("operators/double_sold_vehicles.sql", ["clean_deals"]),
     "month_close_standings": ("operators/month_close_standings.sql", []),
     "snapshot_drift": ("operators/snapshot_drift.sql", []),
+    "credit_journal": ("streaming/credit_journal.sql", []),
     "associate_streaks": ("operators/associate_streaks.sql", ["clean_deals"]),
 }
 
