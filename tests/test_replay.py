@@ -22,16 +22,15 @@ def _boards_at(tables, asked_at):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in ("roster", "teams"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
-    con.execute(f"CREATE VIEW deals AS SELECT * FROM read_parquet('{tables}/deals.parquet') "
+        con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
+    con.execute(f"CREATE TABLE deals AS SELECT * FROM read_parquet('{tables}/deals.parquet') "
                 f"WHERE received_at <= TIMESTAMPTZ '{asked_at.isoformat()}+00'")
     found = defaultdict(list)
-    positions = S.composed_sql(*CASES["board_positions"], RELATIONS)
-    status = S.composed_sql(*CASES["status_rows"], RELATIONS)
-    for r in con.execute(f"SELECT p.month, p.team_code, p.status_mode, p.pos, p.associate_id, p.category, s.mtd, p.board_rank "
-                         f"FROM ({positions}) p JOIN ({status}) s ON p.month = s.month AND p.status_mode = s.status_mode "
-                         f"AND p.associate_id = s.associate_id AND p.category IS NOT DISTINCT FROM s.category").fetchall():
-        found[r[:3]].append(r[3:])
+    rows = con.execute(f"SELECT month, team_code, status_mode, board_rank, associate_id, category, mtd "
+                       f"FROM ({S.composed_sql(*CASES['status_rows'], RELATIONS)}) "
+                       f"ORDER BY board_rank, associate_id, category NULLS FIRST").fetchall()
+    for *board, rank, who, category, mtd in rows:
+        found[tuple(board)].append((len(found[tuple(board)]) + 1, who, category, mtd, rank))
     return found
 
 
