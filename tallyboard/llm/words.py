@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -19,9 +20,8 @@ SLAB_BYTES = 1 << 20
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
 
-_random = np.random.default_rng(20240229)
-BYTE_CODES = _random.integers(1, 2**63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-BASE = np.uint64(0x9E3779B97F4A7C15)
+WORDS_AT_ONCE = 1 << 16         # words that are hashed as single objects together
+
 STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -45,7 +45,7 @@ class _Powers:
         return self.up[:n], self.down[:n]
 
 
-_BYTES, _WORDS = _Powers(BASE), _Powers(STEP)
+_WORDS = _Powers(STEP)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -74,10 +74,15 @@ class Slab:
         return self.last - self.first
 
     def word_hashes(self) -> np.ndarray:
-        up, down = _BYTES.upto(len(self.data) + 1)
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(BYTE_CODES[self.data] * up[:-1], out=total[1:])
-        return mix((total[self.ends] - total[self.starts]) * down[self.starts])
+        """SipHash of each word: no two words are known to share one, made-up words included."""
+        hashes = np.zeros(len(self.starts), np.uint64)
+        for first in range(0, len(hashes), WORDS_AT_ONCE):
+            last = min(first + WORDS_AT_ONCE, len(hashes))
+            found = np.empty(last - first, dtype=object)
+            # Without an argument, split cuts bytes at the same six characters as SPACE.
+            found[:] = self.data[self.starts[first]:self.ends[last - 1]].tobytes().split()
+            hashes[first:last] = pd.util.hash_array(found, categorize=False)
+        return hashes
 
     def window_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of every run of ``width`` words inside one text, and its first word's index."""

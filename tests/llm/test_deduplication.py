@@ -37,6 +37,16 @@ def test_repeated_passages_go(docs, rows_of, width, block_bytes):
                          != F.col("n_removed")).count() == 0
 
 
+def test_words_built_to_collide_stay_apart(spark):
+    """Made-up words that polynomial hashes modulo a power of two cannot tell apart."""
+    one = "".join("ab"[n.bit_count() % 2] for n in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(n, f"{word} is followed by these") for n, word in enumerate([one, other, one])],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r.n_removed for r in substring_dedup.parse(docs, 5).collect()}
+    assert found == {0: 0, 1: 0, 2: 5}
+
+
 def simhash(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
