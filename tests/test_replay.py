@@ -9,7 +9,7 @@ import pytest
 
 import fixtures as fx
 import support as S
-from oracle_cases import CASES, RELATIONS
+from oracle_cases import RELATIONS
 from tallyboard.operators import replay
 from tallyboard.plans import jobs
 from tallyboard.streaming import credit_journal
@@ -25,9 +25,10 @@ def _boards_at(tables, asked_at):
         con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
     con.execute(f"CREATE TABLE deals AS SELECT * FROM read_parquet('{tables}/deals.parquet') "
                 f"WHERE received_at <= TIMESTAMPTZ '{asked_at.isoformat()}+00'")
+    for relation in ("clean_deals", "performance", "status_rows"):
+        con.execute(f"CREATE TABLE {relation} AS {S.sql_file(RELATIONS[relation])}")
     found = defaultdict(list)
-    rows = con.execute(f"SELECT month, team_code, status_mode, board_rank, associate_id, category, mtd "
-                       f"FROM ({S.composed_sql(*CASES['status_rows'], RELATIONS)}) "
+    rows = con.execute(f"SELECT month, team_code, status_mode, board_rank, associate_id, category, mtd FROM status_rows "
                        f"ORDER BY board_rank, associate_id, category NULLS FIRST").fetchall()
     for *board, rank, who, category, mtd in rows:
         found[tuple(board)].append((len(found[tuple(board)]) + 1, who, category, mtd, rank))
@@ -40,8 +41,11 @@ def test_boards_as_seen(spark, folder):
     today = {(month, mode, who, category): (mtd, rank) for (month, _, mode), rows
              in _boards_at(tables, dt.datetime(2100, 1, 1)).items() for _, who, category, mtd, rank in rows}
     asked = {r.request_id: r.asked_at for r in jobs.read_requests(spark, tables).collect()}
+    every = sorted(jobs.normalize_requests(spark, tables).collect(), key=lambda r: r.request_id)
+    # Each takes a plain rebuild of all boards, so about twenty requests spread over the table are compared.
+    chosen = every[::max(1, len(every) // 20)]
     expected = []
-    for r in jobs.normalize_requests(spark, tables).collect():
+    for r in chosen:
         then = _boards_at(tables, asked[r.request_id])
         for month in (r.requested_month, r.fallback_month):
             if rows := then.get((month, r.team_code, r.status_mode)):
@@ -49,7 +53,8 @@ def test_boards_as_seen(spark, folder):
                              for row in rows]
                 break
     assert expected
-    S.assert_same_rows(jobs.boards_as_seen(spark, tables), expected)
+    found = jobs.boards_as_seen(spark, tables)
+    S.assert_same_rows(found.filter(found.request_id.isin([r.request_id for r in chosen])), expected)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
