@@ -37,6 +37,27 @@ def test_repeated_passages_go(docs, rows_of, width, block_bytes):
                          != F.col("n_removed")).count() == 0
 
 
+def test_factors_follow_one_source_each(spark):
+    """A document put together from two earlier ones, its second passage starting inside the first one's last words."""
+    letters, tail = [f"a{i}" for i in range(20)], [f"b{i}" for i in range(20)]
+    texts = [letters, [*letters[15:], *tail], ["new", *letters, *tail, "end"], [*tail[3:12], "x", *tail[3:12]], tail[3:12]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for block_bytes in (1, 1 << 20):
+        found = {r.doc_id: r.factors for r in substring_dedup.parse(docs, 4, block_bytes).collect()}
+        assert [(f.first_word, f.n_words) for f in found[1]] == [(0, 5)]
+        assert [(f.first_word, f.n_words) for f in found[2]] == [(1, 20), (21, 20)]
+        assert [(f.first_word, f.n_words) for f in found[3]] == [(0, 9), (10, 9)]
+        assert len({f.source for f in [*found[3], *found[4]]}) == 1
+        assert found[3][0].source == found[2][1].source + 3
+
+
+def test_blocks_are_cut_by_bytes(spark):
+    docs = spark.createDataFrame([(i, "x" * (1000 if i < 10 else 10)) for i in range(1000)], "doc_id long, text string")
+    starts = substring_dedup.block_starts(docs, 2000)
+    sizes = np.add.reduceat([1000 if i < 10 else 10 for i in range(1000)], starts)
+    assert starts[0] == 0 and sizes.max() <= 3000
+
+
 def test_words_built_to_collide_stay_apart(spark):
     """Made-up words that polynomial hashes modulo a power of two cannot tell apart."""
     one = "".join("ab"[n.bit_count() % 2] for n in range(2048))
