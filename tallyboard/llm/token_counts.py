@@ -10,13 +10,15 @@ a transition carries the change in the number of tokens. States are made when
 a text first reaches them and kept by the worker process.
 
 Texts are laid end to end and cut into equal chunks that advance in step, one
-array operation per character position. No piece continues across the start
-of a word, so from its first word start on, a chunk's state no longer depends
-on where it was entered: its state map is a constant, except for the opening
-fragment. All fragments are repeated together from their left neighbours' exit
-states, until no exit state changes: mostly once or twice, as states forget what
-lies further back than a few tokens. A prefix sum of the emitted counts gives
-each text's total.
+array operation per character position. What a chunk does to the transducer is
+its state map, from the state it is entered in to the one it is left in. No
+piece continues across the start of a word, so a chunk with a word start has a
+constant map. The maps of other chunks are worked out for the states that
+their left neighbours' maps lead to, mostly one or two, as states forget what
+lies further back than a few tokens. A parallel prefix scan composes the maps,
+over twice as many chunks at each step, and gives every chunk's true entry
+state. What comes before a chunk's first word start is then counted from there,
+and a prefix sum of the emitted counts gives each text's total.
 """
 
 from __future__ import annotations
@@ -148,6 +150,32 @@ class Transducer:
             kinds = self.classes[chars]
         return kinds
 
+    def _entry_states(self, left: np.ndarray, depends: np.ndarray, by_step: np.ndarray) -> np.ndarray:
+        """The state in which each chunk is entered, by composing the chunks' state maps.
+
+        ``left`` holds the state in which each chunk is left when entered in state 0, and ``depends`` tells
+        whether that may differ for other states. A map's entries are numbered by chunk and entry state.
+        """
+        entries, exits, width = np.arange(len(left)) << 32, left, len(left)
+        while True:
+            chunk = (entries >> 32) + 1
+            following = chunk << 32 | np.where(depends[np.minimum(chunk, width - 1)], exits, 0)
+            missing = np.setdiff1d(following[chunk < width], entries)
+            if not len(missing):
+                break
+            chunk, state = missing >> 32, missing & 0xFFFFFFFF
+            for kinds in by_step:
+                state = self._advance(state, kinds[chunk]) >> 6
+            entries, exits = np.concatenate([entries, missing]), np.concatenate([exits, state])
+            order = np.argsort(entries)
+            entries, exits = entries[order], exits[order]
+        jump = np.minimum(np.searchsorted(entries, following), len(entries) - 1)     # over one chunk
+        reached = np.zeros(1, np.int64)
+        while len(reached) < width:
+            reached = np.concatenate([reached, jump[reached]])
+            jump = jump[jump]                                                        # over twice as many
+        return np.concatenate([[0], exits[reached[:width - 1]]])
+
     def count(self, texts: list[str]) -> np.ndarray:
         """Number of tokens of each text."""
         if len(self.states) * self.table.shape[1] > MAX_CELLS:
@@ -174,21 +202,14 @@ class Transducer:
         for i in range(steps):
             packed = self._advance(state, by_step[i])
             gained[i], state = (packed & 63) - OFFSET, packed >> 6
-        # Fragments before a chunk's first word start, again from the state they are entered in. A chunk without
-        # a word start may then be left in another state, and the next one is repeated, too.
-        entered = np.concatenate([[0], state[:-1]])
-        again = np.flatnonzero((opening > 0) & (entered > 0))
-        while len(again):
-            chunk, inside, left = again, state[again - 1], state.copy()
-            for i in range(int(opening[again].max())):
-                going = opening[chunk] > i
-                chunk, inside = chunk[going], inside[going]
-                packed = self._advance(inside, by_step[i, chunk])
-                gained[i, chunk], inside = (packed & 63) - OFFSET, packed >> 6
-                if i == steps - 1:
-                    left[chunk] = inside
-            again = np.flatnonzero(left[:-1] != state[:-1]) + 1
-            again, state = again[opening[again] > 0], left
+        entered = self._entry_states(state, opening == steps, by_step)
+        chunk = np.flatnonzero((opening > 0) & (entered > 0))
+        state = entered[chunk]
+        for i in range(int(opening[chunk].max(initial=0))):
+            going = opening[chunk] > i
+            chunk, state = chunk[going], state[going]
+            packed = self._advance(state, by_step[i, chunk])
+            gained[i, chunk], state = (packed & 63) - OFFSET, packed >> 6
         total = np.concatenate([[0], np.cumsum(gained.T.ravel(), dtype=np.int64)])
         return np.diff(total[np.concatenate([[0], ends + 1])])
 

@@ -31,6 +31,23 @@ def test_texts_without_word_starts_are_not_replayed_chunk_by_chunk(monkeypatch):
     assert len(calls) < 5_000        # one after another, they take about 90,000
 
 
+def test_state_maps_compose_like_single_steps():
+    """Every chunk is entered in the state that reading all characters before it leads to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE)
+    transducer, random = token_counts.Transducer(Path(path).read_bytes()), np.random.default_rng(11)
+    for letters, width in (("aaab", 37), ("the cat", 64), ("漢字", 1), ("0", 5)):
+        text = "".join(random.choice(list(letters), width * 9)).replace(" ", token_counts.BLANK)
+        kinds = transducer._kinds(np.frombuffer(text.encode("utf-32-le"), np.uint32)).reshape(width, 9).T
+        left, state, expected = np.zeros(width, np.int64), np.zeros(1, np.int64), []
+        for row in kinds:
+            left = transducer._advance(left, row) >> 6
+        for chunk in kinds.T:
+            expected.append(int(state[0]))
+            for kind in chunk:
+                state = transducer._advance(state, np.array([kind])) >> 6
+        assert transducer._entry_states(left, np.ones(width, dtype=bool), kinds).tolist() == expected
+
+
 def test_large_alphabets_need_little_memory():
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE)
     transducer = token_counts.Transducer(Path(path).read_bytes())
