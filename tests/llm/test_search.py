@@ -27,6 +27,18 @@ def test_largest_products_are_exact(spark, rows_of, kind, monkeypatch):
     assert rows_of(found, "query_id", "rank", "vec_id", "score") == sorted(expected, key=repr)
 
 
+def test_repeated_rows_and_extra_columns(spark, rows_of, monkeypatch):
+    """Columns named like the search's own do not matter; copies are matches of their own, but not of their id."""
+    monkeypatch.setattr(vector_search, "GROUP", 2)
+    monkeypatch.setattr(vector_search, "QUERIES", 1)
+    rows = [(1, [1.0], 9, 9, "x"), (1, [1.0], 9, 9, "x"), (2, [2.0], 9, 9, "x"), (2, [2.0], 9, 9, "x"), (3, [-1.0], 9, 9, "x")]
+    vectors = vector_search.whole_vectors(spark.createDataFrame(
+        rows, "vec_id long, embedding array<double>, group int, share int, floor string"), 1)
+    found = vector_search.largest_products(vectors, vectors.filter("vec_id IN (1, 3)").dropDuplicates(["vec_id"]), 3)
+    assert rows_of(found, "query_id", "rank", "vec_id", "score") == [
+        (1, 1, 2, 2), (1, 2, 2, 2), (1, 3, 3, -1), (3, 1, 1, -1), (3, 2, 1, -1), (3, 3, 2, -2)]
+
+
 def test_zero_vectors_tie_with_unrelated_ones(spark, rows_of, monkeypatch):
     monkeypatch.setattr(vector_search, "BUCKET", 64)
     rows = [(i, [0.0] * 64) for i in range(200)] + [(1000 + i, [float(i == j) for j in range(64)]) for i in range(64)]
