@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tallyboard.llm import words
 from tallyboard.llm.tables import read
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 FACTORS = pa.struct([("first_word", pa.int64()), ("n_words", pa.int64()), ("source", pa.int64())])
 PARSED = ("doc_id long, n_words long, n_removed long, kept_text string, "
