@@ -33,12 +33,13 @@ def standing_versions(raw: DataFrame, period: Column) -> DataFrame:
     order = [c for c in WINNER_ORDER if c != "remarks"]
     last = (raw.filter(F.col("associate_id").isNotNull()).groupBy(*KEY, period.alias("since"))
             .agg(F.max(F.struct(*order)).alias("_v")))
-    # At most one row per period and pair is left for the window to order.
+    # At most one row per period and pair is left for the window to order, with only what callers need.
     following = Window.partitionBy(*KEY).orderBy("since")
-    return (last.select(*KEY, "since", F.lead("since").over(following).alias("until"), "_v.*")
-            .filter(outcome() == KEPT)
-            .select("since", "until", month_start("sale_date").alias("month"), "associate_id", "credit", "is_used",
-                    sale_category(make=tidy_upper("make")).alias("category"), clean_products().alias("products")))
+    return (last.select(*KEY, "since", "_v.*")
+            .select(*KEY, "since", (outcome() == KEPT).alias("_kept"), month_start("sale_date").alias("month"), "credit",
+                    "is_used", sale_category(make=tidy_upper("make")).alias("category"), clean_products().alias("products"))
+            .withColumn("until", F.lead("since").over(following)).filter("_kept")
+            .select("since", "until", "month", "associate_id", "credit", "is_used", "category", "products"))
 
 
 def beginnings_and_ends(versions: DataFrame) -> DataFrame:

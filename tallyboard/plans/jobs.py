@@ -188,7 +188,7 @@ def request_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 def boards_as_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every requested board as it stood when it was asked for, beside today's figures, to settle disputes."""
     return replay.boards_as_seen(
-        read_deals(spark, tables_dir), read_roster(spark, tables_dir), read_teams(spark, tables_dir),
+        read_deals(spark, tables_dir), read_roster(spark, tables_dir),
         boards.normalize_requests(read_requests(spark, tables_dir)),
         boards.status_rows(_performance(spark, tables_dir)))
 

@@ -10,7 +10,8 @@ import pytest
 import fixtures as fx
 import support as S
 from oracle_cases import RELATIONS
-from tallyboard.operators import replay
+from tallyboard import schemas
+from tallyboard.operators import boards, replay
 from tallyboard.plans import jobs
 from tallyboard.streaming import credit_journal
 
@@ -57,6 +58,27 @@ def test_boards_as_seen(spark, folder):
     S.assert_same_rows(found.filter(found.request_id.isin([r.request_id for r in chosen])), expected)
 
 
+def test_looking_at_a_board_again_stores_nothing_more(spark, monkeypatch):
+    """Made-up requests, three or thirty, for a month that no longer changes."""
+    frame, stored = type(spark.range(1)), []
+
+    def counted(df, eager=True, checkpoint=frame.checkpoint):
+        stored.append(checkpoint(df, eager))
+        return stored[-1]
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    raw = fx.deals(spark, [fx.deal(n, who, fx.FEB, products=["BPP"]) for n, who in enumerate(["100", "20", "3", "20"])])
+    roster = spark.createDataFrame([(who, "Al", "Lee", "T01", None) for who in ("100", "20", "3")], schemas.ROSTER)
+    sizes = []
+    for n in (3, 30):
+        asked = fx.requests(spark, [(i, fx.MAR + dt.timedelta(days=i), "team", "2000-02", "T01", "") for i in range(n)])
+        seen = replay.boards_as_seen(raw, roster, boards.normalize_requests(asked), boards.status_rows(fx.performance(spark)))
+        assert seen.count() == 6 * n
+        sizes.append(sum(df.count() for df in stored))
+        stored.clear()
+    assert sizes[0] == sizes[1] > 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_snapshot_reuse(spark, folder):
     tables = S.data_dir(folder)
