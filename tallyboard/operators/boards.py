@@ -73,9 +73,11 @@ def position_boards(rows: DataFrame) -> DataFrame:
     """Add each row's position on its board, its label, and the number of names shown up to it.
 
     Names are counted as a reader sees them: adjacent rows with one label count once.
+    The label and ``board_rank`` stand for the names and the three ranks, which are not laid out.
     """
-    return number_rows(rows.withColumn("label", short_label("first_name", "last_name")), BOARD_KEY, board_order(),
-                       changes={"run": "label"})
+    labelled = (rows.withColumn("label", short_label("first_name", "last_name"))
+                .drop("first_name", "last_name", "rank_all", "rank_new", "rank_used"))
+    return number_rows(labelled, BOARD_KEY, board_order(), changes={"run": "label"})
 
 
 def board_positions(perf: DataFrame) -> DataFrame:

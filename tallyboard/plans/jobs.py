@@ -255,8 +255,7 @@ def all_team_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = boards.board_positions(_performance(spark, tables_dir))
     slots = series.board_slots(read_slot_map(spark, tables_dir), series.TEAM)
     out = (placed.join(F.broadcast(slots), "category", "left")
-           .select("month", "team_code", "status_mode", "pos", "associate_id",
-                   short_label("first_name", "last_name").alias("label"),
+           .select("month", "team_code", "status_mode", "pos", "associate_id", "label",
                    "category", "mtd", "slot"))
     folder = run_folder(spark, "boards")
     store.by_month(out, "team_code", "status_mode", "pos").write.mode("overwrite") \
@@ -274,7 +273,7 @@ def all_product_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     without = (F.when(F.col("category") == BPP, remainder_clamped("personal_total", "mtd"))
                .otherwise(remainder_signed("personal_total", "mtd")))
     return rows.select("month", "team_code", "status_mode", F.col("category").alias("product"), "pos",
-                       "associate_id", short_label("first_name", "last_name").alias("label"),
+                       "associate_id", "label",
                        F.col("mtd").alias("with_product"), without.alias("without_product"))
 
 
