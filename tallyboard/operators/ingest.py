@@ -70,17 +70,15 @@ def winning_versions(raw: DataFrame, with_remarks: bool = True) -> DataFrame:
             .withColumn("outcome", outcome()))
 
 
+def _normalised() -> dict[str, Column]:
+    """The clean columns that differ from those of the feed."""
+    return {"month": month_start("sale_date"), "location": F.upper(F.trim("location")),
+            "make": tidy_upper("make"), "products": clean_products()}
+
+
 def normalise(winners: DataFrame) -> DataFrame:
     """Clean columns of kept versions."""
-    return winners.select(
-        "deal_id", "associate_id", "sale_date",
-        month_start("sale_date").alias("month"),
-        F.upper(F.trim("location")).alias("location"),
-        tidy_upper("make").alias("make"),
-        "is_used", "credit",
-        clean_products().alias("products"),
-        "stock_no", "received_at",
-    )
+    return winners.withColumns(_normalised()).select(*CLEAN_COLUMNS)
 
 
 def clean_from_winners(winners: DataFrame) -> DataFrame:
@@ -97,6 +95,24 @@ def rejected_from_winners(raw: DataFrame, winners: DataFrame) -> DataFrame:
     return no_associate.unionByName(rejected).select(*RAW_COLUMNS, "reason")
 
 
+def sorted_out(raw: DataFrame) -> DataFrame:
+    """Clean and rejected rows of a feed from one pass over its winners.
+
+    Rejected rows keep the feed's own values and have a ``reason``; clean rows
+    have a ``month`` and neither reason nor remarks.
+    """
+    winners = winning_versions(raw).filter(F.col("outcome") != REVERSED)
+    kept = F.col("outcome") == KEPT
+    same = {name: F.col(name) for name in RAW_COLUMNS if name != "remarks"}
+    rows = winners.select(
+        *[(F.when(kept, value).otherwise(same[name]) if name in same else F.when(kept, value)).alias(name)
+          for name, value in (same | _normalised()).items()],
+        F.when(~kept, F.col("remarks")).alias("remarks"), F.when(~kept, F.col("outcome")).alias("reason"))
+    unassigned = (raw.filter(F.col("associate_id").isNull()).dropDuplicates()
+                  .withColumn("reason", F.lit(MISSING_ASSOCIATE)))
+    return rows.unionByName(unassigned, allowMissingColumns=True)
+
+
 def clean_deals(raw: DataFrame) -> DataFrame:
     """The clean credited-deal store: one kept row per (deal_id, associate_id)."""
     return clean_from_winners(winning_versions(raw, with_remarks=False))

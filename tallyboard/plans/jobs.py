@@ -71,7 +71,7 @@ def ingest_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows rejected by ingestion, each with the first failing check."""
-    return store.read_quarantine(spark, _clean_store(spark, tables_dir)).drop("batch")
+    return store.read_quarantine(spark, _clean_store(spark, tables_dir))
 
 
 def deal_corrections_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +258,7 @@ def all_team_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
            .select("month", "team_code", "status_mode", "pos", "associate_id", "label",
                    "category", "mtd", "slot"))
     folder = run_folder(spark, "boards")
-    store.by_month(out, "team_code", "status_mode", "pos").write.mode("overwrite") \
+    store.by_month(out).write.mode("overwrite") \
         .partitionBy("month").parquet(f"{folder}/team")
     return spark.read.schema(out.schema).parquet(f"{folder}/team").select(
         "month", "team_code", "status_mode", "pos", "associate_id", "label", "category", "mtd", "slot")
@@ -299,7 +299,7 @@ def all_make_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The make board of every month in one run, stored by month."""
     out = series.make_board(_performance(spark, tables_dir), read_slot_map(spark, tables_dir))
     folder = run_folder(spark, "boards")
-    store.by_month(out, "pos").write.mode("overwrite").partitionBy("month").parquet(f"{folder}/make")
+    store.by_month(out).write.mode("overwrite").partitionBy("month").parquet(f"{folder}/make")
     return spark.read.schema(out.schema).parquet(f"{folder}/make").select(
         "month", "pos", "associate_id", "label", "category", "slot", "y")
 
@@ -336,7 +336,7 @@ def export_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     folder = run_folder(spark, "series")
-    store.by_month(out, "board", "request_id", "slot").write.mode("overwrite") \
+    store.by_month(out).write.mode("overwrite") \
         .partitionBy("month").json(folder)
     schema = "board string, request_id bigint, slot int, legend string, points string, month date"
     return spark.read.schema(schema).json(folder).select(
@@ -361,7 +361,7 @@ def all_calendar_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar boards of every month and scope, stored by month."""
     out = daily.all_calendar_boards(_calendar(spark, tables_dir))
     folder = run_folder(spark, "boards")
-    store.by_month(out, "scope", "pos").write.mode("overwrite") \
+    store.by_month(out).write.mode("overwrite") \
         .partitionBy("month").parquet(f"{folder}/calendar")
     return spark.read.schema(out.schema).parquet(f"{folder}/calendar").select(
         "month", "scope", "pos", "is_top", "location", "associate_id", "category", "mtd",

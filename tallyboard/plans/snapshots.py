@@ -58,7 +58,7 @@ def _write_kind(spark: SparkSession, kind: str, rows: DataFrame, folder: str,
     """
     build = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{folder}/{kind}/build={build}"
-    store.by_month(rows, "associate_id").write.partitionBy("month").parquet(path)
+    store.by_month(rows).write.partitionBy("month").parquet(path)
     counts = (spark.read.schema(rows.schema).parquet(path).groupBy("month").agg(F.count(F.lit(1)).alias("row_count")))
     if months is not None:
         chosen = spark.createDataFrame([(m,) for m in months], "month date")

@@ -1,7 +1,6 @@
 """Stored tables: the clean deal store, quarantine, monthly snapshots and manifests.
 
-Stores are Parquet folders partitioned by ``month`` (or by batch for the
-quarantine). Where months are replaced, only their partitions are overwritten
+Stores are Parquet folders partitioned by ``month``. Where months are replaced, only their partitions are overwritten
 (dynamic partition overwrite), so other months keep their files.
 """
 
@@ -16,11 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tallyboard import schemas
-from tallyboard.operators.ingest import clean_from_winners, rejected_from_winners, winning_versions
+from tallyboard.operators.ingest import sorted_out
 from tallyboard.session import lasting_folder
 
 # Changes whenever stored tables get another layout or other contents from the same input.
-LAYOUT = 2
+LAYOUT = 3
+
+# The two tables that a feed is sorted into.
+CLEAN, QUARANTINE = "clean", "quarantine"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -99,35 +101,29 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory())
 
 
-def write_ingest(raw: DataFrame, store_dir: str, batch: str = "full") -> None:
-    """Ingest a whole feed: the clean store (by month) and its quarantine (by batch).
+def write_ingest(raw: DataFrame, store_dir: str) -> None:
+    """Ingest a whole feed: its clean rows by month, and its quarantine.
 
-    The winners are checkpointed once and feed both outputs. The clean table
-    is replaced as a whole and the batch's quarantine partition is replaced,
-    so running the same input again leaves the same files.
+    Both are written in one pass, so the feed's winners are neither stored on the way nor
+    worked out twice. Running the same input again gives the same tables.
     """
-    winners = winning_versions(raw).checkpoint(eager=True)
-    (by_month(clean_from_winners(winners), "deal_id").write.mode("overwrite")
-     .partitionBy("month").parquet(f"{store_dir}/clean"))
-    write_quarantine(rejected_from_winners(raw, winners), store_dir, batch)
+    table = F.when(F.col("reason").isNull(), CLEAN).otherwise(QUARANTINE)
+    (by_month(sorted_out(raw).withColumn("table", table)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("table", "month").parquet(f"{store_dir}/deals"))
 
 
-def write_quarantine(rejected: DataFrame, store_dir: str, batch: str) -> None:
-    """Replace one batch's partition of the quarantine table (others are kept)."""
-    (rejected.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(f"{store_dir}/quarantine"))
+def _read_ingested(spark: SparkSession, store_dir: str, table: str, schema: StructType) -> DataFrame:
+    path = f"{store_dir}/deals/table={table}"
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def read_clean(spark: SparkSession, store_dir: str) -> DataFrame:
-    return (spark.read.schema(schemas.CLEAN_DEALS).parquet(f"{store_dir}/clean")
-            .select(*schemas.CLEAN_COLUMNS))
+    return _read_ingested(spark, store_dir, CLEAN, schemas.CLEAN_DEALS).select(*schemas.CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
-    schema = StructType(list(schemas.DEALS.fields)
-                        + [StructField("reason", StringType()), StructField("batch", StringType())])
-    return spark.read.schema(schema).parquet(f"{store_dir}/quarantine")
+    schema = StructType([*schemas.DEALS.fields, StructField("reason", StringType())])
+    return _read_ingested(spark, store_dir, QUARANTINE, schema).select(*schema.names)
 
 
 # Marks the one row written for a partition that a rebuild left empty.
@@ -143,13 +139,15 @@ def live(df: DataFrame) -> DataFrame:
     return df.filter(~F.coalesce(F.col(EMPTIED), F.lit(False))).drop(EMPTIED)
 
 
-def by_month(df: DataFrame, *within: str) -> DataFrame:
-    """Lay rows out in month ranges before a month-partitioned write.
+def by_month(df: DataFrame) -> DataFrame:
+    """Bring the rows of each month together before a month-partitioned write.
 
     Each task then holds a few whole months (or a slice of one large month),
-    so a month is written as a few files instead of one file per task.
+    so a month is written as a few files instead of one file per task. Adaptive
+    execution cuts large months by their measured size, so the rows are worked out
+    once; ranges would need a first pass to find their borders.
     """
-    return df.repartitionByRange("month", *within)
+    return df.hint("rebalance", F.col("month"))
 
 
 def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, columns: Sequence[str],

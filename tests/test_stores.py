@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import fixtures as fx
 from tallyboard.sources import store
 
 
@@ -24,3 +25,17 @@ def test_store_is_built_once_per_input_fingerprint(spark):
     changed = store.materialised(spark, "example", [feed], build)
     assert changed != first and len(builds) == 2
     assert store.fingerprint(spark, [feed]) != store.fingerprint(spark, [os.path.join(work, "none")])
+
+
+def test_ingested_feed_is_written_in_one_pass(spark, monkeypatch):
+    def stored(*args):
+        raise AssertionError("versions are stored on the way")
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", stored)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = fx.deals(spark, [fx.deal(1, "7", fx.FEB, make=" ram", remarks="kept"), fx.deal(2, "7", None, make=" ram", remarks="no date"),
+                           fx.deal(3, None, fx.FEB), fx.deal(3, None, fx.FEB), fx.deal(4, "7", fx.MAR, credit="-1.00")])
+    store.write_ingest(raw, folder)
+    assert [(r.deal_id, r.month, r.make) for r in store.read_clean(spark, folder).collect()] == [(1, fx.FEB, "RAM")]
+    rejected = sorted((r.deal_id, r.make, r.remarks, r.reason) for r in store.read_quarantine(spark, folder).collect())
+    assert rejected == [(2, " ram", "no date", "missing_date"), (3, "TOYOTA", None, "missing_associate")]
