@@ -339,10 +339,9 @@ def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id:
     if known:
         return []
     batches = live_batches(spark, store_dir) if seq else []
-    batch = batch.select(*schemas.RAW_COLUMNS).persist()
+    batch = batch.select(*schemas.RAW_COLUMNS)
     stored = _read(spark, VERSIONS, version_files(spark, store_dir, batch, batches)).select(*schemas.RAW_COLUMNS)
     depth = _write_versions(_changes(stored, batch), store_dir, batch_id)
-    batch.unpersist()
     changed = spark.read.schema(VERSIONS).parquet(f"{store_dir}/versions/batch={batch_id}")
     replaced = changed.filter(F.col("replaced").isNotNull()).select("replaced.*")
     dates = F.explode(F.array("sale_date", "replaced.sale_date"))

@@ -294,3 +294,17 @@ def test_folding_leaves_one_small_file_and_the_same_months(spark):
     assert S.spark_bag(found.select("month", "n_rows", "credit")) == S.spark_bag(months)
     files = found.select("files_before", "files_after").distinct().collect()
     assert len(files) == 1 and files[0].files_before >= 5 and files[0].files_after == 1
+
+
+def test_a_batch_is_not_held_in_memory(spark, monkeypatch):
+    """A batch may be a whole feed, and cached partitions are far larger than the files they come from."""
+    def held(*args):
+        raise AssertionError("the batch is cached")
+
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(spark.range(1)), name, held)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for n, make in enumerate(["RAM", "GMC"]):
+        received = dt.datetime(2000, 2, 1 + n, tzinfo=dt.timezone.utc)
+        deal_store.merge_batch(spark, folder, fx.deals(spark, [fx.deal(1, "7", fx.FEB, make=make, received=received)]), f"b{n}")
+    assert [r.make for r in deal_store.read_clean(spark, folder).collect()] == ["GMC"]
