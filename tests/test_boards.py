@@ -156,3 +156,9 @@ def test_normalize_requests(spark):
     assert got[4].requested_month == dt.date(2001, 7, 1) and got[4].team_code == "T09"
     assert got[4].is_live is False and got[1].is_live is True
     assert all(r.fallback_month == fx.FEB for r in got.values())
+
+
+def test_boards_are_laid_out_without_what_they_do_not_show(spark):
+    placed = boards.board_positions(fx.performance(spark))
+    assert {"label", "board_rank"} <= set(placed.columns)
+    assert not {"first_name", "last_name", "rank_all", "rank_new", "rank_used"} & set(placed.columns)
