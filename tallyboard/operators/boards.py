@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import fallback_month, month_label, requested_month, same_month, utc_date
 from tallyboard.functions.measures import BPP, USED, ZURICH, remainder_clamped, remainder_signed, size_tier
-from tallyboard.functions.text import requested_team, short_label
+from tallyboard.functions.text import requested_team, tidy_label, tidy_upper
 from tallyboard.operators.ordering import number_rows
 
 BOARD_KEY = ["month", "team_code", "status_mode"]
@@ -69,15 +69,23 @@ def board_order() -> list[Column]:
             F.col("category").asc_nulls_first()]
 
 
+def labelled(rows: DataFrame) -> DataFrame:
+    """Rows with the label and ``board_rank`` standing for the names and the three ranks.
+
+    Names are tidied in a step of their own, as a label looks at each of them many times.
+    """
+    tidied = rows.withColumns({c: tidy_upper(c) for c in ("first_name", "last_name")})
+    return (tidied.withColumn("label", tidy_label("first_name", "last_name"))
+            .drop("first_name", "last_name", "rank_all", "rank_new", "rank_used"))
+
+
 def position_boards(rows: DataFrame) -> DataFrame:
     """Add each row's position on its board, its label, and the number of names shown up to it.
 
     Names are counted as a reader sees them: adjacent rows with one label count once.
-    The label and ``board_rank`` stand for the names and the three ranks, which are not laid out.
+    Only the label is laid out, not the names it is made of.
     """
-    labelled = (rows.withColumn("label", short_label("first_name", "last_name"))
-                .drop("first_name", "last_name", "rank_all", "rank_new", "rank_used"))
-    return number_rows(labelled, BOARD_KEY, board_order(), changes={"run": "label"})
+    return number_rows(labelled(rows), BOARD_KEY, board_order(), changes={"run": "label"})
 
 
 def board_positions(perf: DataFrame) -> DataFrame:

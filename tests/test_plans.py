@@ -1,11 +1,14 @@
 """Physical plans: no Python UDFs, cartesian products, nested-loop joins or single-task windows."""
 
 import re
+import tempfile
 
 import pytest
 
+import fixtures as fx
 import support as S
-from tallyboard.plans import jobs
+from tallyboard.operators import boards
+from tallyboard.plans import deal_store, jobs
 
 BANNED = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 # A window without partition keys runs in one task: its specification starts
@@ -58,3 +61,8 @@ def test_month_snapshot_reads_one_partition(spark):
 def test_top_k_limits_before_the_shuffle(spark):
     plan = _plan(jobs.top_sellers_by_location(spark, S.data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_board_names_are_tidied_once(spark):
+    labels = boards.labelled(boards.status_rows(fx.performance(spark)))
+    assert _plan(labels).count("upper(trim(") <= 8
