@@ -23,15 +23,28 @@ from tallyboard.operators import boards, daily, forecast, graph, history, ingest
 from tallyboard.operators import roster as roster_ops
 from tallyboard.operators.ordering import number_rows
 from tallyboard.plans import deal_store, live_tables, snapshots
-from tallyboard.session import run_folder
+from tallyboard.session import fit_tasks, run_folder
 from tallyboard.sources import store
 from tallyboard.streaming import credit_journal as journal
 from tallyboard.streaming import deal_stream
+from tallyboard.sources import tables
 from tallyboard.sources.tables import (
-    table_path, read_build_log, read_deals, read_requests, read_roster, read_slot_map, read_teams,
+    table_path, read_build_log, read_requests, read_roster, read_slot_map, read_teams,
 )
 
 
+def _feed(spark: SparkSession, tables_dir: str) -> str:
+    """Path of the deal feed. The session's tasks are sized to it, as every other table is smaller."""
+    path = table_path(tables_dir, "deals")
+    fit_tasks(spark, store.stored_bytes(spark, path))
+    return path
+
+
+def read_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _feed(spark, tables_dir)
+    return tables.read_deals(spark, tables_dir)
+
+
 def _inputs(tables_dir: str, *names: str) -> list[str]:
     return [table_path(tables_dir, n) for n in names]
 
@@ -39,7 +52,7 @@ def _inputs(tables_dir: str, *names: str) -> list[str]:
 def _clean_store(spark: SparkSession, tables_dir: str) -> str:
     """The clean deal store (and its quarantine) of this feed, ingested once."""
     return store.materialised(
-        spark, "ingest", _inputs(tables_dir, "deals"),
+        spark, "ingest", [_feed(spark, tables_dir)],
         lambda folder: store.write_ingest(read_deals(spark, tables_dir), folder))
 
 
@@ -50,9 +63,9 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _snapshot_store(spark: SparkSession, tables_dir: str, kind: str) -> str:
     """The stored monthly snapshot of one kind for these inputs, built once with its manifest."""
-    inputs = ("deals", "roster", "teams") if kind == "performance" else ("deals", "roster")
+    people = ("roster", "teams") if kind == "performance" else ("roster",)
     return store.materialised(
-        spark, f"snapshot-{kind}", _inputs(tables_dir, *inputs),
+        spark, f"snapshot-{kind}", [_feed(spark, tables_dir), *_inputs(tables_dir, *people)],
         lambda folder: snapshots.build_all(spark, _clean(spark, tables_dir), read_roster(spark, tables_dir),
                                            read_teams(spark, tables_dir), folder, kinds=(kind,)))
 
@@ -583,7 +596,7 @@ def compact_deal_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stream(spark: SparkSession, tables_dir: str, tables) -> str:
     folder = run_folder(spark, "deal_store")
-    deal_stream.run_deal_stream(spark, table_path(tables_dir, "deals"), folder, tables)
+    deal_stream.run_deal_stream(spark, _feed(spark, tables_dir), folder, tables)
     return folder
 
 
@@ -595,7 +608,7 @@ def stream_ingest_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def credit_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change to monthly credit by arrival day, so that payroll can follow totals without rereading them."""
     folder = run_folder(spark, "credit_journal")
-    journal.follow_deals(spark, table_path(tables_dir, "deals"), folder)
+    journal.follow_deals(spark, _feed(spark, tables_dir), folder)
     return journal.publish(spark, folder, f"{folder}/journal")
 
 

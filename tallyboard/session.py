@@ -7,6 +7,7 @@ same folder also receives reliable checkpoints that cut long lineages.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# How much of the input tables one task takes, and how much of them one shuffle partition stands for.
+SCAN_BYTES = 16 << 20
+SHUFFLE_BYTES = 4 << 20
+
 
 def build_session(master: str | None = None, app_name: str = "tallyboard",
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -39,6 +44,17 @@ def build_session(master: str | None = None, app_name: str = "tallyboard",
     return builder.getOrCreate()
 
 
+def fit_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Set the session's task sizes for an input of this size, so that larger tables mean more tasks, not larger ones.
+
+    Adaptive execution starts from that many shuffle partitions and merges small ones.
+    """
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                   str(max(least, math.ceil(input_bytes / SHUFFLE_BYTES))))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(SCAN_BYTES))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

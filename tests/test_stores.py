@@ -3,8 +3,11 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 import fixtures as fx
-from tallyboard.sources import store
+from tallyboard.session import fit_tasks
+from tallyboard.sources import file_index, store
 
 
 def test_store_is_built_once_per_input_fingerprint(spark):
@@ -39,3 +42,11 @@ def test_ingested_feed_is_written_in_one_pass(spark, monkeypatch):
     assert [(r.deal_id, r.month, r.make) for r in store.read_clean(spark, folder).collect()] == [(1, fx.FEB, "RAM")]
     rejected = sorted((r.deal_id, r.make, r.remarks, r.reason) for r in store.read_quarantine(spark, folder).collect())
     assert rejected == [(2, " ram", "no date", "missing_date"), (3, "TOYOTA", None, "missing_associate")]
+
+
+def test_larger_feeds_get_more_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    fit_tasks(spark, 1 << 30)
+    assert int(spark.conf.get(setting)) == 256
+    fit_tasks(spark, 1 << 20)
+    assert spark.conf.get(setting) == spark.conf.get("spark.sql.shuffle.partitions")
