@@ -40,7 +40,14 @@ def build(table: DataFrame, key: str, depth: int) -> DataFrame:
     """The index of a stored table (just read from its files) by the column ``key``."""
     placed = table.select(F.col("_metadata.file_name").alias("file"), _block(key, depth).alias("block"),
                           F.explode(_positions(key)).alias("position"))
-    return placed.groupBy("file", "block").agg(F.bitmap_construct_agg("position").alias("bits"))
+    # Whole words of bits are added up by hashing; bitmaps are too wide for that, so all keys would be sorted.
+    words = (placed.groupBy("file", "block", F.expr("cast(position div 64 as int)").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast((7 - position % 64 div 8) * 8 + position % 8 as int))")).alias("bits")))
+    # Each word in hexadecimal digits, after zeros for the words left out since the one before it.
+    digits = ("transform(words, (x, i) -> concat(repeat('0', 16 * (x.word - if(i = 0, -1, words[i - 1].word) - 1)), "
+              "lpad(hex(x.bits), 16, '0')))")
+    return (words.groupBy("file", "block").agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("words"))
+            .select("file", "block", F.expr(f"unhex(rpad(array_join({digits}, ''), {BITS // 4}, '0'))").alias("bits")))
 
 
 def files_with(index: DataFrame, folders: Mapping[str, int], keys: DataFrame, key: str) -> list[str]:

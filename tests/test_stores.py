@@ -50,3 +50,15 @@ def test_larger_feeds_get_more_tasks(spark):
     assert int(spark.conf.get(setting)) == 256
     fit_tasks(spark, 1 << 20)
     assert spark.conf.get(setting) == spark.conf.get("spark.sql.shuffle.partitions")
+
+
+def test_index_bitmaps_hold_every_position_without_sorting_keys(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(0, 9000, 1, 3).withColumnRenamed("id", "deal_id").write.mode("overwrite").parquet(folder)
+    table = spark.read.parquet(folder)
+    built = file_index.build(table, "deal_id", 2)
+    assert "SortAggregate" not in built._jdf.queryExecution().executedPlan().toString()
+    expected = table.select(F.col("_metadata.file_name").alias("file"), file_index._block("deal_id", 2).alias("block"),
+                            F.explode(file_index._positions("deal_id")).alias("position"))
+    expected = expected.groupBy("file", "block").agg(F.bitmap_construct_agg("position").alias("bits"))
+    assert sorted(map(tuple, built.collect())) == sorted(map(tuple, expected.collect()))
