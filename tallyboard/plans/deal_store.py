@@ -47,7 +47,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyboard import schemas
 from tallyboard.functions.dates import month_start
 from tallyboard.operators.ingest import (
-    KEY, MISSING_ASSOCIATE, clean_deals, clean_from_winners, quarantined_deals, winning_versions,
+    KEY, MISSING_ASSOCIATE, WINNER_ORDER, clean_deals, clean_from_winners, outcome, quarantined_deals, winning_versions,
 )
 from tallyboard.operators.ordering import null_safe_join
 from tallyboard.sources import file_index, store
@@ -58,7 +58,7 @@ VERSIONS = StructType([*schemas.DEALS.fields, OUTCOME, StructField("replaced", R
 BATCHES = "batch_id string, seq long, level int, depth int, months array<date>, merged array<string>"
 
 FOLD = 8                        # batches of one size that are folded into one
-FILE_BYTES = 128 << 20          # size of the files that folding aims at
+FILE_BYTES = 80 << 20           # size of the files that folding aims at; one task sorts the rows of a file
 
 
 @dataclass(frozen=True)
@@ -139,8 +139,14 @@ def count_files(spark: SparkSession, store_dir: str) -> int:
 
 
 def read_clean(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Clean rows of the store: one per pair whose latest version is valid."""
-    return clean_deals(read_versions(spark, store_dir))
+    """Clean rows of the store: one per pair whose latest version is valid.
+
+    A single batch holds each pair once, so its rows are taken as they are.
+    """
+    batches = live_batches(spark, store_dir)
+    if len(batches) == 1:
+        return clean_from_winners(spark.read.schema(VERSIONS).parquet(f"{store_dir}/versions/batch={batches[0].name}"))
+    return clean_deals(read_versions(spark, store_dir, batches))
 
 
 def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -148,12 +154,16 @@ def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     return quarantined_deals(read_versions(spark, store_dir))
 
 
-def _write_versions(rows: DataFrame, store_dir: str, batch_id: str, files: int | None = None) -> int:
+def _write_versions(rows: DataFrame, store_dir: str, batch_id: str) -> int:
     """Store a batch's versions and their index; returns the index depth."""
-    spark, place = rows.sparkSession, F.xxhash64("deal_id")
-    folder = f"{store_dir}/versions/batch={batch_id}"
-    laid = rows.repartitionByRange(place) if files is None else rows.repartitionByRange(files, place)
-    laid.sortWithinPartitions(place, "associate_id").write.mode("overwrite").parquet(folder)
+    place = F.xxhash64("deal_id")
+    return _store_laid(rows.repartitionByRange(place).sortWithinPartitions(place, "associate_id"), store_dir, batch_id)
+
+
+def _store_laid(rows: DataFrame, store_dir: str, batch_id: str) -> int:
+    """Store versions that are already laid out by the hash of their deals."""
+    spark, folder = rows.sparkSession, f"{store_dir}/versions/batch={batch_id}"
+    rows.write.mode("overwrite").parquet(folder)
     written = spark.read.schema(VERSIONS).parquet(folder)
     depth = file_index.depth_for(written.count())
     file_index.build(written, "deal_id", depth).write.mode("overwrite").parquet(f"{store_dir}/index/folder={batch_id}")
@@ -294,6 +304,20 @@ def read_table(spark: SparkSession, store_dir: str, name: str, schema: StructTyp
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def _folded(versions: DataFrame, files: int) -> DataFrame:
+    """Each pair's latest version, and each row without an associate once, laid out by the hash of their deals.
+
+    A batch holds a pair once, so aggregating before the shuffle would save nothing.
+    The rows are therefore laid out first, and grouped where they then are.
+    """
+    unassigned = F.when(F.col("associate_id").isNull(), F.struct(*WINNER_ORDER))
+    latest = (versions.withColumn("_place", F.xxhash64("deal_id")).repartitionByRange(files, "_place")
+              .groupBy("_place", *KEY, unassigned.alias("_unassigned")).agg(F.max(F.struct(*WINNER_ORDER)).alias("_v")))
+    kind = F.when(F.col("associate_id").isNull(), MISSING_ASSOCIATE).otherwise(outcome())
+    return (latest.select("_place", *KEY, "_v.*").withColumn("outcome", kind)
+            .sortWithinPartitions("_place", *KEY).drop("_place"))
+
+
 def compact(spark: SparkSession, store_dir: str, batches: Sequence[Batch] | None = None) -> None:
     """Fold stored batches (default: all) into one that holds each pair's latest version.
 
@@ -305,12 +329,10 @@ def compact(spark: SparkSession, store_dir: str, batches: Sequence[Batch] | None
     if len(batches) < 2:
         return
     versions = read_versions(spark, store_dir, batches)
-    unassigned = versions.filter(F.col("associate_id").isNull()).dropDuplicates()
     folders = [f"{store_dir}/versions/batch={b.name}" for b in batches]
     name = f"folded-{uuid.uuid4().hex}"
-    depth = _write_versions(
-        winning_versions(versions).unionByName(unassigned.withColumn("outcome", F.lit(MISSING_ASSOCIATE))),
-        store_dir, name, max(1, sum(store.stored_bytes(spark, f) for f in folders) // FILE_BYTES))
+    files = max(1, sum(store.stored_bytes(spark, f) for f in folders) // FILE_BYTES)
+    depth = _store_laid(_folded(versions, files), store_dir, name)
     for table in store.subfolders(spark, store_dir):
         if table.endswith("_groups"):
             table = table.removesuffix("_groups")

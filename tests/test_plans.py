@@ -66,3 +66,19 @@ def test_top_k_limits_before_the_shuffle(spark):
 def test_board_names_are_tidied_once(spark):
     labels = boards.labelled(boards.status_rows(fx.performance(spark)))
     assert _plan(labels).count("upper(trim(") <= 8
+
+
+def test_folding_versions_shuffles_them_once(spark):
+    versions = fx.deals(spark, [fx.deal(1, "7", fx.FEB), fx.deal(1, "7", fx.FEB), fx.deal(2, None, fx.FEB), fx.deal(2, None, fx.FEB)])
+    folded = deal_store._folded(versions, 2)
+    assert len(re.findall(r"Exchange \w+partitioning", _plan(folded))) == 1
+    assert sorted((r.deal_id, r.outcome) for r in folded.collect()) == [(1, "kept"), (2, "missing_associate")]
+
+
+def test_clean_rows_of_a_single_batch_are_not_grouped_again(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = fx.deals(spark, [fx.deal(1, "7", fx.FEB), fx.deal(1, "7", fx.FEB), fx.deal(2, None, fx.FEB)])
+    deal_store.merge_batch(spark, folder, feed, "first")
+    clean = deal_store.read_clean(spark, folder)
+    assert "Exchange" not in _plan(clean)
+    assert [r.deal_id for r in clean.collect()] == [1]
