@@ -7,6 +7,7 @@ Layout of a store folder:
                   without an associate.
 * ``index/``      Bloom filters over the deal ids in each version file. A batch
                   opens only the files that may hold one of its deals.
+* ``found/``      the deals of each batch that the index found, with their files.
 * ``batches/``    one entry per merged batch with the months it touched.
 * ``<table>/``    tables kept current with the store.
 
@@ -170,21 +171,28 @@ def _store_laid(rows: DataFrame, store_dir: str, batch_id: str) -> int:
     return depth
 
 
-def version_files(spark: SparkSession, store_dir: str, deals: DataFrame, batches: Sequence[Batch] | None = None) -> list[str]:
-    """The stored version files that may hold one of the ``deal_id`` values in ``deals``."""
-    batches = live_batches(spark, store_dir) if batches is None else batches
+def stored_versions(spark: SparkSession, store_dir: str, deals: DataFrame, batches: Sequence[Batch], batch_id: str) -> DataFrame:
+    """The stored versions of the deals in ``deals``, and of few others.
+
+    Most deals of a batch are new. The index tells which ones may be stored, and these are written
+    to a table of their own: its size is then known, so that Spark sends a short list to the
+    stored files instead of shuffling all they hold.
+    """
     folders = {b.name: b.depth for b in batches}
     if not folders:
-        return []
+        return _read(spark, VERSIONS, []).select(*schemas.RAW_COLUMNS)
     index = (spark.read.schema(file_index.SCHEMA + ", folder string").parquet(f"{store_dir}/index")
              .filter(F.col("folder").isin(list(folders))))
-    found = file_index.files_with(index, folders, deals, "deal_id")
-    return [f"{store_dir}/versions/batch={path}" for path in found]
+    path = f"{store_dir}/found/batch={batch_id}"
+    file_index.keys_found(index, folders, deals, "deal_id").write.mode("overwrite").parquet(path)
+    found = spark.read.schema("folder string, file string, deal_id long").parquet(path)
+    files = [f"{store_dir}/versions/batch={f}" for f in file_index.files_of(found)]
+    return _read(spark, VERSIONS, files).select(*schemas.RAW_COLUMNS).join(found.select("deal_id"), "deal_id", "left_semi")
 
 
 def _changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """What a batch changes: versions later than the stored ones, and new rows without an associate."""
-    before = winning_versions(stored.join(batch.select(*KEY), KEY, "left_semi"), with_remarks=False)
+    before = winning_versions(stored, with_remarks=False)
     before = before.select(*KEY, F.struct(*REPLACED.names).alias("replaced"))
     changed = (winning_versions(batch).join(before, KEY, "left")
                .filter(F.col("replaced").isNull() | (F.col("received_at") > F.col("replaced.received_at"))))
@@ -362,7 +370,7 @@ def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id:
         return []
     batches = live_batches(spark, store_dir) if seq else []
     batch = batch.select(*schemas.RAW_COLUMNS)
-    stored = _read(spark, VERSIONS, version_files(spark, store_dir, batch, batches)).select(*schemas.RAW_COLUMNS)
+    stored = stored_versions(spark, store_dir, batch, batches, batch_id)
     depth = _write_versions(_changes(stored, batch), store_dir, batch_id)
     changed = spark.read.schema(VERSIONS).parquet(f"{store_dir}/versions/batch={batch_id}")
     replaced = changed.filter(F.col("replaced").isNotNull()).select("replaced.*")

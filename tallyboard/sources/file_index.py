@@ -50,21 +50,28 @@ def build(table: DataFrame, key: str, depth: int) -> DataFrame:
             .select("file", "block", F.expr(f"unhex(rpad(array_join({digits}, ''), {BITS // 4}, '0'))").alias("bits")))
 
 
-def files_with(index: DataFrame, folders: Mapping[str, int], keys: DataFrame, key: str) -> list[str]:
-    """Files, as ``folder/file``, that may hold one of ``keys``.
+def keys_found(index: DataFrame, folders: Mapping[str, int], keys: DataFrame, key: str) -> DataFrame:
+    """Each of ``keys`` that a file may hold, with its ``folder`` and ``file``.
 
     ``index`` holds the blocks of several tables, told apart by the column
     ``folder``; ``folders`` gives the depth of each.
     """
-    if not folders:
-        return []
     depths = F.explode(F.array(*[F.lit(d) for d in sorted(set(folders.values()))]))
-    wanted = (keys.select(key).withColumn("depth", depths)
-              .select("depth", _block(key, "depth").alias("block"), _positions(key).alias("positions")))
+    wanted = keys.select(key).withColumn("depth", depths).select("depth", _block(key, "depth").alias("block"), key)
     depth = F.element_at(F.create_map(*[F.lit(x) for pair in folders.items() for x in pair]), F.col("folder"))
-    hits = index.withColumn("depth", depth).join(wanted, ["depth", "block"])
+    hits = index.withColumn("depth", depth).join(wanted, ["depth", "block"]).withColumn("positions", _positions(key))
     for i in range(SET_BITS):
         hits = hits.filter(F.expr(
             f"getbit(cast(conv(hex(substring(bits, cast(positions[{i}] div 8 as int) + 1, 1)), 16, 10) as int), "
             f"cast(positions[{i}] % 8 as int)) = 1"))
-    return [f"{r[0]}/{r[1]}" for r in hits.select("folder", "file").distinct().orderBy("folder", "file").collect()]
+    return hits.select("folder", "file", key)
+
+
+def files_of(found: DataFrame) -> list[str]:
+    """The files of :func:`keys_found`, as ``folder/file``."""
+    return [f"{r[0]}/{r[1]}" for r in found.select("folder", "file").distinct().orderBy("folder", "file").collect()]
+
+
+def files_with(index: DataFrame, folders: Mapping[str, int], keys: DataFrame, key: str) -> list[str]:
+    """Files, as ``folder/file``, that may hold one of ``keys``."""
+    return files_of(keys_found(index, folders, keys, key)) if folders else []

@@ -82,3 +82,14 @@ def test_clean_rows_of_a_single_batch_are_not_grouped_again(spark):
     clean = deal_store.read_clean(spark, folder)
     assert "Exchange" not in _plan(clean)
     assert [r.deal_id for r in clean.collect()] == [1]
+
+
+def test_a_batch_does_not_shuffle_what_is_stored(spark):
+    """Made-up sales: of 400 stored deals the batch touches one."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    deal_store.merge_batch(spark, folder, fx.deals(spark, [fx.deal(n, "7", fx.FEB) for n in range(400)]), "first")
+    late = fx.deals(spark, [fx.deal(3, "7", fx.MAR), fx.deal(9_999, "7", fx.MAR)])
+    stored = deal_store.stored_versions(spark, folder, late, deal_store.live_batches(spark, folder), "late")
+    assert "hashpartitioning" not in _plan(stored)
+    found = {r.deal_id for r in stored.collect()}
+    assert 3 in found and len(found) <= 2
