@@ -22,6 +22,10 @@ from tallyboard.operators.ordering import competition_rank
 from tallyboard.operators.roster import roster_teams
 
 
+# Columns that no figure depends on. They come last in the winners' order, so versions that differ only here count alike.
+NOT_COUNTED = ("stock_no", "remarks")
+
+
 def standing_versions(raw: DataFrame, period: Column) -> DataFrame:
     """Valid versions that stood at the end of some period, each with ``since`` and ``until``.
 
@@ -30,7 +34,7 @@ def standing_versions(raw: DataFrame, period: Column) -> DataFrame:
     latest has no ``until``. A reversal or rejected version ends its predecessor
     and gives no row.
     """
-    order = [c for c in WINNER_ORDER if c != "remarks"]
+    order = [c for c in WINNER_ORDER if c not in NOT_COUNTED]
     last = (raw.filter(F.col("associate_id").isNotNull()).groupBy(*KEY, period.alias("since"))
             .agg(F.max(F.struct(*order)).alias("_v")))
     # At most one row per period and pair is left for the window to order, with only what callers need.

@@ -22,12 +22,12 @@ from pyspark.sql.types import StructType
 from tallyboard import schemas
 from tallyboard.functions.dates import utc_date
 from tallyboard.functions.measures import units
-from tallyboard.operators.history import beginnings_and_ends, standing_versions
+from tallyboard.operators.history import NOT_COUNTED, beginnings_and_ends, standing_versions
 from tallyboard.operators.ingest import KEY
 from tallyboard.sources import file_index, store
 from tallyboard.streaming.deal_stream import deal_stream
 
-VERSIONS = StructType([f for f in schemas.DEALS.fields if f.name != "remarks"])
+VERSIONS = StructType([f for f in schemas.DEALS.fields if f.name not in NOT_COUNTED])
 BATCHES = "batch string, depth int"
 GROUP = ["month", "associate_id", "category"]
 CHANGES = "received_date date, month date, associate_id string, category string, mtd decimal(18,2), n_rows bigint"
@@ -41,7 +41,8 @@ def _batches(spark: SparkSession, folder: str) -> dict[str, int]:
 
 
 def _changes(versions: DataFrame) -> DataFrame:
-    days = beginnings_and_ends(standing_versions(versions, utc_date("received_at")))
+    """What distinct versions change. They are dealt out by pair once, for a pair's days and for their order."""
+    days = beginnings_and_ends(standing_versions(versions.repartition(*KEY), utc_date("received_at")))
     return days.select(F.col("at").alias("received_date"), *GROUP, (F.col("credit") * F.col("sign")).alias("mtd"),
                        F.col("sign").alias("n_rows"))
 
@@ -85,7 +86,8 @@ def journal(spark: SparkSession, folder: str) -> DataFrame:
     changes = spark.read.schema(CHANGES).parquet(*paths) if paths else spark.createDataFrame([], CHANGES)
     days = Window.partitionBy(*GROUP).orderBy("received_date")
     after = {c: F.sum(c).over(days) for c in ("mtd", "n_rows")}
-    return _summed(changes).select(
+    # Each batch has summed its changes, so they are dealt out by group once, for the days' sums and for their order.
+    return _summed(changes.repartition(*GROUP)).select(
         "received_date", *GROUP,
         units(after["mtd"] - F.col("mtd")).alias("mtd_before"), units(after["mtd"]).alias("mtd_after"),
         (after["n_rows"] - F.col("n_rows")).alias("n_rows_before"), after["n_rows"].alias("n_rows_after"))

@@ -9,6 +9,7 @@ import fixtures as fx
 import support as S
 from tallyboard.operators import boards
 from tallyboard.plans import deal_store, jobs
+from tallyboard.streaming import credit_journal
 
 BANNED = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 # A window without partition keys runs in one task: its specification starts
@@ -93,3 +94,13 @@ def test_a_batch_does_not_shuffle_what_is_stored(spark):
     assert "hashpartitioning" not in _plan(stored)
     found = {r.deal_id for r in stored.collect()}
     assert 3 in found and len(found) <= 2
+
+
+def test_journal_deals_out_versions_and_changes_once(spark):
+    versions = fx.deals(spark, [fx.deal(1, "7", fx.FEB)]).select(*credit_journal.VERSIONS.names)
+    assert "stock_no" not in versions.columns
+    changes = credit_journal._changes(versions)
+    assert len(re.findall(r"Exchange \w+partitioning", _plan(changes))) == 1
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    credit_journal.add_arrivals(spark, folder, fx.deals(spark, [fx.deal(1, "7", fx.FEB)]), "first")
+    assert len(re.findall(r"Exchange \w+partitioning", _plan(credit_journal.journal(spark, folder)))) == 1
