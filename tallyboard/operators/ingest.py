@@ -56,14 +56,16 @@ def clean_products(products="products") -> Column:
 def winning_versions(raw: DataFrame, with_remarks: bool = True) -> DataFrame:
     """The latest version of every pair with an associate, raw columns plus ``outcome``.
 
-    Without ``with_remarks`` the free-text remarks are neither read nor
-    carried (they take no part in validation or in the clean row); versions
-    that differ only in remarks then give the same clean row either way.
+    Remarks are only of use to whoever mends a rejected row, so other versions
+    are carried without theirs. Without ``with_remarks`` they are not even read
+    (they take no part in validation or in the clean row); versions that differ
+    only in remarks then give the same clean row either way.
     """
     order = WINNER_ORDER if with_remarks else [c for c in WINNER_ORDER if c != "remarks"]
-    best = (raw.filter(F.col("associate_id").isNotNull())
-            .groupBy(*KEY)
-            .agg(F.max(F.struct(*order)).alias("_v")))
+    versions = raw.filter(F.col("associate_id").isNotNull())
+    if with_remarks:
+        versions = versions.withColumn("remarks", F.when(~outcome().isin(KEPT, REVERSED), F.col("remarks")))
+    best = versions.groupBy(*KEY).agg(F.max(F.struct(*order)).alias("_v"))
     columns = RAW_COLUMNS if with_remarks else [c for c in RAW_COLUMNS if c != "remarks"]
     return (best.select(*KEY, *[F.col("_v")[c].alias(c) for c in order])
             .select(*columns)

@@ -103,3 +103,9 @@ def test_feed_health(raw):
     assert (r.received, r.repeats, r.rejected, r.reversed) == (len(ROWS), 2, 7, 1)
     # superseded: (1,7) two older rows (one after de-duplication), (2,7), (3,8) older, (11,9)
     assert r.superseded == 4
+
+
+def test_only_rejected_versions_carry_remarks(spark):
+    raw = fx.deals(spark, [fx.deal(1, "7", fx.FEB, remarks="sold"), fx.deal(2, "7", None, remarks="no date"),
+                           fx.deal(3, "7", fx.FEB, credit="-1.00", remarks="undone")])
+    assert sorted((r.deal_id, r.remarks) for r in ingest.winning_versions(raw).collect()) == [(1, None), (2, "no date"), (3, None)]
