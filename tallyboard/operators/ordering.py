@@ -20,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyboard.session import shared_folder
+from tallyboard.session import stored
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -78,17 +78,16 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
     tasks; a small summary per (group, task) gives each task the number of
     the group's rows (and running sums) in earlier tasks, and the text that the
     last of them ended with. The laid-out rows
-    are checkpointed to the shared folder, so positions rest on one
-    materialised copy that recomputation after a lost executor cannot reorder.
+    are stored in the shared folder, so positions rest on one
+    copy that recomputation after a lost executor cannot reorder. All columns
+    of ``df`` are laid out: leave out those that are not needed.
     """
     running, changes = dict(running or {}), dict(changes or {})
-    shared_folder(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    laid = (df.repartitionByRange(*keys)
-            .sortWithinPartitions(*keys)
-            .withColumn("_part", F.spark_partition_id())
-            .withColumn("_seq", F.monotonically_increasing_id())
-            .checkpoint(eager=True))
+    laid = stored(df.repartitionByRange(*keys)
+                  .sortWithinPartitions(*keys)
+                  .withColumn("_part", F.spark_partition_id())
+                  .withColumn("_seq", F.monotonically_increasing_id()), "positions")
 
     in_task = Window.partitionBy(*group_cols, "_part").orderBy("_seq")
     for out_name, src in changes.items():

@@ -226,7 +226,7 @@ def board_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _requested(spark: SparkSession, tables_dir: str, kind: str, perf: DataFrame | None = None):
     """Requests of one board kind, resolved, and the rows of the boards they show (each once)."""
     status, resolved = _board_context(spark, tables_dir, kinds=[kind], perf=perf)
-    return resolved, boards.requested_boards(resolved, status)
+    return resolved, boards.requested_boards(resolved, status.drop("team_name"))
 
 
 def _team_slots(spark: SparkSession, tables_dir: str) -> DataFrame:

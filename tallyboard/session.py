@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. AQE re-plans joins from runtime sizes: a side is
 # broadcast only when its measured shuffle output is below the threshold, and
@@ -84,3 +84,14 @@ def lasting_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_folder(spark)}/tallyboard/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as written to a fresh run folder and read from there, so that it is worked out once.
+
+    Columns are compressed, and later steps read only those they use. A checkpoint
+    would hold whole rows, several times as large.
+    """
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

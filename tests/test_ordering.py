@@ -1,5 +1,7 @@
 """Distributed positions and ranks against Spark's window functions."""
 
+import re
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -65,3 +67,10 @@ def test_positive_only_rank_gives_zero_to_the_rest(spark):
                                "g string, k int, v int")
     got = {r.k: r.r for r in competition_rank(df, ["g"], "v", "r", positive_only=True).collect()}
     assert got == {1: 1, 2: 0, 3: 1, 4: 3, 5: 0}
+
+
+def test_positions_are_read_without_columns_that_nobody_uses(spark):
+    plan = number_rows(_data(spark), ["g"], [F.col("v").desc(), F.col("k").asc()]).select("k", "pos") \
+        ._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+    assert scans and not any(re.search(r"\bw#", columns) for columns in scans)
