@@ -39,10 +39,7 @@ def calendar_grid(clean: DataFrame) -> DataFrame:
             .agg(*[F.count_if(day == n).cast("int").alias(f"day{n}") for n in range(1, 32)],
                  F.count(F.lit(1)).cast("int").alias("mtd")))
     length = days_in_month("month")
-    return grid.select(*GRID_KEY,
-                       *[F.when(F.lit(n) <= length, F.col(f"day{n}")).alias(f"day{n}")
-                         for n in range(1, 32)],
-                       "mtd")
+    return grid.withColumns({f"day{n}": F.when(F.lit(n) <= length, F.col(f"day{n}")) for n in (29, 30, 31)})
 
 
 def day_array(cal: DataFrame) -> Column:
@@ -85,7 +82,8 @@ def calendar_top_rows(cal: DataFrame, k: int = TOP_ROWS) -> DataFrame:
 
 def all_calendar_boards(cal: DataFrame) -> DataFrame:
     """Every month's board for all stores together and for each store, in board order."""
-    placed = number_rows(scoped(cal), ["month", "scope"], board_order())
+    rows = scoped(cal.select(*GRID_KEY, "mtd"))
+    placed = number_rows(rows, ["month", "scope"], board_order())
     return placed.select("month", "scope", "pos", (F.col("pos") <= TOP_ROWS).alias("is_top"),
                          "location", "associate_id", "category", "mtd",
                          days_in_month("month").alias("days_in_month"))

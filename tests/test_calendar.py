@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 import fixtures as fx
-from tallyboard.operators import daily, ingest
+from tallyboard.operators import daily, ingest, ordering
 from tallyboard.schemas import CALENDAR_COLUMNS, ROSTER
 
 
@@ -76,3 +76,16 @@ def test_all_boards_place_every_row_twice(spark):
         by_scope.setdefault(r.scope, []).append((r.pos, r.associate_id))
     assert sorted(by_scope[""]) == [(1, "3"), (2, "1"), (3, "2")]
     assert sorted(by_scope["NORTH"]) == [(1, "3"), (2, "1")]
+
+
+def test_boards_of_all_months_lay_out_only_what_they_return(spark, monkeypatch):
+    laid = []
+
+    def number_rows(rows, *args):
+        laid.extend(rows.columns)
+        return ordering.number_rows(rows, *args)
+
+    monkeypatch.setattr(daily, "number_rows", number_rows)
+    placed = daily.all_calendar_boards(_calendar(spark, [_row("1", 2), _row("2", 5)])).filter("scope = 'NORTH'")
+    assert sorted((r.pos, r.associate_id, r.mtd) for r in placed.collect()) == [(1, "2", 5), (2, "1", 2)]
+    assert sorted(laid) == sorted([*daily.GRID_KEY, "mtd", "scope"])
