@@ -6,13 +6,14 @@ add-on rows and ranks are then computed on that much smaller relation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.measures import BPP, ZURICH, sale_category, units
 from tallyboard.operators.ordering import null_safe_join, value_ranks
 from tallyboard.operators.roster import roster_teams, team_names
 from tallyboard.schemas import PERFORMANCE_COLUMNS
+from tallyboard.session import stored
 
 
 def with_category(clean: DataFrame) -> DataFrame:
@@ -45,14 +46,15 @@ def category_facts(clean: DataFrame) -> DataFrame:
                  F.count_if(F.array_contains("products", ZURICH)).alias("zurich_rows")))
 
 
-def totals_from_facts(facts: DataFrame) -> DataFrame:
+def totals_from_facts(facts: DataFrame, *more: Column) -> DataFrame:
+    """Totals per associate and month, and whatever else ``more`` aggregates."""
     return (facts.groupBy("month", "associate_id")
             .agg(units(F.sum("mtd")).alias("personal_total"),
                  units(F.coalesce(F.sum("new_credit"), F.lit(0))).alias("new_total"),
                  units(F.coalesce(F.sum("used_credit"), F.lit(0))).alias("used_total"),
                  F.sum("n_rows").alias("n_rows"),
                  F.sum("bpp_rows").alias("bpp_rows"),
-                 F.sum("zurich_rows").alias("zurich_rows")))
+                 F.sum("zurich_rows").alias("zurich_rows"), *more))
 
 
 def personal_totals(clean: DataFrame) -> DataFrame:
@@ -96,29 +98,27 @@ def build_performance(clean: DataFrame, roster: DataFrame, teams: DataFrame) ->
     rows. Every row carries the associate's vehicle total, names, team and
     the three ranks within (month, team).
     """
-    # The deal rows are read once; everything below works on the aggregate.
-    facts = category_facts(clean).checkpoint(eager=True)
-    return performance_from_facts(facts, roster, teams)
+    return performance_from_facts(category_facts(clean), roster, teams)
 
 
 def performance_from_facts(facts: DataFrame, roster: DataFrame, teams: DataFrame) -> DataFrame:
-    """The performance relation from per (month, associate, category) facts."""
-    totals = totals_from_facts(facts)
-    vehicles = facts.select("month", "associate_id", "category", units("mtd").alias("mtd"))
-    addons = (totals.select("month", "associate_id",
-                            F.explode(F.array(
-                                F.struct(F.lit(BPP).alias("category"), F.col("bpp_rows").alias("n")),
-                                F.struct(F.lit(ZURICH).alias("category"), F.col("zurich_rows").alias("n")),
-                            )).alias("_a"))
-              .filter(F.col("_a.n") > 0)
-              .select("month", "associate_id", F.col("_a.category").alias("category"),
-                      units("_a.n").alias("mtd")))
-    ranked = rank_totals(totals, roster).select(
+    """The performance relation from per (month, associate, category) facts.
+
+    An associate's month is stored as one row, with its categories as a list: the
+    three ranks are worked out from the totals alone, and the list is joined to them once.
+    """
+    sold = F.collect_list(F.struct("category", units("mtd").alias("mtd")))
+    people = stored(totals_from_facts(facts, sold.alias("sold")), "totals")
+    addons = F.array(*[F.struct(F.lit(product).alias("category"), units(rows).alias("mtd"))
+                       for product, rows in ((BPP, "bpp_rows"), (ZURICH, "zurich_rows"))])
+    rows = people.select("month", "associate_id",
+                         F.concat("sold", F.filter(addons, lambda a: a["mtd"] > 0)).alias("sold"))
+    ranked = rank_totals(people.drop("sold"), roster).select(
         "month", "associate_id", "team_code", "first_name", "last_name",
         "personal_total", "rank_all", "rank_new", "rank_used")
-    return (vehicles.unionByName(addons)
-            .join(ranked, ["month", "associate_id"])
+    return (rows.join(ranked, ["month", "associate_id"])
             .join(team_names(teams), "team_code", "left")
+            .withColumn("_row", F.explode("sold")).select("*", "_row.*")
             .select(*PERFORMANCE_COLUMNS))
 
 

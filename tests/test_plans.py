@@ -7,7 +7,8 @@ import pytest
 
 import fixtures as fx
 import support as S
-from tallyboard.operators import boards
+from tallyboard import schemas
+from tallyboard.operators import boards, ingest, monthly
 from tallyboard.plans import deal_store, jobs
 from tallyboard.streaming import credit_journal
 
@@ -69,6 +70,15 @@ def test_board_names_are_tidied_once(spark):
     assert _plan(labels).count("upper(trim(") <= 8
 
 
+def test_ranks_are_worked_out_without_the_categories_sold(spark):
+    clean = ingest.clean_deals(fx.deals(spark, [fx.deal(1, "7", fx.FEB, products=["BPP"]), fx.deal(2, "7", fx.FEB, make="RAM")]))
+    roster = spark.createDataFrame([("7", "Ann", "A", "D1", None)], schemas.ROSTER)
+    built = monthly.build_performance(clean, roster, spark.createDataFrame([("D1", "One")], schemas.TEAMS))
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", _plan(built))
+    assert len(scans) > 1 and sum("sold#" in columns for columns in scans) == 1
+    assert sorted((r.category, float(r.mtd), r.rank_new) for r in built.collect()) == [("BPP", 1, 1), ("RAM", 1, 1), ("TOYOTA", 1, 1)]
+
+
 def test_folding_versions_shuffles_them_once(spark):
     versions = fx.deals(spark, [fx.deal(1, "7", fx.FEB), fx.deal(1, "7", fx.FEB), fx.deal(2, None, fx.FEB), fx.deal(2, None, fx.FEB)])
     folded = deal_store._folded(versions, 2)
