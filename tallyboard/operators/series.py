@@ -38,11 +38,10 @@ def make_board(perf: DataFrame, slot_map: DataFrame) -> DataFrame:
     Rows of charted makes and USED, ordered by associate id descending as
     text, then category; labels are full upper-case names, never shortened.
     """
-    rows = perf.join(F.broadcast(board_slots(slot_map, MAKE)), "category")
+    rows = (perf.join(F.broadcast(board_slots(slot_map, MAKE)), "category")
+            .select("month", "associate_id", full_label("first_name", "last_name").alias("label"), "category", "slot", "mtd"))
     placed = number_rows(rows, ["month"], [F.col("associate_id").desc(), F.col("category").asc()])
-    return placed.select("month", "pos", "associate_id",
-                         full_label("first_name", "last_name").alias("label"),
-                         "category", "slot", F.col("mtd").alias("y"))
+    return placed.select("month", "pos", "associate_id", "label", "category", "slot", F.col("mtd").alias("y"))
 
 
 def _ordered_points(pos: str, y: str, label: str) -> Column:

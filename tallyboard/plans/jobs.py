@@ -23,7 +23,7 @@ from tallyboard.operators import boards, daily, forecast, graph, history, ingest
 from tallyboard.operators import roster as roster_ops
 from tallyboard.operators.ordering import number_rows
 from tallyboard.plans import deal_store, live_tables, snapshots
-from tallyboard.session import fit_tasks, run_folder
+from tallyboard.session import fit_tasks, run_folder, stored
 from tallyboard.sources import store
 from tallyboard.streaming import credit_journal as journal
 from tallyboard.streaming import deal_stream
@@ -337,7 +337,7 @@ def export_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     perf = _performance(spark, tables_dir)
     slot_map = read_slot_map(spark, tables_dir)
     status, resolved = _board_context(spark, tables_dir, perf=perf)
-    placed = boards.requested_boards(resolved, status).drop("run").checkpoint(eager=True)
+    placed = stored(boards.requested_boards(resolved, status.drop("team_name")).drop("run"), "placed")
     kind = F.col("board")
     parts = [series.team_series(boards.with_slots(placed, series.board_slots(slot_map, series.TEAM)),
                                 resolved.filter(kind == "team"))]
@@ -350,7 +350,7 @@ def export_series(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = out.unionByName(p)
     folder = run_folder(spark, "series")
     store.by_month(out).write.mode("overwrite") \
-        .partitionBy("month").json(folder)
+        .partitionBy("month").json(folder, compression="gzip")
     schema = "board string, request_id bigint, slot int, legend string, points string, month date"
     return spark.read.schema(schema).json(folder).select(
         "board", "request_id", "month", "slot", "legend", "points")

@@ -79,6 +79,11 @@ def test_ranks_are_worked_out_without_the_categories_sold(spark):
     assert sorted((r.category, float(r.mtd), r.rank_new) for r in built.collect()) == [("BPP", 1, 1), ("RAM", 1, 1), ("TOYOTA", 1, 1)]
 
 
+def test_exported_series_are_compressed(spark):
+    files = jobs.export_series(spark, S.data_dir("sf0.001")).inputFiles()
+    assert files and all("/month=" in f and f.endswith(".json.gz") for f in files)
+
+
 def test_folding_versions_shuffles_them_once(spark):
     versions = fx.deals(spark, [fx.deal(1, "7", fx.FEB), fx.deal(1, "7", fx.FEB), fx.deal(2, None, fx.FEB), fx.deal(2, None, fx.FEB)])
     folded = deal_store._folded(versions, 2)
